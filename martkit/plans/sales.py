@@ -264,3 +264,115 @@ def run_selling_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_product_selling_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return product_selling_price_trend(read_table(spark, data_dir, "sales_facts"))
+
+
+# --- further reports ----------------------------------------------------------------
+
+
+def _profit_columns(rev: str = "rev", cost: str = "cost") -> list[Column]:
+    return [
+        F.col(rev).cast("decimal(38,6)").alias("revenue_m"),
+        F.col(cost).cast("decimal(38,2)").alias("cost"),
+        (_revenue_base(F.col(rev)) - F.col(cost)).cast("decimal(38,2)").alias("net_revenue"),
+    ]
+
+
+def region_month_profit(facts: DataFrame, prices: DataFrame) -> DataFrame:
+    """Unrounded revenue, cost and net per region and month, with unpriced fact rows."""
+    agg = priced_facts(facts, prices).groupBy("region_code", "year", "month").agg(
+        F.sum("revenue_m").alias("rev"), F.sum(_cost_term()).alias("cost"),
+        F.count_if(~F.col("_matched")).alias("unpriced_rows"))
+    return agg.select("region_code", "year", "month", *_profit_columns(),
+                      F.col("unpriced_rows").cast("bigint"))
+
+
+def product_year_profit(facts: DataFrame, prices: DataFrame) -> DataFrame:
+    """Quantity, revenue, cost and net per product and year (unrounded)."""
+    agg = priced_facts(facts, prices).groupBy("product_code", "year").agg(
+        F.sum("quantity").alias("qty"), F.sum("revenue_m").alias("rev"), F.sum(_cost_term()).alias("cost"))
+    return agg.select("product_code", "year", F.col("qty").cast("decimal(38,0)").alias("quantity"),
+                      *_profit_columns())
+
+
+def region_yoy_revenue(facts: DataFrame, regions: DataFrame) -> DataFrame:
+    """Each region's yearly revenue beside the previous calendar year's, and the growth."""
+    yearly = facts.groupBy("region_code", "year").agg(F.sum("revenue_m").alias("rev"))
+    prev = yearly.select(F.col("region_code").alias("_r"), (F.col("year") + 1).alias("_y"),
+                         F.col("rev").alias("prev"))
+    joined = yearly.join(prev, F.col("region_code").eqNullSafe(F.col("_r")) & (F.col("year") == F.col("_y")),
+                         "left")
+    growth = round_half_up(
+        safe_div(rescale(F.col("rev") - F.col("prev"), 29, 6), rescale("prev", 28, 6)) * 100, 2)
+    out = joined.select(
+        "region_code", "year", F.col("rev").cast("decimal(38,6)").alias("revenue_m"),
+        F.col("prev").cast("decimal(38,6)").alias("prev_revenue_m"),
+        growth.cast("decimal(38,2)").alias("growth_pct"))
+    return out.join(_region_names(regions), "region_code", "left").select(
+        "region_code", "region_name", "year", "revenue_m", "prev_revenue_m", "growth_pct")
+
+
+def top_products_per_region_year(facts: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` best-selling products by revenue in each region and year.
+
+    A ``row_number() <= k`` filter, which Spark runs as a group limit on both
+    sides of the shuffle, so at most ``k`` rows per region-year are exchanged
+    from each partition.
+    """
+    per_product = facts.groupBy("region_code", "year", "product_code").agg(F.sum("revenue_m").alias("rev"))
+    w = Window.partitionBy("region_code", "year").orderBy(
+        F.col("rev").desc_nulls_last(), F.col("product_code").asc_nulls_last())
+    ranked = per_product.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return ranked.select("region_code", "year", F.col("rank").cast("int"), "product_code",
+                         F.col("rev").cast("decimal(38,6)").alias("revenue_m"))
+
+
+def profit_rollup(facts: DataFrame, prices: DataFrame) -> DataFrame:
+    """Revenue, cost and net at region-year, year and grand-total level.
+
+    Facts are reduced to region-years first; the grouping sets then run over
+    that small table, so the raw facts are aggregated once.
+    """
+    base = priced_facts(facts, prices).groupBy("region_code", "year").agg(
+        F.sum("revenue_m").alias("rev"), F.sum(_cost_term()).alias("cost"))
+    rolled = base.groupingSets([["region_code", "year"], ["year"], []], "region_code", "year").agg(
+        F.sum("rev").alias("rev"), F.sum("cost").alias("cost"), F.grouping_id().alias("_gid"))
+    level = F.when(F.col("_gid") == 0, "region_year").when(F.col("_gid") == 2, "year").otherwise("total")
+    return rolled.select(level.alias("level"), "region_code", "year", *_profit_columns())
+
+
+# Seed rows of the sales region dimension: (region_code, region_name).
+SEED_REGIONS = [(1001, "Central"), (2001, "Midwest")]
+
+
+def append_region_rows(regions: DataFrame, rows: list[tuple] = SEED_REGIONS) -> DataFrame:
+    """The region table followed by literal rows, appended by position as a bag."""
+    seed = regions.sparkSession.createDataFrame(rows, regions.schema)
+    return regions.unionByName(seed)
+
+
+def run_region_month_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+    facts, prices, _ = _sales_inputs(spark, data_dir)
+    return region_month_profit(facts, prices)
+
+
+def run_product_year_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+    facts, prices, _ = _sales_inputs(spark, data_dir)
+    return product_year_profit(facts, prices)
+
+
+def run_region_yoy_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    facts, _, regions = _sales_inputs(spark, data_dir)
+    return region_yoy_revenue(facts, regions)
+
+
+def run_top_products_per_region_year(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    return top_products_per_region_year(read_table(spark, data_dir, "sales_facts"), k)
+
+
+def run_profit_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    facts, prices, _ = _sales_inputs(spark, data_dir)
+    return profit_rollup(facts, prices)
+
+
+def run_append_region_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return append_region_rows(read_table(spark, data_dir, "sales_regions"))
