@@ -101,17 +101,21 @@ class ModelStore:
         rows = log.orderBy(F.col("seq").desc()).limit(1).collect()
         return rows[0].asDict() if rows else None
 
-    def read(self, commit: dict | None = None) -> DataFrame | None:
+    def read(self, commit: dict | None = None, part: str = "model",
+             schema: StructType | None = None) -> DataFrame | None:
+        """The model (or a side table such as marks) of a commit, default the last."""
         commit = commit if commit is not None else self.last_commit()
         if commit is None:
             return None
-        return read_written(self.spark, commit["model_path"], self.schema)
+        return read_written(self.spark, f"{commit['model_path']}/{part}", schema or self.schema)
 
     def commit(self, model: DataFrame, day: int | None, batch_id: int | None = None,
-               previous: dict | None = None) -> dict:
-        """Write ``model`` as a new version, then record it in the commit log."""
+               previous: dict | None = None, extras: dict[str, DataFrame] | None = None) -> dict:
+        """Write ``model`` (and side tables) as a new version, then record it in the commit log."""
         path = f"{self.root}/v-{uuid.uuid4().hex}"
-        model.select(*[f.name for f in self.schema.fields]).write.parquet(path)
+        model.select(*[f.name for f in self.schema.fields]).write.parquet(f"{path}/model")
+        for name, df in (extras or {}).items():
+            df.write.parquet(f"{path}/{name}")
         seq = (previous["seq"] + 1) if previous else 1
         row = {"seq": seq, "day": day, "batch_id": batch_id, "model_path": path}
         self.spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
