@@ -117,23 +117,29 @@ def parse_lines(lines: DataFrame, kind: FileKind) -> DataFrame:
     """Parse the data lines of one file kind; ``reason`` is NULL for accepted lines.
 
     Columns: file_name, line_no, [snapshot_day], typed fields, line, reason.
+    Splitting, NULL markers, typing and validation are separate projections,
+    so each field's text is computed once per line.
     """
-    data = lines.where(F.col("file_name").rlike(kind.file_pattern) & (F.col("line_no") != 1))
-    parts = F.split(_strip_cr(F.col("line")), ",", -1)
     width = len(kind.fields)
-    n = F.size(F.col("_parts"))
-    exprs, bad, missing = [], [], []
+    data = lines.where(F.col("file_name").rlike(kind.file_pattern) & (F.col("line_no") != 1))
+    split = data.select("file_name", "line_no", "line", F.split(_strip_cr(F.col("line")), ",", -1).alias("_parts"))
+    fields = split.select(
+        "file_name", "line_no", "line", F.size("_parts").alias("_n"),
+        *[_null_field(F.get("_parts", i)).alias(f"_raw{i}") for i in range(width)],
+    )
+    typed_cols, bad, missing = [], [], []
     for i, fld in enumerate(kind.fields):
-        raw = _null_field(F.when(n == width, F.col("_parts")[i]))
+        raw = F.col(f"_raw{i}")
         if fld.pattern is None:
             typed = raw
         else:
             typed = F.when(raw.rlike(fld.pattern), raw.try_cast(fld.dtype))
-            bad.append(raw.isNotNull() & typed.isNull())
-        exprs.append(typed.cast(fld.dtype).alias(fld.name))
+            bad.append(raw.isNotNull() & F.col(fld.name).isNull())
+        typed_cols.append(typed.cast(fld.dtype).alias(fld.name))
         if fld.required:
             missing.append(raw.isNull())
-    reason = F.when(n != width, "field_count")
+    typed = fields.select("*", *typed_cols)
+    reason = F.when(F.col("_n") != width, "field_count")
     if missing:
         reason = reason.when(_any(missing), "missing_required")
     if bad:
@@ -141,8 +147,8 @@ def parse_lines(lines: DataFrame, kind: FileKind) -> DataFrame:
     tags = []
     if kind.tags_day:
         tags.append(F.regexp_extract("file_name", kind.file_pattern, 1).try_cast("int").alias("snapshot_day"))
-    return data.withColumn("_parts", parts).select(
-        "file_name", "line_no", *tags, *exprs, "line", reason.alias("reason")
+    return typed.select(
+        "file_name", "line_no", *tags, *[f.name for f in kind.fields], "line", reason.alias("reason")
     )
 
 
