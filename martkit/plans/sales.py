@@ -12,11 +12,12 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.functions import rescale, round_half_up, safe_div
 from martkit.operators.joins import bounded_broadcast, effective_dated_join
+from martkit.operators.windows import running_total, top_per_group, trailing_average, trailing_ratio
 from martkit.sources.store import save_table
 from martkit.sources.tables import read_table
 
@@ -80,13 +81,11 @@ def ytd_profit(facts: DataFrame, prices: DataFrame) -> DataFrame:
         round_half_up("cost", 0).alias("c"),
         round_half_up(_revenue_base(F.col("rev")) - F.col("cost"), 0).alias("n"),
     )
-    w = Window.partitionBy("year").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
     return monthly.select(
         "year",
         "month",
-        F.sum("r").over(w).cast("decimal(38,0)").alias("ytd_revenue"),
-        F.sum("c").over(w).cast("decimal(38,0)").alias("ytd_cost"),
-        F.sum("n").over(w).cast("decimal(38,0)").alias("ytd_net_revenue"),
+        *[running_total(c, ["year"], ["month"]).cast("decimal(38,0)").alias(name)
+          for c, name in (("r", "ytd_revenue"), ("c", "ytd_cost"), ("n", "ytd_net_revenue"))],
     )
 
 
@@ -165,24 +164,21 @@ def trailing_net_average(facts: DataFrame, prices: DataFrame, periods: int = 3,
     """
     net = monthly_net(facts, prices)
     if per_region:
-        w = Window.partitionBy("region_code").orderBy("year", "month")
+        avg = trailing_average("net", ["region_code"], ["year", "month"], periods)
     else:
-        w = Window.orderBy(F.col("region_code").asc_nulls_first(), "year", "month")
-    w = w.rowsBetween(-periods, -1)
+        avg = trailing_average("net", [], [F.col("region_code").asc_nulls_first(), "year", "month"], periods)
     return net.select(
         "region_code", "year", "month",
-        round_half_up(F.avg("net").over(w), 0).cast("decimal(38,0)").alias("trailing_avg_net"),
+        round_half_up(avg, 0).cast("decimal(38,0)").alias("trailing_avg_net"),
     )
 
 
 def _selling_price_columns(grouped: DataFrame, partition: list[str], periods: int) -> DataFrame:
     """Average selling price per row and over the previous ``periods`` rows."""
     order = [*partition, "year", "month"]
-    w = (Window.partitionBy(*partition) if partition else Window).orderBy("year", "month")
-    w = w.rowsBetween(-periods, -1)
     v = rescale("v", 28, 2)
     qty = rescale("qty", 20, 0)
-    trailing = safe_div(rescale(F.sum("v").over(w), 28, 2), rescale(F.sum("qty").over(w), 20, 0))
+    trailing = trailing_ratio("v", "qty", partition, ["year", "month"], periods)
     return grouped.select(
         *order,
         F.col("qty").cast("decimal(38,0)").alias("quantity"),
@@ -319,9 +315,8 @@ def top_products_per_region_year(facts: DataFrame, k: int = 5) -> DataFrame:
     from each partition.
     """
     per_product = facts.groupBy("region_code", "year", "product_code").agg(F.sum("revenue_m").alias("rev"))
-    w = Window.partitionBy("region_code", "year").orderBy(
-        F.col("rev").desc_nulls_last(), F.col("product_code").asc_nulls_last())
-    ranked = per_product.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    ranked = top_per_group(per_product, ["region_code", "year"],
+                           [F.col("rev").desc_nulls_last(), F.col("product_code").asc_nulls_last()], k)
     return ranked.select("region_code", "year", F.col("rank").cast("int"), "product_code",
                          F.col("rev").cast("decimal(38,6)").alias("revenue_m"))
 

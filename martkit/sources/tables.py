@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from martkit.sources.schemas import TABLES
 
@@ -18,3 +20,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, n) for n in names]
+
+
+def conform_schema(df: DataFrame, schema: StructType) -> DataFrame:
+    """Give ``df`` exactly the declared columns, in order, cast to their declared types.
+
+    Columns are matched by name; a declared column the input lacks becomes NULL.
+    """
+    present = set(df.columns)
+    return df.select(*[
+        (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
+        for f in schema.fields
+    ])
