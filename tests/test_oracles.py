@@ -7,8 +7,9 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from martkit.plans import audits, hierarchy, loads, pricing, sales
+from martkit.plans import audits, hierarchy, integrity, loads, merges, pricing, sales
 from martkit.plans.sql import reference_names, reference_sql
+from martkit.streaming import upserts
 
 TABLES = ["sales_regions", "price_history", "sales_facts", "geo_continents", "geo_countries", "geo_regions",
           "geo_cities", "header_snapshots", "item_snapshots", "upload_lines"]
@@ -36,6 +37,42 @@ JOBS = {
     "orders_without_items": audits.run_orders_without_items,
     "daily_order_intake": audits.run_daily_order_intake,
     "fact_grain_repeats": pricing.run_fact_grain_repeats,
+    "header_daily_delta": loads.run_header_daily_delta,
+    "item_daily_delta": loads.run_item_daily_delta,
+    "joined_daily_delta": loads.run_joined_daily_delta,
+    "product_year_profit": sales.run_product_year_profit,
+    "region_yoy_revenue": sales.run_region_yoy_revenue,
+    "top_products_per_region_year": sales.run_top_products_per_region_year,
+    "price_period_parse": pricing.run_price_period_parse,
+    "price_as_of": pricing.run_price_as_of,
+    "price_change_log": pricing.run_price_change_log,
+    "unpriced_facts": pricing.run_unpriced_facts,
+    "fact_price_fanout": pricing.run_fact_price_fanout,
+    "required_null_violations": integrity.run_required_null_violations,
+    "text_width_violations": integrity.run_text_width_violations,
+    "primary_key_violations": integrity.run_primary_key_violations,
+    "foreign_key_violations": integrity.run_foreign_key_violations,
+    "order_current_value": audits.run_order_current_value,
+    "customer_order_summary": audits.run_customer_order_summary,
+    "snapshot_row_counts": audits.run_snapshot_row_counts,
+    "deleted_orders": audits.run_deleted_orders,
+    "hierarchy_paths_bounded": hierarchy.run_hierarchy_paths_bounded,
+    "header_model_daily_merge": merges.run_header_model_daily_merge,
+    "item_model_daily_merge": merges.run_item_model_daily_merge,
+    "joined_model_daily_merge": merges.run_joined_model_daily_merge,
+    "streaming_header_upsert": upserts.run_streaming_header_upsert,
+    "streaming_item_upsert": upserts.run_streaming_item_upsert,
+    "streaming_joined_upsert": upserts.run_streaming_joined_upsert,
+}
+
+# Jobs that must return exactly what another job's reference SQL states.
+SAME_AS = {
+    "header_model_daily_merge": "header_incremental_load",
+    "item_model_daily_merge": "item_incremental_load",
+    "joined_model_daily_merge": "joined_incremental_load",
+    "streaming_header_upsert": "header_incremental_load",
+    "streaming_item_upsert": "item_incremental_load",
+    "streaming_joined_upsert": "joined_incremental_load",
 }
 
 
@@ -64,7 +101,7 @@ def tables(request, data_root):
 def test_job_matches_reference_sql(spark, tables, name):
     d, con = tables
     got = JOBS[name](spark, d)
-    want = con.execute(reference_sql(name)).fetchall()
+    want = con.execute(reference_sql(SAME_AS.get(name, name))).fetchall()
     assert bag(got.collect()) == bag(want)
 
 
