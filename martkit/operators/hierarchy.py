@@ -90,28 +90,32 @@ def hierarchy_edges(nodes: DataFrame, max_level: int) -> DataFrame:
 def descend_from_roots(edges: DataFrame, max_depth: int, sep: str = " --> ") -> DataFrame:
     """Every node reachable from a root, with the name path from that root.
 
-    Roots are edge rows with a NULL parent code, at any level.  Each step joins
-    the current frontier to its children (code and level), so a node is output
-    once per way of reaching it; a NULL name makes its path, and every path
-    below it, NULL.  Levels rise by one per step, so ``max_depth - 1`` joins
-    reach every node and cycles cannot occur.
+    Roots are edge rows with a NULL parent code, at any level.  Levels are
+    walked top-down: the rows of level ``L`` are left-joined to the rows
+    reached at level ``L - 1`` (on parent code), keeping roots and matched
+    rows, so a node is output once per way of reaching it.  Because each node
+    list branch carries its level as a literal, the level filter prunes the
+    other level tables, and every level table is scanned for its own step
+    only.  A NULL name makes its path, and every path below it, NULL.
     """
-    frontier = edges.where(F.col("parent_code").isNull()).withColumn("path", F.col("node_name"))
-    reached = [frontier]
-    for _ in range(max_depth - 1):
-        above = frontier.select(
-            F.col("node_code").alias("_f_code"),
-            F.col("node_level").alias("_f_level"),
-            F.col("path").alias("_f_path"),
-        )
-        cond = (F.col("parent_code") == F.col("_f_code")) & (
-            F.col("node_level") == F.col("_f_level") + 1
-        )
-        frontier = edges.join(above, cond, "inner").select(
-            *EDGE_COLUMNS, append_path(F.col("_f_path"), F.col("node_name"), sep).alias("path")
-        )
-        reached.append(frontier)
-    return reduce(DataFrame.unionByName, reached)
+    reached_levels: list[DataFrame] = []
+    above: DataFrame | None = None
+    for level in range(1, max_depth + 1):
+        rows = edges.where(F.col("node_level") == level)
+        if above is None:
+            reached = rows.where(F.col("parent_code").isNull()).withColumn("path", F.col("node_name"))
+        else:
+            parents = above.select(F.col("node_code").alias("_f_code"), F.col("path").alias("_f_path"))
+            joined = rows.join(parents, F.col("parent_code") == F.col("_f_code"), "left")
+            reached = joined.where(F.col("parent_code").isNull() | F.col("_f_code").isNotNull()).select(
+                *EDGE_COLUMNS,
+                F.when(F.col("parent_code").isNull(), F.col("node_name"))
+                .otherwise(append_path(F.col("_f_path"), F.col("node_name"), sep))
+                .alias("path"),
+            )
+        reached_levels.append(reached)
+        above = reached
+    return reduce(DataFrame.unionByName, reached_levels)
 
 
 def node_links(edges: DataFrame) -> DataFrame:
