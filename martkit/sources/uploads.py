@@ -113,42 +113,52 @@ def _null_field(raw: Column) -> Column:
     return F.when((raw == "") | (raw == "\\N"), F.lit(None).cast("string")).otherwise(raw)
 
 
-def parse_lines(lines: DataFrame, kind: FileKind) -> DataFrame:
-    """Parse the data lines of one file kind; ``reason`` is NULL for accepted lines.
-
-    Columns: file_name, line_no, [snapshot_day], typed fields, line, reason.
-    Splitting, NULL markers, typing and validation are separate projections,
-    so each field's text is computed once per line.
-    """
-    width = len(kind.fields)
-    data = lines.where(F.col("file_name").rlike(kind.file_pattern) & (F.col("line_no") != 1))
-    split = data.select("file_name", "line_no", "line", F.split(_strip_cr(F.col("line")), ",", -1).alias("_parts"))
-    fields = split.select(
-        "file_name", "line_no", "line", F.size("_parts").alias("_n"),
+def _split_fields(lines: DataFrame, width: int) -> DataFrame:
+    """Add ``_n`` (field count) and ``_raw0..`` (field text, NULL markers applied)."""
+    split = lines.select("*", F.split(_strip_cr(F.col("line")), ",", -1).alias("_parts"))
+    return split.select(
+        *lines.columns, F.size("_parts").alias("_n"),
         *[_null_field(F.get("_parts", i)).alias(f"_raw{i}") for i in range(width)],
     )
-    typed_cols, bad, missing = [], [], []
+
+
+def _typed(kind: FileKind, prefix: str = "") -> list[Column]:
+    out = []
     for i, fld in enumerate(kind.fields):
         raw = F.col(f"_raw{i}")
-        if fld.pattern is None:
-            typed = raw
-        else:
-            typed = F.when(raw.rlike(fld.pattern), raw.try_cast(fld.dtype))
-            bad.append(raw.isNotNull() & F.col(fld.name).isNull())
-        typed_cols.append(typed.cast(fld.dtype).alias(fld.name))
-        if fld.required:
-            missing.append(raw.isNull())
-    typed = fields.select("*", *typed_cols)
-    reason = F.when(F.col("_n") != width, "field_count")
+        typed = raw if fld.pattern is None else F.when(raw.rlike(fld.pattern), raw.try_cast(fld.dtype))
+        out.append(typed.cast(fld.dtype).alias(prefix + fld.name))
+    return out
+
+
+def _reason(kind: FileKind, prefix: str = "") -> Column:
+    """First failing rule of a line already split and typed (NULL when it parses)."""
+    missing = [F.col(f"_raw{i}").isNull() for i, fld in enumerate(kind.fields) if fld.required]
+    bad = [F.col(f"_raw{i}").isNotNull() & F.col(prefix + fld.name).isNull()
+           for i, fld in enumerate(kind.fields) if fld.pattern is not None]
+    reason = F.when(F.col("_n") != len(kind.fields), "field_count")
     if missing:
         reason = reason.when(_any(missing), "missing_required")
     if bad:
         reason = reason.when(_any(bad), "bad_value")
+    return reason
+
+
+def parse_lines(lines: DataFrame, kind: FileKind) -> DataFrame:
+    """Parse the data lines of one file kind; ``reason`` is NULL for accepted lines.
+
+    Columns: file_name, line_no, [snapshot_day], typed fields, line, reason.
+    Splitting, NULL markers, typing and validation are separate projections,
+    so each field's text is computed once per line.
+    """
+    data = lines.where(F.col("file_name").rlike(kind.file_pattern) & (F.col("line_no") != 1))
+    typed = _split_fields(data.select("file_name", "line_no", "line"), len(kind.fields))
+    typed = typed.select("*", *_typed(kind))
     tags = []
     if kind.tags_day:
         tags.append(F.regexp_extract("file_name", kind.file_pattern, 1).try_cast("int").alias("snapshot_day"))
     return typed.select(
-        "file_name", "line_no", *tags, *[f.name for f in kind.fields], "line", reason.alias("reason")
+        "file_name", "line_no", *tags, *[f.name for f in kind.fields], "line", _reason(kind).alias("reason")
     )
 
 
@@ -166,11 +176,19 @@ def accepted_rows(lines: DataFrame, kind: FileKind) -> DataFrame:
 
 
 def rejected_lines(lines: DataFrame, kinds: list[FileKind] | None = None) -> DataFrame:
-    """Quarantine: every rejected data line of the given kinds, as stored, with its reason."""
-    out = None
-    for kind in kinds or FILE_KINDS:
-        bad = parse_lines(lines, kind).where(F.col("reason").isNotNull()).select(
-            "file_name", "line_no", "line", "reason"
-        )
-        out = bad if out is None else out.unionByName(bad)
-    return out
+    """Quarantine: every rejected data line of the given kinds, as stored, with its reason.
+
+    One pass over the lines: each line is split once and checked by the rules
+    of the kind its file name selects.
+    """
+    kinds = kinds or FILE_KINDS
+    of_kind = _any([F.col("file_name").rlike(k.file_pattern) for k in kinds])
+    data = lines.where(of_kind & (F.col("line_no") != 1)).select("file_name", "line_no", "line")
+    width = max(len(k.fields) for k in kinds)
+    typed = _split_fields(data, width)
+    typed = typed.select("*", *[c for i, k in enumerate(kinds) for c in _typed(k, f"_k{i}_")])
+    reason = None
+    for i, k in enumerate(kinds):
+        match = F.col("file_name").rlike(k.file_pattern)
+        reason = F.when(match, _reason(k, f"_k{i}_")) if reason is None else reason.when(match, _reason(k, f"_k{i}_"))
+    return typed.select("file_name", "line_no", "line", reason.alias("reason")).where(F.col("reason").isNotNull())
