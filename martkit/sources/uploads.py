@@ -178,17 +178,13 @@ def accepted_rows(lines: DataFrame, kind: FileKind) -> DataFrame:
 def rejected_lines(lines: DataFrame, kinds: list[FileKind] | None = None) -> DataFrame:
     """Quarantine: every rejected data line of the given kinds, as stored, with its reason.
 
-    One pass over the lines: each line is split once and checked by the rules
-    of the kind its file name selects.
+    Each kind is parsed on its own (its file-name filter selects its lines);
+    keeping the kinds apart keeps every cast guarded by its pattern check.
     """
-    kinds = kinds or FILE_KINDS
-    of_kind = _any([F.col("file_name").rlike(k.file_pattern) for k in kinds])
-    data = lines.where(of_kind & (F.col("line_no") != 1)).select("file_name", "line_no", "line")
-    width = max(len(k.fields) for k in kinds)
-    typed = _split_fields(data, width)
-    typed = typed.select("*", *[c for i, k in enumerate(kinds) for c in _typed(k, f"_k{i}_")])
-    reason = None
-    for i, k in enumerate(kinds):
-        match = F.col("file_name").rlike(k.file_pattern)
-        reason = F.when(match, _reason(k, f"_k{i}_")) if reason is None else reason.when(match, _reason(k, f"_k{i}_"))
-    return typed.select("file_name", "line_no", "line", reason.alias("reason")).where(F.col("reason").isNotNull())
+    out = None
+    for kind in kinds or FILE_KINDS:
+        bad = parse_lines(lines, kind).where(F.col("reason").isNotNull()).select(
+            "file_name", "line_no", "line", "reason"
+        )
+        out = bad if out is None else out.unionByName(bad)
+    return out
