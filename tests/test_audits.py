@@ -135,3 +135,43 @@ def test_late_stamps_and_counts(extracts):
                   for r in audits.snapshot_row_counts(h, i).collect() if r.table_name == name}
         assert counts == {d: (sum(1 for r in rows if r[0] == d), len(keys_by_day[d]),
                               sum(1 for r in rows if r[0] == d) - len(by_day[d])) for d in days}
+
+
+def _products(rows):
+    return {r[2] for r in rows if r[2] is not None}
+
+
+def test_item_change_capture_and_history(extracts):
+    _, i, _, irows = extracts
+    sets = _by_key_day(irows, 2)
+    days = sorted({r[0] for r in irows})
+    want = {}
+    for key in {k for k, _ in sets}:
+        for d in days:
+            cur, prev = sets.get((key, d)), sets.get((key, d - 1))
+            if cur and (d == days[0] or not prev):
+                want[(d,) + key] = ("insert", False)
+            elif cur and prev and set(cur) != set(prev):
+                want[(d,) + key] = ("update", _products(cur) != _products(prev))
+            elif prev and not cur and d != days[0]:
+                want[(d,) + key] = ("delete", False)
+    got = {(r.snapshot_day, r.order_no, r.item_no): (r.change_type, r.product_changed)
+           for r in audits.item_change_capture(i).collect()}
+    assert got == want
+
+    last_day = max(days)
+    per_key = defaultdict(dict)
+    for (key, d), rs in sets.items():
+        best = max(rs, key=lambda r: _key((r[6], r[2], r[3], r[4], r[5])))
+        per_key[key][d] = best[2:]
+    hist = set()
+    for key, by_day in per_key.items():
+        version, start, prev_day, prev_row = 0, None, None, None
+        for d in sorted(by_day):
+            if prev_day is None or prev_day != d - 1 or by_day[d] != prev_row:
+                if prev_day is not None:
+                    hist.add(key + (version, start, prev_day, prev_day == last_day) + prev_row)
+                version, start = version + 1, d
+            prev_day, prev_row = d, by_day[d]
+        hist.add(key + (version, start, prev_day, prev_day == last_day) + prev_row)
+    assert {tuple(r) for r in audits.item_history(i).collect()} == hist

@@ -76,3 +76,41 @@ def test_orphans_and_subtree_sizes(geo):
         ("1", 1, 0, 0, 0), ("1", 2, 1, 2, 1), ("1-1", 3, 1, 1, 1), ("1-1-1", 4, 0, 0, 0),
         ("2", 1, 1, 3, 1), ("2", 2, 1, 2, 1), ("2-1", 3, 1, 1, 1), ("2-1-1", 4, 0, 0, 0),
     ]
+
+
+def test_orphans_and_sizes_match_direct_walk(spark, data_root):
+    import os
+    from collections import defaultdict
+
+    from martkit.sources.tables import read_table
+
+    d = os.path.join(data_root, "sf0.01")
+    tables = [read_table(spark, d, t) for t in ("geo_continents", "geo_countries", "geo_regions", "geo_cities")]
+    edges = hierarchy.geo_edges(*tables)
+    erows = [tuple(r) for r in edges.collect()]
+    nodes = {(r[0], r[1]) for r in erows}
+    children = defaultdict(set)
+    for code, level, parent, *_ in erows:
+        if parent is not None:
+            children[(parent, level - 1)].add((code, level))
+
+    def below(n):
+        out, todo = set(), list(children.get(n, ()))
+        while todo:
+            c = todo.pop()
+            if c not in out:
+                out.add(c)
+                todo.extend(children.get(c, ()))
+        return out
+
+    orphans = {(c, lv, p) for c, lv, p, *_ in erows if p is not None and (p, lv - 1) not in nodes}
+    want = {(c, lv, p, len(below((c, lv)))) for c, lv, p in orphans}
+    assert {tuple(r) for r in hierarchy.geo_orphans(edges).collect()} == want
+
+    roots = {(c, lv) for c, lv, p, *_ in erows if p is None}
+    reachable = set(roots)
+    for r in roots:
+        reachable |= below(r)
+    want = {(c, lv, len(children.get((c, lv), ())), len(below((c, lv))),
+             sum(1 for x in below((c, lv)) if x[1] == 4)) for c, lv in reachable}
+    assert {tuple(r) for r in hierarchy.geo_subtree_sizes(edges).collect()} == want
