@@ -1,4 +1,4 @@
-"""Jobs compared with their reference SQL, run by DuckDB over the same sf0.01 tables."""
+"""Jobs compared with their expected-result SQL, run by DuckDB over the same sf0.01 tables."""
 
 import os
 from collections import Counter
@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from martkit.plans import audits, hierarchy, integrity, loads, merges, pricing, sales
-from martkit.plans.sql import reference_names, reference_sql
+from martkit.plans.sql import expected_names, expected_sql
 from martkit.streaming import upserts
 
 TABLES = ["sales_regions", "price_history", "sales_facts", "geo_continents", "geo_countries", "geo_regions",
@@ -65,7 +65,7 @@ JOBS = {
     "streaming_joined_upsert": upserts.run_streaming_joined_upsert,
 }
 
-# Jobs that must return exactly what another job's reference SQL states.
+# Jobs that must return exactly what another job's expected-result SQL states.
 SAME_AS = {
     "header_model_daily_merge": "header_incremental_load",
     "item_model_daily_merge": "item_incremental_load",
@@ -98,12 +98,12 @@ def tables(request, data_root):
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_job_matches_reference_sql(spark, tables, name):
+def test_job_matches_expected_sql(spark, tables, name):
     d, con = tables
     got = JOBS[name](spark, d)
-    want = con.execute(reference_sql(SAME_AS.get(name, name))).fetchall()
+    want = con.execute(expected_sql(SAME_AS.get(name, name))).fetchall()
     assert bag(got.collect()) == bag(want)
 
 
-def test_every_reference_sql_has_a_job():
-    assert set(reference_names()) <= set(JOBS)
+def test_every_expected_sql_has_a_job():
+    assert set(expected_names()) <= set(JOBS)

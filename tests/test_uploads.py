@@ -12,7 +12,7 @@ from martkit.sources.uploads import FILE_KINDS, accepted_rows, rejected_lines
 LIMITS = {"int": (-(2**31), 2**31 - 1), "bigint": (-(2**63), 2**63 - 1)}
 
 
-def reference_parse(file_name, line_no, line):
+def plain_parse(file_name, line_no, line):
     """Return (kind, day, values, reason) for one line, or None when the line is not parsed."""
     for kind in FILE_KINDS:
         m = re.match(kind.file_pattern, file_name)
@@ -85,11 +85,11 @@ def lines(spark, data_root):
     return real.unionByName(odd)
 
 
-def test_parse_matches_reference(lines):
+def test_parse_matches_plain_reading(lines):
     source = [(r.file_name, r.line_no, r.line) for r in lines.collect()]
     expected_ok, expected_bad = {}, {}
     for f, n, line in source:
-        res = reference_parse(f, n, line)
+        res = plain_parse(f, n, line)
         if res is None:
             continue
         kind, day, values, reason = res
