@@ -173,3 +173,37 @@ def run_price_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_fact_grain_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact_grain_repeats(_facts(spark, data_dir))
+
+
+def _next_month(key):
+    """The month key after ``key`` (202112 -> 202201)."""
+    return F.when(key % 100 >= 12, (F.floor(key / 100) + 1) * 100 + 1).otherwise(key + 1)
+
+
+def _previous_month(key):
+    """The month key before ``key`` (202201 -> 202112)."""
+    return F.when(key % 100 <= 1, (F.floor(key / 100) - 1) * 100 + 12).otherwise(key - 1)
+
+
+def price_coverage_gaps(prices: DataFrame) -> DataFrame:
+    """Month ranges between a product's usable price versions that no version covers.
+
+    Only versions whose period reads correctly (``period_ok``) count.  Versions
+    are sorted by start; a gap opens when a version starts after the month
+    following the latest end seen so far, so overlapping versions never
+    produce a gap.  Facts in a gap carry revenue but no cost.
+    """
+    ok = price_period_parse(prices).where(F.col("period_ok") & F.col("product_code").isNotNull())
+    w = Window.partitionBy("product_code").orderBy("from_key", "to_key")
+    seen = ok.withColumn(
+        "_covered_to", F.max("to_key").over(w.rowsBetween(Window.unboundedPreceding, -1)))
+    gaps = seen.where(F.col("_covered_to").isNotNull() & (F.col("from_key") > _next_month(F.col("_covered_to"))))
+    return gaps.select(
+        "product_code",
+        _next_month(F.col("_covered_to")).cast("int").alias("gap_from"),
+        _previous_month(F.col("from_key")).cast("int").alias("gap_to"),
+    )
+
+
+def run_price_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return price_coverage_gaps(_prices(spark, data_dir))

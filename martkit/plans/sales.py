@@ -371,3 +371,34 @@ def run_profit_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_append_region_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return append_region_rows(read_table(spark, data_dir, "sales_regions"))
+
+
+def region_margin_trend(facts: DataFrame, prices: DataFrame, periods: int = 3) -> DataFrame:
+    """Monthly net margin per region beside the margin of its previous ``periods`` monthly rows.
+
+    margin = net revenue / revenue (both in base units), over priced months
+    only (net is NULL when nothing is priced); the trailing margin divides
+    the summed net by the summed revenue of the previous rows, so large
+    months weigh more.  Both are rounded to 4 places, NULL on a zero revenue.
+    """
+    agg = priced_facts(facts, prices).groupBy("region_code", "year", "month").agg(
+        F.sum("revenue_m").alias("rev"), F.sum(_cost_term()).alias("cost"))
+    base = agg.select(
+        "region_code", "year", "month",
+        (_revenue_base(F.col("rev")) - F.col("cost")).cast("decimal(38,2)").alias("net"),
+        F.when(F.col("cost").isNotNull(), _revenue_base(F.col("rev"))).cast("decimal(38,2)").alias("priced_rev"),
+    )
+    margin = safe_div(rescale("net", 30, 2), rescale("priced_rev", 30, 2))
+    trailing = trailing_ratio("net", "priced_rev", ["region_code"], ["year", "month"], periods,
+                              num_type=(30, 2), den_type=(30, 2))
+    return base.select(
+        "region_code", "year", "month",
+        F.col("net").alias("net_revenue"),
+        round_half_up(margin, 4).cast("decimal(10,4)").alias("margin"),
+        round_half_up(trailing, 4).cast("decimal(10,4)").alias("trailing_margin"),
+    )
+
+
+def run_region_margin_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    facts, prices, _ = _sales_inputs(spark, data_dir)
+    return region_margin_trend(facts, prices)

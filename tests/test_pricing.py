@@ -102,3 +102,14 @@ def test_period_parse_and_as_of(inputs):
     got_as_of = {r.product_code: (r.product_name, r.matched_rows, r.min_price, r.max_price)
                  for r in pricing.price_as_of(prices, "2021.12").collect()}
     assert got_as_of == want_as_of
+
+
+def test_coverage_gaps(spark):
+    prices = spark.createDataFrame(
+        [(1, "a", None, "2020.01", "2020.03"), (1, "a", None, "2020.06", "2020.12"),
+         (1, "a", None, "2020.02", "2020.04"), (1, "a", None, "2021.02", "2021.05"),
+         (2, "b", None, "2020.01", "2020.12"), (2, "b", None, "2021.01", "2021.12"),
+         (3, "c", None, "2020.01", "2020.30"), (3, "c", None, "2021.01", "2021.12")],
+        "product_code int, product_name string, unit_price decimal(12,2), valid_from string, valid_to string")
+    got = sorted(tuple(r) for r in pricing.price_coverage_gaps(prices).collect())
+    assert got == [(1, 202005, 202005), (1, 202101, 202101)]

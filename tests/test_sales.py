@@ -143,3 +143,13 @@ def test_overlapping_prices_count_a_fact_twice(spark):
     regions = spark.createDataFrame([(1, "x")], "region_code int, region_name string")
     (row,) = sales.region_year_profit(facts, prices, regions).collect()
     assert (row.revenue_m, row.cost, row.net_revenue) == (D("2.00"), D("50.00"), D("1999950.00"))
+
+
+def test_region_margin_trend(sales_inputs):
+    facts, prices, _ = sales_inputs
+    got = {(r.region_code, r.year, r.month): (r.margin, r.trailing_margin)
+           for r in sales.region_margin_trend(facts, prices).collect()}
+    # Region 1: 2020-09 net 1.9M of 2M, 2020-10 net 3.78M of 4M, 2021-01 unpriced.
+    assert got[(1, 2020, 9)] == (D("0.9500"), None)
+    assert got[(1, 2020, 10)] == (D("0.9450"), D("0.9500"))
+    assert got[(1, 2021, 1)] == (None, D("0.9467"))
