@@ -69,7 +69,9 @@ COMMIT_SCHEMA = StructType(
         StructField("seq", IntegerType(), False),
         StructField("day", IntegerType(), True),
         StructField("batch_id", LongType(), True),
-        StructField("model_path", StringType(), False),
+        StructField("model_path", StringType(), True),
+        StructField("extras_path", StringType(), True),
+        StructField("base_batch", LongType(), True),
     ]
 )
 
@@ -77,11 +79,16 @@ COMMIT_SCHEMA = StructType(
 class ModelStore:
     """A stored model kept as immutable versions plus an append-only commit log.
 
-    Each run writes the new model to a fresh folder and then appends one commit
-    row naming it.  A version exists only once its commit row is written, so a
-    run stopped half way leaves the previous version current; a model is never
-    overwritten while it is being read.  The commit row also records the last
-    merged extract day and stream batch, which is how a restarted job resumes.
+    Each commit writes new files to fresh folders and then appends one commit
+    row naming them, so a version exists only once its row is written: a run
+    stopped half way leaves the previous version current, and a model is never
+    overwritten while it is being read.  The row also records the last merged
+    extract day and stream batch, which is how a restarted job resumes.
+
+    Besides full versions, a commit may only append a batch of changes
+    (``append_changes``); the model is then the base version plus the changes
+    of later batches, reduced on read, until the next full version compacts
+    them.  That keeps a stream's per-batch work proportional to the batch.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType):
@@ -93,6 +100,10 @@ class ModelStore:
     def log_path(self) -> str:
         return f"{self.root}/_commits"
 
+    @property
+    def changes_path(self) -> str:
+        return f"{self.root}/_changes"
+
     def last_commit(self) -> dict | None:
         try:
             log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.log_path)
@@ -103,22 +114,63 @@ class ModelStore:
 
     def read(self, commit: dict | None = None, part: str = "model",
              schema: StructType | None = None) -> DataFrame | None:
-        """The model (or a side table such as marks) of a commit, default the last."""
+        """The base model (or a side table such as marks) of a commit, default the last."""
         commit = commit if commit is not None else self.last_commit()
         if commit is None:
             return None
-        return read_written(self.spark, f"{commit['model_path']}/{part}", schema or self.schema)
+        root = commit["model_path"] if part == "model" else commit["extras_path"]
+        if root is None:
+            return None
+        return read_written(self.spark, f"{root}/{part}", schema or self.schema)
+
+    def pending_changes(self, commit: dict | None) -> DataFrame | None:
+        """Changes appended after the commit's base version, up to the commit's batch."""
+        if commit is None or commit["batch_id"] is None:
+            return None
+        base = commit["base_batch"] if commit["base_batch"] is not None else -1
+        if base >= commit["batch_id"]:
+            return None
+        schema = StructType(self.schema.fields + [StructField("batch", LongType(), True)])
+        try:
+            changes = self.spark.read.schema(schema).parquet(self.changes_path)
+        except AnalysisException:
+            return None
+        return changes.where((F.col("batch") > base) & (F.col("batch") <= commit["batch_id"])).drop("batch")
 
-    def commit(self, model: DataFrame, day: int | None, batch_id: int | None = None,
+    def model(self, reduce, commit: dict | None = None) -> DataFrame | None:
+        """The current model: base version plus pending changes, reduced with ``reduce``."""
+        commit = commit if commit is not None else self.last_commit()
+        base, pending = self.read(commit), self.pending_changes(commit)
+        if pending is None:
+            return base
+        return reduce(pending if base is None else base.unionByName(pending))
+
+    def commit(self, model: DataFrame | None, day: int | None, batch_id: int | None = None,
                previous: dict | None = None, extras: dict[str, DataFrame] | None = None) -> dict:
         """Write ``model`` (and side tables) as a new version, then record it in the commit log."""
         path = f"{self.root}/v-{uuid.uuid4().hex}"
-        model.select(*[f.name for f in self.schema.fields]).write.parquet(f"{path}/model")
+        if model is not None:
+            model.select(*[f.name for f in self.schema.fields]).write.parquet(f"{path}/model")
         for name, df in (extras or {}).items():
             df.write.parquet(f"{path}/{name}")
-        seq = (previous["seq"] + 1) if previous else 1
-        row = {"seq": seq, "day": day, "batch_id": batch_id, "model_path": path}
+        prev = previous or {}
+        row = {
+            "seq": (prev["seq"] + 1) if previous else 1,
+            "day": day,
+            "batch_id": batch_id,
+            "model_path": path if model is not None else prev.get("model_path"),
+            "extras_path": path if extras else prev.get("extras_path"),
+            "base_batch": batch_id if model is not None else prev.get("base_batch"),
+        }
         self.spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
             self.log_path
         )
         return row
+
+    def append_changes(self, changes: DataFrame, batch_id: int, previous: dict | None,
+                       extras: dict[str, DataFrame] | None = None) -> dict:
+        """Store one batch of changes (a replay overwrites its own folder), then commit."""
+        changes.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(
+            f"{self.changes_path}/batch={batch_id}"
+        )
+        return self.commit(None, None, batch_id, previous, extras)

@@ -38,6 +38,9 @@ from martkit.sources.schemas import HEADER_SNAPSHOTS, ITEM_SNAPSHOTS
 from martkit.sources.store import ModelStore, new_table_dir, read_written
 from martkit.streaming.sources import landing_path, read_stream
 
+# Micro-batches between two compactions of the stored model.
+COMPACT_EVERY = 8
+
 MARKS_SCHEMA = StructType([StructField("snapshot_day", IntegerType(), True),
                            StructField("mark", StringType(), True)])
 
@@ -49,52 +52,64 @@ def _merge_marks(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
 
 
 def apply_batch(store: ModelStore, batch: DataFrame, batch_id: int,
-                collapse: Callable[[DataFrame], DataFrame]) -> None:
-    """Apply one micro-batch of extract rows to the stored model (idempotent per batch id)."""
+                collapse: Callable[[DataFrame], DataFrame], compact_every: int = COMPACT_EVERY) -> None:
+    """Apply one micro-batch of extract rows to the stored model (idempotent per batch id).
+
+    The batch's changes are appended on their own; every ``compact_every``
+    batches the base model and the pending changes are reduced into a new
+    base version.
+    """
     last = store.last_commit()
     if last is not None and last["batch_id"] is not None and batch_id <= last["batch_id"]:
         return
-    marks = _merge_marks(store.read(last, "marks", MARKS_SCHEMA) if last else None, batch)
+    previous_marks = store.read(last, "marks", MARKS_SCHEMA) if last else None
+    marks = _merge_marks(previous_marks, batch)
     first_day = marks.select(F.min("snapshot_day")).scalar()
     prev = bounded_broadcast(marks.select((F.col("snapshot_day") + 1).alias("snapshot_day"),
                                           F.col("mark").alias("_prev_mark")))
     rows = batch.join(prev, "snapshot_day", "left")
     keep = (F.col("snapshot_day") == first_day) | changed_since(F.col("updated_on"), F.col("_prev_mark"))
     changes = rows.where(keep).drop("_prev_mark")
-    current = store.read(last)
-    merged = changes if current is None else current.unionByName(changes)
-    store.commit(collapse(merged), None, batch_id, previous=last, extras={"marks": marks})
+    base_batch = -1 if last is None or last["base_batch"] is None else last["base_batch"]
+    if last is None or batch_id - base_batch >= compact_every:
+        current = store.model(collapse, last)
+        merged = changes if current is None else current.unionByName(changes)
+        store.commit(collapse(merged), None, batch_id, previous=last, extras={"marks": marks})
+    else:
+        store.append_changes(collapse(changes), batch_id, previous=last, extras={"marks": marks})
 
 
 def _run_upsert(spark: SparkSession, source: DataFrame, store: ModelStore, collapse, checkpoint: str,
-                columns: list[str]) -> DataFrame:
+                columns: list[str], compact_every: int) -> DataFrame:
     query = (
-        source.writeStream.foreachBatch(lambda df, bid: apply_batch(store, df, bid, collapse))
+        source.writeStream.foreachBatch(lambda df, bid: apply_batch(store, df, bid, collapse, compact_every))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    model = store.read()
+    model = store.model(collapse)
     if model is None:
         return spark.createDataFrame([], store.schema).select(*columns)
     return model.select(*columns)
 
 
 def header_upsert(spark: SparkSession, source_path: str, state_dir: str,
-                  max_files_per_trigger: int | None = None) -> DataFrame:
+                  max_files_per_trigger: int | None = None, compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Run the header stream over everything that has landed; return the stored model."""
     source = read_stream(spark, source_path, HEADER_SNAPSHOTS, max_files_per_trigger)
     store = ModelStore(spark, f"{state_dir}/model", model_schema(HEADER_SNAPSHOTS, HEADER_COLUMNS))
-    return _run_upsert(spark, source, store, collapse_headers, f"{state_dir}/checkpoint", HEADER_COLUMNS)
+    return _run_upsert(spark, source, store, collapse_headers, f"{state_dir}/checkpoint", HEADER_COLUMNS,
+                       compact_every)
 
 
 def item_upsert(spark: SparkSession, source_path: str, state_dir: str,
-                max_files_per_trigger: int | None = None) -> DataFrame:
+                max_files_per_trigger: int | None = None, compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Run the item stream over everything that has landed; return the stored model."""
     source = read_stream(spark, source_path, ITEM_SNAPSHOTS, max_files_per_trigger)
     store = ModelStore(spark, f"{state_dir}/model", model_schema(ITEM_SNAPSHOTS, ITEM_COLUMNS))
-    return _run_upsert(spark, source, store, collapse_items, f"{state_dir}/checkpoint", ITEM_COLUMNS)
+    return _run_upsert(spark, source, store, collapse_items, f"{state_dir}/checkpoint", ITEM_COLUMNS,
+                       compact_every)
 
 
 # --- joined model from two streams ------------------------------------------------

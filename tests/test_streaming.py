@@ -61,3 +61,14 @@ def test_region_month_stream_and_ingest(spark, data_root, scratch_dir):
     again = reports.revenue_ingest_stream(spark, os.path.join(scratch_dir, "lines", "*"), out, 1)
     want = rows(accepted_rows(lines.drop("_chunk"), REVENUE_FILES))
     assert rows(got) == want and rows(again) == want
+
+
+def test_item_stream_with_compaction_and_restart(spark, data_root, scratch_dir):
+    items = read_table(spark, os.path.join(data_root, "sf0.001"), "item_snapshots")
+    landing, state = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "state")
+    land(items.where("snapshot_day <= 2"), os.path.join(landing, "a"), 2)
+    upserts.item_upsert(spark, os.path.join(landing, "*", "*"), state, max_files_per_trigger=1, compact_every=2)
+    land(items.where("snapshot_day > 2"), os.path.join(landing, "b"), 3)
+    got = upserts.item_upsert(spark, os.path.join(landing, "*", "*"), state, max_files_per_trigger=1,
+                              compact_every=2)
+    assert rows(got) == rows(loads.item_incremental_load(items))
