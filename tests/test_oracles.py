@@ -7,9 +7,9 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from martkit.plans import audits, hierarchy, integrity, loads, merges, pricing, sales
+from martkit.plans import audits, hierarchy, integrity, loads, merges, pricing, sales, uploads
 from martkit.plans.sql import expected_names, expected_sql
-from martkit.streaming import upserts
+from martkit.streaming import reports, upserts
 
 TABLES = ["sales_regions", "price_history", "sales_facts", "geo_continents", "geo_countries", "geo_regions",
           "geo_cities", "header_snapshots", "item_snapshots", "upload_lines"]
@@ -63,6 +63,11 @@ JOBS = {
     "streaming_header_upsert": upserts.run_streaming_header_upsert,
     "streaming_item_upsert": upserts.run_streaming_item_upsert,
     "streaming_joined_upsert": upserts.run_streaming_joined_upsert,
+    "product_selling_price_trend": sales.run_product_selling_price_trend,
+    "streaming_region_month_revenue": reports.run_streaming_region_month_revenue,
+    "integrity_summary": integrity.run_integrity_summary,
+    "ingest_revenue_files": uploads.run_ingest_revenue_files,
+    "streaming_revenue_ingest": reports.run_streaming_revenue_ingest,
 }
 
 # Jobs that must return exactly what another job's expected-result SQL states.
@@ -73,6 +78,7 @@ SAME_AS = {
     "streaming_header_upsert": "header_incremental_load",
     "streaming_item_upsert": "item_incremental_load",
     "streaming_joined_upsert": "joined_incremental_load",
+    "streaming_revenue_ingest": "ingest_revenue_files",
 }
 
 
