@@ -6,8 +6,10 @@ batches of any size.  Each micro-batch is applied with ``foreachBatch``:
 * the per-day marks (greatest ``updated_on``) are updated with the batch;
 * batch rows of day ``d`` are filtered against the final mark of ``d - 1``
   (complete, since day ``d`` rows have started to arrive);
-* the filtered rows are merged into the stored model, keeping one winner per
-  key, and the new model and marks are committed together with the batch id.
+* the filtered rows, reduced to one winner per key, are appended as the
+  batch's changes and committed with the marks and the batch id; every few
+  batches the base model and the pending changes are compacted into a new
+  base version.
 
 The streaming checkpoint records which files were read; the commit log records
 which batch the model includes, so a batch replayed after a failure is
