@@ -103,3 +103,24 @@ def test_forecast_follows_a_linear_series(spark):
     assert got[1].forecast_net_revenue == 24_000_000 and got[1].method == "linear_trend"
     assert (got[2].forecast_year, got[2].forecast_month, got[2].forecast_net_revenue) == (2021, 6, 3_000_000)
     assert got[2].method == "mean"
+
+
+def test_price_outliers_match_direct_computation(spark, data_root):
+    from collections import Counter
+
+    facts = read_table(spark, os.path.join(data_root, "sf0.01"), "sales_facts")
+    frows = [tuple(r) for r in facts.collect()]
+    eligible = [r for r in frows if r[1] is not None and r[4] is not None and r[5] is not None and r[5] > 0]
+    unit = defaultdict(list)
+    for r in eligible:
+        unit[r[1]].append(float(r[4] * 1_000_000 / r[5]))
+    median = {p: sorted(v)[math.ceil(len(v) / 2) - 1] for p, v in unit.items()}
+    want = Counter()
+    for r in eligible:
+        u = float(r[4] * 1_000_000 / r[5])
+        m = median[r[1]]
+        if u > 3 * m or u < m / 3:
+            want[r + (round(u, 6), round(m, 6))] += 1
+    got = Counter(tuple(r)[:6] + (round(r.unit_sold, 6), round(r.product_median, 6))
+                  for r in analytics.price_outlier_facts(facts).collect())
+    assert got == want
