@@ -2,6 +2,8 @@
 
 import os
 
+from pyspark.sql.types import StructType
+
 from martkit.sources.csv import load_csv, load_snapshots
 from martkit.sources.schemas import ITEM_SNAPSHOTS, SALES_REGIONS
 from martkit.sources.store import write_table
@@ -10,6 +12,7 @@ from tests.conftest import rows
 
 def test_crlf_nulls_and_quotes(spark, scratch_dir):
     path = os.path.join(scratch_dir, "regions.csv")
+    # A made-up extract with a stray quote, a NULL marker, an empty field and no final line end.
     with open(path, "wb") as f:
         f.write(b'code,name\r\n1,North\r\n2,\\N\r\n3,"Quoted\r\n4,\r\n5,Trail  ')
     got = rows(load_csv(spark, path, SALES_REGIONS))
@@ -24,7 +27,7 @@ def test_snapshot_round_trip(spark, scratch_dir, data_root):
         (items.where(f"snapshot_day = {day}").drop("snapshot_day").coalesce(1).write
          .option("header", True).option("nullValue", "\\N").option("quote", "").csv(p))
         paths.append(p)
-    loaded = load_snapshots(spark, paths, ITEM_SNAPSHOTS.__class__(ITEM_SNAPSHOTS.fields[1:]))
+    loaded = load_snapshots(spark, paths, StructType(ITEM_SNAPSHOTS.fields[1:]))
     assert rows(loaded) == rows(items)
     stored = write_table(loaded, os.path.join(scratch_dir, "model"), ("snapshot_day",))
     assert rows(stored) == rows(items)
