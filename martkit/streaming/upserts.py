@@ -117,32 +117,47 @@ def item_upsert(spark: SparkSession, source_path: str, state_dir: str,
 # --- joined model from two streams ------------------------------------------------
 
 
-def _stage(spark: SparkSession, batch: DataFrame, batch_id: int, staging: str) -> None:
-    """Write one batch of one side under its batch id (a replay overwrites the same folder)."""
-    batch.write.mode("overwrite").parquet(f"{staging}/batch={batch_id}")
+DAYS_SCHEMA = StructType([StructField("snapshot_day", IntegerType(), True)])
 
 
-def _staged(spark: SparkSession, staging: str, schema: StructType) -> DataFrame | None:
+def _stage(batch: DataFrame, batch_id: int, staging: str) -> None:
+    """Write one batch of one side under its batch id, by extract day, plus the days it holds.
+
+    A replay of the same batch overwrites its own folders.  The day list is a
+    tiny table, so finding complete days never rescans the staged rows.
+    """
+    batch.write.mode("overwrite").partitionBy("snapshot_day").parquet(f"{staging}/rows/batch={batch_id}")
+    batch.select("snapshot_day").distinct().write.mode("overwrite").parquet(f"{staging}/days/batch={batch_id}")
+
+
+def _staged(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
     try:
-        return read_written(spark, staging, schema)
+        return read_written(spark, path, schema)
     except AnalysisException:
         return None
 
 
+def _days(spark: SparkSession, staging: str) -> set[int]:
+    days = _staged(spark, f"{staging}/days", DAYS_SCHEMA)
+    if days is None:
+        return set()
+    return {r[0] for r in days.distinct().collect() if r[0] is not None}
+
+
 def merge_complete_days(spark: SparkSession, state_dir: str, final: bool) -> DataFrame | None:
     """Join and merge every staged day that is complete on both sides.
 
     A day is complete on a side once a later day has arrived on it, or when
     the input has fully arrived (``final``).  Merging goes through the same
-    per-day commit log as the batch merge job, so it resumes after a stop.
+    per-day commit log as the batch merge job, so it resumes after a stop;
+    staged rows are partitioned by day, so each merge reads its day only.
     """
-    headers = _staged(spark, f"{state_dir}/headers", HEADER_SNAPSHOTS)
-    items = _staged(spark, f"{state_dir}/items", ITEM_SNAPSHOTS)
-    if headers is None or items is None:
+    seen_h, seen_i = _days(spark, f"{state_dir}/headers"), _days(spark, f"{state_dir}/items")
+    if not seen_h or not seen_i:
         return None
+    headers = _staged(spark, f"{state_dir}/headers/rows", HEADER_SNAPSHOTS)
+    items = _staged(spark, f"{state_dir}/items/rows", ITEM_SNAPSHOTS)
     store = ModelStore(spark, f"{state_dir}/model", joined_model_schema(headers, items))
-    seen_h = {r[0] for r in headers.select("snapshot_day").distinct().collect() if r[0] is not None}
-    seen_i = {r[0] for r in items.select("snapshot_day").distinct().collect() if r[0] is not None}
     days = sorted(seen_h | seen_i)
     if not final:
         limit = min(max(seen_h), max(seen_i))
@@ -157,7 +172,7 @@ def joined_upsert(spark: SparkSession, header_path: str, item_path: str, state_d
     """Run both extract streams, staging rows and merging days complete on both sides."""
     def handler(side: str):
         def run(df: DataFrame, batch_id: int) -> None:
-            _stage(spark, df, batch_id, f"{state_dir}/{side}")
+            _stage(df, batch_id, f"{state_dir}/{side}")
             merge_complete_days(spark, state_dir, final=False)
         return run
 
