@@ -20,11 +20,15 @@ def shared_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
+    fallback = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+    try:
+        context = spark.sparkContext
+    except Exception:  # sessions without a local context (Spark Connect) keep the fallback
+        return fallback
+    current = context.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    fallback = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
-    spark.sparkContext.setCheckpointDir(fallback)
+    context.setCheckpointDir(fallback)
     return fallback
 
 
