@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkNotImplementedError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
@@ -23,7 +23,8 @@ def shared_dir(spark: SparkSession) -> str:
     fallback = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     try:
         context = spark.sparkContext
-    except Exception:  # sessions without a local context (Spark Connect) keep the fallback
+    except PySparkNotImplementedError:
+        # Sessions without a local context (Spark Connect) keep the fallback.
         return fallback
     current = context.getCheckpointDir()
     if current:
