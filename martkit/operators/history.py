@@ -55,23 +55,23 @@ def change_feed(df: DataFrame, keys: Sequence[str], value_cols: Sequence[str],
     aggs += [v.alias(k) for k, v in extra_sets.items()]
     summary = per_key_day(df, keys, aggs, day)
     seq = with_neighbours(summary, keys, ["_rows", *extra_sets], day)
-    changed = seq.where(
-        F.col("_prev_day").isNull()
-        | (F.col("_prev_day") != F.col(day) - 1)
-        | ~F.col("_rows").eqNullSafe(F.col("_prev__rows"))
-    ).withColumn(
-        "change_type",
-        F.when(F.col("_prev_day").isNull() | (F.col("_prev_day") != F.col(day) - 1), "insert").otherwise("update"),
+    seq = seq.join(present_days(df, day), F.col("_day") == F.col(day) + 1, "left")
+    continued = F.col("_prev_day").isNotNull() & (F.col("_prev_day") == F.col(day) - 1)
+    change = F.when(
+        ~continued | ~F.col("_rows").eqNullSafe(F.col("_prev__rows")),
+        F.struct(F.col(day).alias("day"), F.when(continued, "update").otherwise("insert").alias("type")),
     )
-    days = present_days(df, day)
-    deletes = (
-        seq.where(F.col("_next_day").isNull() | (F.col("_next_day") != F.col(day) + 1))
-        .join(days, F.col("_day") == F.col(day) + 1)
-        .withColumn(day, F.col("_day"))
-        .withColumn("change_type", F.lit("delete"))
+    gone = F.when(
+        F.col("_day").isNotNull() & (F.col("_next_day").isNull() | (F.col("_next_day") != F.col(day) + 1)),
+        F.struct(F.col("_day").alias("day"), F.lit("delete").alias("type")),
+    )
+    # One row can yield its own change and the key's delete on the next day, so
+    # both come from a single pass over the per-key sequence.
+    events = seq.select("*", F.explode(F.array(change, gone)).alias("_event")).where(F.col("_event").isNotNull())
+    carried = [F.col(c) for c in [*carry, *extra_sets, *[f"_prev_{k}" for k in extra_sets]]]
+    return events.select(
+        *keys, F.col("_event.day").alias(day), F.col("_event.type").alias("change_type"), *carried
     )
-    cols = [*keys, day, "change_type", *carry, *extra_sets, *[f"_prev_{k}" for k in extra_sets]]
-    return changed.select(*cols).unionByName(deletes.select(*cols))
 
 
 def version_runs(df: DataFrame, keys: Sequence[str], value_cols: Sequence[str],
