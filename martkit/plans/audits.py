@@ -58,8 +58,14 @@ def snapshot_row_counts(headers: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def late_stamps(df: DataFrame, name: str, keys: list[str], cols: list[str]) -> DataFrame:
-    """Rows a strict change filter misses although they are new or changed."""
+    """Rows a strict change filter misses although they are new or changed.
+
+    The extract is hash-partitioned by its entity key once; the whole-row
+    comparison with the previous day, the key lookup and the grouping all
+    include that key, so they run without further shuffles.
+    """
     filters = bounded_broadcast(day_filters([df]))
+    df = df.repartition(*keys)
     mark = F.col("prev_mark_0")
     cand = df.join(filters, "snapshot_day").where(
         ~F.col("is_first") & mark.isNotNull() & ~F.coalesce(F.col("updated_on") > mark, F.lit(False))
