@@ -1,6 +1,7 @@
 """CSV extract loading: round trip, CR LF line ends, NULL markers and literal quotes."""
 
 import os
+from decimal import Decimal
 
 from pyspark.sql.types import StructType
 
@@ -31,3 +32,14 @@ def test_snapshot_round_trip(spark, scratch_dir, data_root):
     assert rows(loaded) == rows(items)
     stored = write_table(loaded, os.path.join(scratch_dir, "model"), ("snapshot_day",))
     assert rows(stored) == rows(items)
+
+
+def test_conform_schema_orders_casts_and_fills(spark):
+    from martkit.sources.schemas import SALES_FACTS
+    from martkit.sources.tables import conform_schema
+
+    df = spark.createDataFrame([("7", 2020, 1, "1.5", 3)], "month string, year long, region_code int, revenue_m string, extra int")
+    out = conform_schema(df, SALES_FACTS)
+    assert out.schema == SALES_FACTS
+    (row,) = out.collect()
+    assert tuple(row) == (1, None, 2020, 7, Decimal("1.500000"), None)
