@@ -66,8 +66,19 @@ def changed_since(stamp: Column, prev_mark: Column) -> Column:
     return prev_mark.isNull() | F.coalesce(stamp > prev_mark, F.lit(False))
 
 
-def daily_delta(snapshots: DataFrame, day: str = "snapshot_day",
-                stamp: str = "updated_on") -> DataFrame:
+def parsed_stamp(stamp: str, stamp_format: str | None) -> Column:
+    """The change stamp as compared: the text itself, or a date read with ``stamp_format``.
+
+    Text compares chronologically only for year-first formats; a day-first
+    stamp such as ``31/03/2021`` needs its format.  Unreadable text becomes NULL.
+    """
+    if stamp_format is None:
+        return F.col(stamp)
+    return F.try_to_timestamp(F.col(stamp), F.lit(stamp_format)).cast("date")
+
+
+def daily_delta(snapshots: DataFrame, day: str = "snapshot_day", stamp: str = "updated_on",
+                stamp_format: str | None = None) -> DataFrame:
     """Rows each extract contributes to an incremental load, repeats kept.
 
     The first day is taken whole; a later day keeps rows stamped strictly after
@@ -75,7 +86,8 @@ def daily_delta(snapshots: DataFrame, day: str = "snapshot_day",
     The marks are a tiny per-day table broadcast into a filter, so the
     extracts are scanned twice but never shuffled.
     """
-    filters = bounded_broadcast(day_filters([snapshots], day, stamp))
-    joined = snapshots.join(filters, day)
-    keep = F.col("is_first") | changed_since(F.col(stamp), F.col("prev_mark_0"))
+    rows = snapshots.withColumn("_stamp", parsed_stamp(stamp, stamp_format))
+    filters = bounded_broadcast(day_filters([rows], day, "_stamp"))
+    joined = rows.join(filters, day)
+    keep = F.col("is_first") | changed_since(F.col("_stamp"), F.col("prev_mark_0"))
     return joined.where(keep).select(*snapshots.columns)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.operators.joins import bounded_broadcast
-from martkit.operators.versions import changed_since, daily_delta, day_filters, latest_per_key
+from martkit.operators.versions import changed_since, daily_delta, day_filters, latest_per_key, parsed_stamp
 from martkit.sources.schemas import HEADER_COLUMNS, ITEM_COLUMNS
 from martkit.sources.store import save_table
 from martkit.sources.tables import read_table
@@ -33,16 +33,23 @@ JOINED_KEY = ["order_no", "item_no", "product_id", "created_on"]
 JOINED_ORDER = ["snapshot_day", "updated_on"]
 
 
-def collapse_headers(rows: DataFrame) -> DataFrame:
-    """One header per (order_no, created_on); keeps ``snapshot_day`` of the winner."""
-    rest = [c for c in HEADER_COLUMNS if c not in HEADER_KEY + HEADER_ORDER]
-    return latest_per_key(rows, HEADER_KEY, HEADER_ORDER, rest)
+def _collapse(rows: DataFrame, keys: list[str], order: list[str], columns: list[str],
+              stamp_format: str | None) -> DataFrame:
+    rest = [c for c in columns if c not in keys + order]
+    if stamp_format is None:
+        return latest_per_key(rows, keys, order, rest)
+    dated = rows.withColumn("_stamp", parsed_stamp("updated_on", stamp_format))
+    return latest_per_key(dated, keys, ["_stamp", *order], rest).drop("_stamp")
 
 
-def collapse_items(rows: DataFrame) -> DataFrame:
-    """One item per (order_no, item_no, product_id, created_on); keeps the winner's day."""
-    rest = [c for c in ITEM_COLUMNS if c not in ITEM_KEY + ITEM_ORDER]
-    return latest_per_key(rows, ITEM_KEY, ITEM_ORDER, rest)
+def collapse_headers(rows: DataFrame, keys: list[str] = HEADER_KEY, stamp_format: str | None = None) -> DataFrame:
+    """One header per key (default (order_no, created_on)); keeps ``snapshot_day`` of the winner."""
+    return _collapse(rows, keys, HEADER_ORDER, HEADER_COLUMNS, stamp_format)
+
+
+def collapse_items(rows: DataFrame, keys: list[str] = ITEM_KEY, stamp_format: str | None = None) -> DataFrame:
+    """One item per key (default (order_no, item_no, product_id, created_on)); keeps the winner's day."""
+    return _collapse(rows, keys, ITEM_ORDER, ITEM_COLUMNS, stamp_format)
 
 
 def collapse_joined(rows: DataFrame) -> DataFrame:
@@ -51,14 +58,22 @@ def collapse_joined(rows: DataFrame) -> DataFrame:
     return latest_per_key(rows, JOINED_KEY, JOINED_ORDER, rest)
 
 
-def header_incremental_load(headers: DataFrame) -> DataFrame:
-    """Day one in full plus later changes, one row per (order_no, created_on)."""
-    return collapse_headers(daily_delta(headers)).select(*HEADER_COLUMNS)
+def header_incremental_load(headers: DataFrame, keys: list[str] = HEADER_KEY,
+                            stamp_format: str | None = None) -> DataFrame:
+    """Day one in full plus later changes, one row per key (default (order_no, created_on)).
+
+    ``stamp_format`` compares change stamps as dates read with that format
+    instead of as text, for extracts whose stamps are not year-first.
+    """
+    delta = daily_delta(headers, stamp_format=stamp_format)
+    return collapse_headers(delta, keys, stamp_format).select(*HEADER_COLUMNS)
 
 
-def item_incremental_load(items: DataFrame) -> DataFrame:
-    """The same load for items; a changed product keeps one row per product."""
-    return collapse_items(daily_delta(items)).select(*ITEM_COLUMNS)
+def item_incremental_load(items: DataFrame, keys: list[str] = ITEM_KEY,
+                          stamp_format: str | None = None) -> DataFrame:
+    """The same load for items; with the default key a changed product keeps one row per product."""
+    delta = daily_delta(items, stamp_format=stamp_format)
+    return collapse_items(delta, keys, stamp_format).select(*ITEM_COLUMNS)
 
 
 def joined_rows(headers: DataFrame, items: DataFrame) -> DataFrame:

@@ -82,3 +82,18 @@ def test_joined_delta_triggers(extracts):
     got = sorted((r.snapshot_day, r.order_no, r.item_no, r.trigger)
                  for r in loads.joined_daily_delta(headers, items).collect())
     assert (2, 1, 1, "header") in got and (3, 2, 1, "item") in got and (1, 3, 1, "full") in got
+
+
+def test_day_first_stamps_need_their_format(spark):
+    # Made-up stamps written day first: 31/03 sorts after 01/04 as text but not as a date.
+    rows_ = [(1, 1, None, 1, 1, 1, "c", "31/03/2021"), (2, 1, None, 1, 1, 2, "c", "01/04/2021"),
+             (2, 2, None, 1, 1, 1, "c", "15/03/2021")]
+    headers = spark.createDataFrame(
+        rows_, "snapshot_day int, order_no bigint, order_date string, order_type int, customer_id bigint, "
+               "shipping_type int, created_on string, updated_on string")
+    as_text = {r.order_no: r.shipping_type for r in loads.header_incremental_load(headers).collect()}
+    as_dates = {r.order_no: r.shipping_type
+                for r in loads.header_incremental_load(headers, stamp_format="dd/MM/yyyy").collect()}
+    assert as_text == {1: 1} and as_dates == {1: 2}
+    by_order = loads.header_incremental_load(headers, keys=["order_no"])
+    assert sorted(r.order_no for r in by_order.collect()) == [1]
