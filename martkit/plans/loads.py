@@ -52,10 +52,13 @@ def collapse_items(rows: DataFrame, keys: list[str] = ITEM_KEY, stamp_format: st
     return _collapse(rows, keys, ITEM_ORDER, ITEM_COLUMNS, stamp_format)
 
 
-def collapse_joined(rows: DataFrame) -> DataFrame:
+def collapse_joined(rows: DataFrame, keys: list[str] = JOINED_KEY, stamp_format: str | None = None) -> DataFrame:
     """One joined row per item key, latest extract day first; keeps the winner's day."""
-    rest = [c for c in JOINED_COLUMNS if c not in JOINED_KEY + JOINED_ORDER]
-    return latest_per_key(rows, JOINED_KEY, JOINED_ORDER, rest)
+    rest = [c for c in JOINED_COLUMNS if c not in keys + JOINED_ORDER]
+    if stamp_format is None:
+        return latest_per_key(rows, keys, JOINED_ORDER, rest)
+    dated = rows.withColumn("_stamp", parsed_stamp("updated_on", stamp_format))
+    return latest_per_key(dated, keys, ["snapshot_day", "_stamp", "updated_on"], rest).drop("_stamp")
 
 
 def header_incremental_load(headers: DataFrame, keys: list[str] = HEADER_KEY,
@@ -76,31 +79,34 @@ def item_incremental_load(items: DataFrame, keys: list[str] = ITEM_KEY,
     return collapse_items(delta, keys, stamp_format).select(*ITEM_COLUMNS)
 
 
-def joined_rows(headers: DataFrame, items: DataFrame) -> DataFrame:
+def joined_rows(headers: DataFrame, items: DataFrame, stamp_format: str | None = None) -> DataFrame:
     """Headers joined to items of the same extract day, with each side's change flags.
 
     Both sides are hash-partitioned by ``order_no`` alone: that satisfies the
     join on (day, order) and the later per-item-key reduction, so the joined
     rows are never shuffled a second time.
     """
-    filters = bounded_broadcast(day_filters([headers, items]))
-    h = headers.select(
+    h_rows = headers.withColumn("_stamp", parsed_stamp("updated_on", stamp_format))
+    i_rows = items.withColumn("_stamp", parsed_stamp("updated_on", stamp_format))
+    filters = bounded_broadcast(day_filters([h_rows, i_rows], stamp="_stamp"))
+    h = h_rows.select(
         "snapshot_day", "order_no", "order_date", "order_type", "customer_id", "shipping_type",
         F.col("created_on").alias("head_created"), F.col("updated_on").alias("head_updated"),
+        F.col("_stamp").alias("_head_stamp"),
     ).repartition("order_no")
-    i = items.repartition("order_no")
+    i = i_rows.withColumnRenamed("_stamp", "_item_stamp").repartition("order_no")
     j = h.join(i, ["snapshot_day", "order_no"], "inner").join(filters, "snapshot_day")
-    header_changed = changed_since(F.col("head_updated"), F.col("prev_mark_0"))
-    item_changed = changed_since(F.col("updated_on"), F.col("prev_mark_1"))
+    header_changed = changed_since(F.col("_head_stamp"), F.col("prev_mark_0"))
+    item_changed = changed_since(F.col("_item_stamp"), F.col("prev_mark_1"))
     return j.select(
         "snapshot_day", *JOINED_COLUMNS, "is_first",
         header_changed.alias("header_changed"), item_changed.alias("item_changed"),
     )
 
 
-def joined_daily_delta(headers: DataFrame, items: DataFrame) -> DataFrame:
+def joined_daily_delta(headers: DataFrame, items: DataFrame, stamp_format: str | None = None) -> DataFrame:
     """Joined rows each day contributes, with the side that triggered them."""
-    j = joined_rows(headers, items)
+    j = joined_rows(headers, items, stamp_format)
     trigger = (
         F.when(F.col("is_first"), "full")
         .when(F.col("header_changed") & F.col("item_changed"), "both")
@@ -112,10 +118,11 @@ def joined_daily_delta(headers: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
-def joined_incremental_load(headers: DataFrame, items: DataFrame) -> DataFrame:
+def joined_incremental_load(headers: DataFrame, items: DataFrame, keys: list[str] = JOINED_KEY,
+                            stamp_format: str | None = None) -> DataFrame:
     """Header-item model refreshed when either side changed, one row per item key."""
-    delta = joined_daily_delta(headers, items).drop("trigger")
-    return collapse_joined(delta).select(*JOINED_COLUMNS)
+    delta = joined_daily_delta(headers, items, stamp_format).drop("trigger")
+    return collapse_joined(delta, keys, stamp_format).select(*JOINED_COLUMNS)
 
 
 def snapshot_row_count(headers: DataFrame) -> DataFrame:

@@ -97,3 +97,18 @@ def test_day_first_stamps_need_their_format(spark):
     assert as_text == {1: 1} and as_dates == {1: 2}
     by_order = loads.header_incremental_load(headers, keys=["order_no"])
     assert sorted(r.order_no for r in by_order.collect()) == [1]
+
+
+def test_joined_load_reads_day_first_stamps(spark):
+    # Made-up day-first stamps: the item change on day 2 is later only when read as a date.
+    headers = spark.createDataFrame(
+        [(1, 1, None, 1, 1, 1, "c", "31/03/2021"), (2, 1, None, 1, 1, 1, "c", "31/03/2021")],
+        "snapshot_day int, order_no bigint, order_date string, order_type int, customer_id bigint, "
+        "shipping_type int, created_on string, updated_on string")
+    items = spark.createDataFrame(
+        [(1, 1, 1, 5, 1, 1, "c", "31/03/2021"), (2, 1, 1, 5, 9, 1, "c", "01/04/2021")],
+        "snapshot_day int, order_no bigint, item_no int, product_id int, quantity int, price int, "
+        "created_on string, updated_on string")
+    as_text = [r.quantity for r in loads.joined_incremental_load(headers, items).collect()]
+    as_dates = [r.quantity for r in loads.joined_incremental_load(headers, items, stamp_format="dd/MM/yyyy").collect()]
+    assert as_text == [1] and as_dates == [9]
