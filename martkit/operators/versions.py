@@ -34,15 +34,17 @@ def extract_marks(snapshots: DataFrame, stamp: str = "updated_on",
 
 
 def day_filters(snapshots_list: Sequence[DataFrame], day: str = "snapshot_day",
-                stamp: str = "updated_on") -> DataFrame:
+                stamp: str | Sequence[str] = "updated_on") -> DataFrame:
     """For every day present in any input: the first-day flag and each input's previous mark.
 
     Columns: ``day``, ``is_first``, and ``prev_mark_<i>`` for input ``i`` -- the
     greatest stamp of that input on day ``day - 1``, NULL when that day is
-    empty or all its stamps are NULL.  Bounded by the number of extract days.
+    empty or all its stamps are NULL.  ``stamp`` names the stamp column, or
+    one per input.  Bounded by the number of extract days.
     """
-    marks = [extract_marks(s, stamp, day).withColumnRenamed("mark", f"mark_{i}")
-             for i, s in enumerate(snapshots_list)]
+    stamps = [stamp] * len(snapshots_list) if isinstance(stamp, str) else list(stamp)
+    marks = [extract_marks(s, st, day).withColumnRenamed("mark", f"mark_{i}")
+             for i, (s, st) in enumerate(zip(snapshots_list, stamps))]
     days = marks[0].select(day)
     for m in marks[1:]:
         days = days.unionByName(m.select(day))

@@ -86,18 +86,24 @@ def joined_rows(headers: DataFrame, items: DataFrame, stamp_format: str | None =
     join on (day, order) and the later per-item-key reduction, so the joined
     rows are never shuffled a second time.
     """
-    h_rows = headers.withColumn("_stamp", parsed_stamp("updated_on", stamp_format))
-    i_rows = items.withColumn("_stamp", parsed_stamp("updated_on", stamp_format))
-    filters = bounded_broadcast(day_filters([h_rows, i_rows], stamp="_stamp"))
+    if stamp_format is None:
+        h_rows, i_rows = headers, items
+        h_mark, i_mark, h_stamp, i_stamp = "updated_on", "updated_on", "head_updated", "updated_on"
+    else:
+        h_rows = headers.withColumn("_head_stamp", parsed_stamp("updated_on", stamp_format))
+        i_rows = items.withColumn("_item_stamp", parsed_stamp("updated_on", stamp_format))
+        h_mark = h_stamp = "_head_stamp"
+        i_mark = i_stamp = "_item_stamp"
+    filters = bounded_broadcast(day_filters([h_rows, i_rows], stamp=[h_mark, i_mark]))
     h = h_rows.select(
         "snapshot_day", "order_no", "order_date", "order_type", "customer_id", "shipping_type",
         F.col("created_on").alias("head_created"), F.col("updated_on").alias("head_updated"),
-        F.col("_stamp").alias("_head_stamp"),
+        *([] if stamp_format is None else [h_stamp]),
     ).repartition("order_no")
-    i = i_rows.withColumnRenamed("_stamp", "_item_stamp").repartition("order_no")
+    i = i_rows.repartition("order_no")
     j = h.join(i, ["snapshot_day", "order_no"], "inner").join(filters, "snapshot_day")
-    header_changed = changed_since(F.col("_head_stamp"), F.col("prev_mark_0"))
-    item_changed = changed_since(F.col("_item_stamp"), F.col("prev_mark_1"))
+    header_changed = changed_since(F.col(h_stamp), F.col("prev_mark_0"))
+    item_changed = changed_since(F.col(i_stamp), F.col("prev_mark_1"))
     return j.select(
         "snapshot_day", *JOINED_COLUMNS, "is_first",
         header_changed.alias("header_changed"), item_changed.alias("item_changed"),
