@@ -287,3 +287,27 @@ def run_customer_order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_daily_order_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_order_intake(_h(spark, data_dir))
+
+
+def order_stamp_skew(headers: DataFrame, items: DataFrame) -> DataFrame:
+    """Orders whose item change stamps run ahead of or behind their header's in one extract.
+
+    Per extract day and order present on both sides: the header's greatest
+    ``updated_on`` and the greatest and least item ``updated_on`` (as text).
+    ``direction`` is 'items_ahead' when some item is stamped after the header,
+    'header_ahead' when the header is stamped after every item; orders whose
+    latest stamps agree, or with a NULL side, have no row.  Such orders refresh
+    the joined model through one side only.
+    """
+    h = headers.groupBy("snapshot_day", "order_no").agg(F.max("updated_on").alias("header_updated"))
+    i = items.groupBy("snapshot_day", "order_no").agg(
+        F.max("updated_on").alias("item_max_updated"), F.min("updated_on").alias("item_min_updated"))
+    j = h.join(i, ["snapshot_day", "order_no"])
+    direction = (F.when(F.col("item_max_updated") > F.col("header_updated"), "items_ahead")
+                 .when(F.col("item_max_updated") < F.col("header_updated"), "header_ahead"))
+    return j.select("snapshot_day", "order_no", "header_updated", "item_max_updated", "item_min_updated",
+                    direction.alias("direction")).where(F.col("direction").isNotNull())
+
+
+def run_order_stamp_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    return order_stamp_skew(_h(spark, data_dir), _i(spark, data_dir))

@@ -175,3 +175,20 @@ def test_item_change_capture_and_history(extracts):
             prev_day, prev_row = d, by_day[d]
         hist.add(key + (version, start, prev_day, prev_day == last_day) + prev_row)
     assert {tuple(r) for r in audits.item_history(i).collect()} == hist
+
+
+def test_order_stamp_skew(spark):
+    # Made-up extracts: order 1 items ahead, order 2 header ahead, order 3 in step, order 4 header only.
+    headers = spark.createDataFrame(
+        [(1, 1, "a", 1, 1, 1, "c", "2021-03-01"), (1, 2, "a", 1, 1, 1, "c", "2021-03-03"),
+         (1, 3, "a", 1, 1, 1, "c", "2021-03-02"), (1, 4, "a", 1, 1, 1, "c", "2021-03-02")],
+        "snapshot_day int, order_no bigint, order_date string, order_type int, customer_id bigint, "
+        "shipping_type int, created_on string, updated_on string")
+    items = spark.createDataFrame(
+        [(1, 1, 1, 5, 1, 1, "c", "2021-03-02"), (1, 1, 2, 5, 1, 1, "c", "2021-03-01"),
+         (1, 2, 1, 5, 1, 1, "c", "2021-03-01"), (1, 3, 1, 5, 1, 1, "c", "2021-03-02")],
+        "snapshot_day int, order_no bigint, item_no int, product_id int, quantity int, price int, "
+        "created_on string, updated_on string")
+    got = sorted(tuple(r) for r in audits.order_stamp_skew(headers, items).collect())
+    assert got == [(1, 1, "2021-03-01", "2021-03-02", "2021-03-01", "items_ahead"),
+                   (1, 2, "2021-03-03", "2021-03-01", "2021-03-01", "header_ahead")]

@@ -85,6 +85,7 @@ JOBS = {
     "hierarchy_subtree_sizes": hierarchy.run_hierarchy_subtree_sizes,
     "price_coverage_gaps": pricing.run_price_coverage_gaps,
     "region_margin_trend": sales.run_region_margin_trend,
+    "order_stamp_skew": audits.run_order_stamp_skew,
 }
 
 # Jobs that must return exactly what another job's expected-result SQL states.
