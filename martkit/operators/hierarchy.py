@@ -118,6 +118,28 @@ def descend_from_roots(edges: DataFrame, max_depth: int, sep: str = " --> ") ->
     return reduce(DataFrame.unionByName, reached_levels)
 
 
+def reachable_nodes(edges: DataFrame, max_depth: int) -> DataFrame:
+    """Distinct (node_code, node_level) reachable from a root, walked level by level.
+
+    The same walk as ``descend_from_roots`` on codes only: no paths are built,
+    and each level keeps one row per reached node.
+    """
+    reached_levels: list[DataFrame] = []
+    above: DataFrame | None = None
+    for level in range(1, max_depth + 1):
+        rows = edges.where(F.col("node_level") == level).select("node_code", "node_level", "parent_code")
+        if above is None:
+            reached = rows.where(F.col("parent_code").isNull())
+        else:
+            parents = above.select(F.col("node_code").alias("_f_code"))
+            reached = rows.join(parents, F.col("parent_code") == F.col("_f_code"), "left").where(
+                F.col("parent_code").isNull() | F.col("_f_code").isNotNull())
+        reached = reached.select("node_code", "node_level").distinct()
+        reached_levels.append(reached)
+        above = reached
+    return reduce(DataFrame.unionByName, reached_levels)
+
+
 def node_links(edges: DataFrame) -> DataFrame:
     """Distinct child -> parent links between nodes (parent code not NULL)."""
     return (

@@ -18,6 +18,7 @@ from martkit.operators.hierarchy import (
     hierarchy_edges,
     hierarchy_nodes,
     node_links,
+    reachable_nodes,
 )
 from martkit.operators.joins import bounded_broadcast
 from martkit.sources.tables import read_table
@@ -110,7 +111,7 @@ def geo_orphans(edges: DataFrame) -> DataFrame:
 
 def geo_subtree_sizes(edges: DataFrame) -> DataFrame:
     """Direct children, all descendants and descendant cities of every reachable node."""
-    reachable = geo_paths(edges).select("node_code", "node_level").distinct()
+    reachable = reachable_nodes(edges, GEO_DEPTH)
     children = node_links(edges).groupBy(
         F.col("anc_code").alias("node_code"), F.col("anc_level").alias("node_level")
     ).agg(F.count(F.lit(1)).alias("children"))
