@@ -93,7 +93,9 @@ def test_forecast_follows_a_linear_series(spark):
     facts = [(1, 7, 2020 + (m // 12), m % 12 + 1, D(10 + m), D(1)) for m in range(14)]
     facts.append((2, 7, 2021, 5, D(3), D(1)))
     facts_df = spark.createDataFrame(
-        facts, "region_code int, product_code int, year int, month int, revenue_m decimal(18,6), quantity decimal(10,0)")
+        facts,
+        "region_code int, product_code int, year int, month int, revenue_m decimal(18,6), quantity decimal(10,0)",
+    )
     prices = spark.createDataFrame([(7, "p", D(0), "2019.01", "2022.12")],
                                    "product_code int, product_name string, unit_price decimal(12,2), "
                                    "valid_from string, valid_to string")

@@ -38,7 +38,8 @@ def test_conform_schema_orders_casts_and_fills(spark):
     from martkit.sources.schemas import SALES_FACTS
     from martkit.sources.tables import conform_schema
 
-    df = spark.createDataFrame([("7", 2020, 1, "1.5", 3)], "month string, year long, region_code int, revenue_m string, extra int")
+    df = spark.createDataFrame(
+        [("7", 2020, 1, "1.5", 3)], "month string, year long, region_code int, revenue_m string, extra int")
     out = conform_schema(df, SALES_FACTS)
     assert out.schema == SALES_FACTS
     (row,) = out.collect()

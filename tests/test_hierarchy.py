@@ -50,7 +50,8 @@ def test_bounded_paths_are_prefixes(spark):
     continents = spark.createDataFrame([(1, long)], "continent_code int, continent_name string")
     countries = spark.createDataFrame([(1, long, 1)], "country_code int, country_name string, continent_code int")
     regions = spark.createDataFrame([(1, long, 1)], "region_code int, region_name string, country_code int")
-    cities = spark.createDataFrame([(1, long, 1, 1)], "city_code bigint, city_name string, region_code int, country_code int")
+    cities = spark.createDataFrame(
+        [(1, long, 1, 1)], "city_code bigint, city_name string, region_code int, country_code int")
     edges = hierarchy.geo_edges(continents, countries, regions, cities)
     full = {r.node_code: r.path for r in hierarchy.geo_paths(edges).collect()}
     cut = {r.node_code: r.path for r in hierarchy.geo_paths_bounded(edges).collect()}

@@ -125,7 +125,8 @@ def test_average_price_rounds_twice(spark):
         [(1, 1, 2020, 1, D("0.010496"), D(1000))],
         "region_code int, product_code int, year int, month int, revenue_m decimal(18,6), quantity decimal(10,0)",
     )
-    prices = spark.createDataFrame([], "product_code int, product_name string, unit_price decimal(12,2), valid_from string, valid_to string")
+    prices = spark.createDataFrame(
+        [], "product_code int, product_name string, unit_price decimal(12,2), valid_from string, valid_to string")
     (row,) = sales.selling_price_trend(facts, prices).collect()
     assert row.avg_price == D(11)
 
