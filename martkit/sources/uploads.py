@@ -169,9 +169,20 @@ def _any(conds: list[Column]) -> Column:
     return out
 
 
+def parsed_once(parsed: DataFrame) -> DataFrame:
+    """The parsed rows, with their columns computed once before any filter on them.
+
+    A filter on ``reason`` would otherwise be pushed below the projections and
+    inline every field expression into the filter, splitting each line again
+    per field reference (about 3.5x the work).  Filters are not pushed below a
+    generator's output, so each row passes through a one-element ``inline``.
+    """
+    return parsed.select(F.inline(F.array(F.struct(*parsed.columns))))
+
+
 def accepted_rows(lines: DataFrame, kind: FileKind) -> DataFrame:
     """Typed rows of the lines that parse, with file_name and line_no."""
-    parsed = parse_lines(lines, kind)
+    parsed = parsed_once(parse_lines(lines, kind))
     return parsed.where(F.col("reason").isNull()).drop("line", "reason")
 
 
@@ -183,7 +194,7 @@ def rejected_lines(lines: DataFrame, kinds: list[FileKind] | None = None) -> Dat
     """
     out = None
     for kind in kinds or FILE_KINDS:
-        bad = parse_lines(lines, kind).where(F.col("reason").isNotNull()).select(
+        bad = parsed_once(parse_lines(lines, kind)).where(F.col("reason").isNotNull()).select(
             "file_name", "line_no", "line", "reason"
         )
         out = bad if out is None else out.unionByName(bad)

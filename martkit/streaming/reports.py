@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from martkit.sources.schemas import SALES_FACTS, UPLOAD_LINES
 from martkit.sources.store import ModelStore, new_table_dir, read_written
-from martkit.sources.uploads import REVENUE_FILES, parse_lines
+from martkit.sources.uploads import REVENUE_FILES, parse_lines, parsed_once
 from martkit.streaming.sources import landing_path, read_stream
 
 REGION_MONTH_KEYS = ["region_code", "year", "month"]
@@ -65,7 +65,8 @@ def revenue_ingest_stream(spark: SparkSession, source_path: str, output_dir: str
     order.  Each batch writes its accepted and rejected lines under its batch
     id; a replayed batch overwrites its own folders, so nothing is duplicated.
     """
-    parsed = parse_lines(read_stream(spark, source_path, UPLOAD_LINES, max_files_per_trigger), REVENUE_FILES)
+    parsed = parsed_once(parse_lines(read_stream(spark, source_path, UPLOAD_LINES, max_files_per_trigger),
+                                     REVENUE_FILES))
 
     def write(df: DataFrame, batch_id: int) -> None:
         df.where(F.col("reason").isNull()).drop("line", "reason").write.mode("overwrite").parquet(
