@@ -81,6 +81,22 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     return marks.join(classes, "fingerprint", "left").select("id", "fingerprint", "component")
 
 
+def without_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                        shingle_words: int = 3, radius: int = 2) -> DataFrame:
+    """``docs`` with one document of each class of near-copies, the one with the smallest id.
+
+    Rows that share an id are one document, of which one row stays.  Rows without an id
+    all stay.
+    """
+    classes = near_copies(docs, id_col, text_col, shingle_words, radius).where("id is not null")
+    fate = classes.groupBy("id").agg(F.min("component").alias("component"), F.count("*").alias("n_rows"))
+    fate = stored(fate.where("id <> component or n_rows > 1"), "copied_ids")
+    by_id = lambda ids: docs[id_col].cast("long") == ids["id"]
+    repeated = fate.where("id = component")
+    return docs.join(fate, by_id(fate), "left_anti").unionByName(
+        docs.join(repeated, by_id(repeated), "left_semi").dropDuplicates([id_col]))
+
+
 def near_links(marks: DataFrame, id_col: str, mark_col: str, radius: int) -> DataFrame:
     """Links ``(a, b)`` that join exactly the ids whose 64-bit marks chain within ``radius`` bits.
 

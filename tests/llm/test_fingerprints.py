@@ -6,7 +6,7 @@ import pytest
 import xxhash
 
 from martkit.llm.components import connected_components
-from martkit.llm.fingerprints import fingerprint, near_copies, near_links, run_document_near_copies
+from martkit.llm.fingerprints import fingerprint, near_copies, near_links, run_document_near_copies, without_near_copies
 
 
 def plain_components(nodes, linked):
@@ -71,6 +71,10 @@ def test_odd_rows(spark):
     near = (plain_fingerprint(text, 3) ^ plain_fingerprint(text + " more", 3)).bit_count() <= 2
     assert got == sorted([(1, 1), (2, 1), (3, 3), (3, 3), (None, 3), (7, 5 if near else 7), (5, 5), (8, 8), (None, None)], key=str)
     assert near_copies(docs.limit(0)).count() == 0
+    kept = without_near_copies(docs)
+    assert kept.columns == docs.columns
+    assert sorted(str(r.doc_id) for r in kept.collect()) == sorted(["1", "3", "5", "8", "None", "None"] + ([] if near else ["7"]))
+    assert without_near_copies(docs.limit(0)).count() == 0
 
 
 def test_documents_against_all_pairs(spark, data_root):
