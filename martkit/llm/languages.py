@@ -129,7 +129,7 @@ def chain_probabilities(emissions: np.ndarray, transitions: np.ndarray, texts: I
     return out
 
 
-def fit_field(samples: list[tuple[str, str]], rounds: int = 40, rate: float = 0.3, seed: int = 0) -> LanguageField:
+def fit_field(samples: list[tuple[str, str]], rounds: int = 25, rate: float = 0.3, seed: int = 0) -> LanguageField:
     """Fit the field on ``(text, language)`` pairs by gradient ascent with adaptive steps.
 
     The texts are cut into stretches of some words and shuffled, so that the chains switch
@@ -142,28 +142,32 @@ def fit_field(samples: list[tuple[str, str]], rounds: int = 40, rate: float = 0.
         words, start = text.lower().encode().translate(LETTERS).split(), 0
         while start < len(words):
             end = start + int(draw.integers(5, 40))
-            stretches.append((b" ".join(words[start:end]), labels.index(language), len(words[start:end])))
+            stretches.append((words[start:end], labels.index(language)))
             start = end
     order = draw.permutation(len(stretches))
-    words = Words.of(b" ".join(stretches[i][0] for i in order))
-    truth = np.repeat([stretches[i][1] for i in order], [stretches[i][2] for i in order]).astype(np.int64)
-    seen, times = np.unique(words.hashes, return_counts=True)
-    lexicon = seen[times >= 3]
+    text = [w for i in order for w in stretches[i][0]]
+    truth = np.repeat([stretches[i][1] for i in order], [len(stretches[i][0]) for i in order]).astype(np.int64)
+    # Scores and slopes are worked out once for each distinct word.
+    place = {w: i for i, w in enumerate(dict.fromkeys(text))}
+    at = np.fromiter(map(place.get, text), dtype=np.int64, count=len(text))
+    words = Words.of(b" ".join(place))
+    lexicon = np.unique(words.hashes[np.bincount(at, minlength=len(place)) >= 3])
     k = len(labels)
     field = LanguageField(labels, lexicon, np.zeros((GRAMS + 2 * AFFIXES + len(lexicon) + 1, k), np.float32), np.zeros((k, k), np.float32))
-    if not len(truth):
+    if not text:
         return field
     count = np.diff(np.append(words.begins, len(words.grams)))
     features = np.concatenate([words.grams, GRAMS + words.heads, GRAMS + AFFIXES + words.tails, field.known(words)])
-    owner = np.concatenate([np.repeat(np.arange(len(truth)), count), *[np.arange(len(truth))] * 3])
+    owner = np.concatenate([np.repeat(np.arange(len(place)), count), *[np.arange(len(place))] * 3])
     target, wanted = np.eye(k, dtype=np.float32)[truth], np.zeros((k, k))
     inner = np.arange(1, len(truth)) % CHAIN_WORDS > 0
     np.add.at(wanted, (truth[:-1][inner], truth[1:][inner]), 1)
     power = [np.full_like(field.weights, 1e-6), np.full((k, k), 1e-6)]
     for _ in range(rounds):
         pairs = np.zeros((k, k))
-        miss = target - chain_probabilities(field.emissions(words), field.transitions, [len(truth)], pairs)
-        slope = np.stack([np.bincount(features, miss[owner, i], len(field.weights)) for i in range(k)], axis=1) - 0.1 * field.weights
+        miss = target - chain_probabilities(field.emissions(words)[at], field.transitions, [len(truth)], pairs)
+        by_word = [np.bincount(at, miss[:, i], len(place)) for i in range(k)]
+        slope = np.stack([np.bincount(features, m[owner], len(field.weights)) for m in by_word], axis=1) - 0.1 * field.weights
         for value, step, sums in ((field.weights, slope, power[0]), (field.transitions, wanted - pairs - 0.1 * field.transitions, power[1])):
             sums += step**2
             value += (rate * step / np.sqrt(sums)).astype(np.float32)

@@ -23,7 +23,7 @@ from martkit.sources.store import new_table_dir
 from martkit.sources.tables import table_path
 
 STRIPE_BYTES = 32 << 20
-# Characters of distinct words whose ids a task remembers before it starts afresh.
+# Characters of distinct words after which a task forgets those it hasn't met since the last time.
 REMEMBERED_CHARS = 4_000_000
 
 
@@ -41,17 +41,19 @@ def text_encoder(tokenizer: str, by_word: bool) -> Callable[[str], bytes]:
     if not by_word:
         return lambda text: encode([text])[0]
     known: dict[str, bytes] = {}
+    earlier: dict[str, bytes] = {}
     size = 0
 
     def run(text: str) -> bytes:
-        nonlocal size
+        nonlocal known, earlier, size
+        if size > REMEMBERED_CHARS:
+            known, earlier, size = {}, known, 0
         words = text.replace("\n", " ").split(" ")
-        if new := list({*words}.difference(known)):
-            if size > REMEMBERED_CHARS:
-                known.clear()
-                size, new = 0, list({*words})
+        if unmet := {*words}.difference(known):
+            new = [w for w in unmet if w not in earlier]
+            known.update((w, earlier[w]) for w in unmet if w in earlier)
             known.update(zip(new, encode(new)))
-            size += sum(map(len, new))
+            size += sum(map(len, unmet))
         return b"".join(map(known.__getitem__, words))
 
     return run
