@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Period text accepted as a month key: digits, optionally '.' and one or two digits.
-PERIOD_PATTERN = r"^[0-9]+(\.[0-9]{1,2})?$"
+PERIOD_PATTERN = r"^[0-9]+(\.[0-9]{1,2})?\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -21,7 +21,7 @@ def _col(c: str | Column) -> Column:
 
 def month_key(year: str | Column = "year", month: str | Column = "month") -> Column:
     """Comparable month number ``year * 100 + month`` (2021, 3 -> 202103)."""
-    return _col(year) * 100 + _col(month)
+    return _col(year).cast("bigint") * 100 + _col(month)
 
 
 def period_key(text: str | Column) -> Column:
@@ -32,7 +32,7 @@ def period_key(text: str | Column) -> Column:
     matches a month.
     """
     t = _col(text)
-    scaled = (t.try_cast("decimal(38,2)") * F.lit(100)).try_cast("int")
+    scaled = F.try_multiply(t.try_cast("decimal(38,2)"), F.lit(100)).try_cast("int")
     return F.when(t.rlike(PERIOD_PATTERN), scaled)
 
 

@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martkit.operators.joins import bounded_broadcast
-
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                    columns: Sequence[str] | None = None) -> DataFrame:
@@ -85,11 +83,11 @@ def daily_delta(snapshots: DataFrame, day: str = "snapshot_day", stamp: str = "u
 
     The first day is taken whole; a later day keeps rows stamped strictly after
     the greatest stamp of day ``d - 1`` (the source extract, not the model).
-    The marks are a tiny per-day table broadcast into a filter, so the
-    extracts are scanned twice but never shuffled.
+    The marks have one row per day and are broadcast into a filter, so the
+    extracts themselves are never shuffled.
     """
     rows = snapshots.withColumn("_stamp", parsed_stamp(stamp, stamp_format))
-    filters = bounded_broadcast(day_filters([rows], day, "_stamp"))
+    filters = F.broadcast(day_filters([rows], day, "_stamp"))  # a row per extract day
     joined = rows.join(filters, day)
     keep = F.col("is_first") | changed_since(F.col("_stamp"), F.col("prev_mark_0"))
     return joined.where(keep).select(*snapshots.columns)

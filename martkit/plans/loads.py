@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.operators.joins import bounded_broadcast
 from martkit.operators.versions import changed_since, daily_delta, day_filters, latest_per_key, parsed_stamp
 from martkit.sources.schemas import HEADER_COLUMNS, ITEM_COLUMNS
 from martkit.sources.store import save_table
@@ -94,7 +93,7 @@ def joined_rows(headers: DataFrame, items: DataFrame, stamp_format: str | None =
         i_rows = items.withColumn("_item_stamp", parsed_stamp("updated_on", stamp_format))
         h_mark = h_stamp = "_head_stamp"
         i_mark = i_stamp = "_item_stamp"
-    filters = bounded_broadcast(day_filters([h_rows, i_rows], stamp=[h_mark, i_mark]))
+    filters = F.broadcast(day_filters([h_rows, i_rows], stamp=[h_mark, i_mark]))  # a row per extract day
     h = h_rows.select(
         "snapshot_day", "order_no", "order_date", "order_type", "customer_id", "shipping_type",
         F.col("created_on").alias("head_created"), F.col("updated_on").alias("head_updated"),

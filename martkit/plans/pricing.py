@@ -186,14 +186,21 @@ def _previous_month(key):
 
 
 def price_coverage_gaps(prices: DataFrame) -> DataFrame:
-    """Month ranges between a product's usable price versions that no version covers.
+    """Month ranges between a product's price versions that no version covers.
 
-    Only versions whose period reads correctly (``period_ok``) count.  Versions
+    Every version that the price join can match to some month counts, with the
+    months it matches: ``2021`` to ``2022`` covers 2021.01 to 2021.12.  Versions
     are sorted by start; a gap opens when a version starts after the month
     following the latest end seen so far, so overlapping versions never
     produce a gap.  Facts in a gap carry revenue but no cost.
     """
-    ok = price_period_parse(prices).where(F.col("period_ok") & F.col("product_code").isNotNull())
+    month = lambda key: F.col(key) % 100
+    first = F.when(month("_from_key") == 0, F.col("_from_key") + 1).when(
+        month("_from_key") > 12, _next_month(F.col("_from_key"))).otherwise(F.col("_from_key"))
+    last = F.when(month("_to_key") == 0, _previous_month(F.col("_to_key"))).otherwise(
+        F.col("_to_key") - F.greatest(month("_to_key") - 12, F.lit(0)))
+    ok = price_versions(prices).select(F.col("_price_product").alias("product_code"), first.alias("from_key"),
+                                       last.alias("to_key")).where("from_key <= to_key")
     w = Window.partitionBy("product_code").orderBy("from_key", "to_key")
     seen = ok.withColumn(
         "_covered_to", F.max("to_key").over(w.rowsBetween(Window.unboundedPreceding, -1)))

@@ -103,7 +103,7 @@ def product_share(facts: DataFrame, regions: DataFrame, year: int = 2020) -> Dat
     )
     totals = per_product.groupBy("region_code").agg(F.sum("num").alias("den"))
     share = round_half_up(safe_div(rescale("num", 28, 6), rescale("den", 28, 6)), 4)
-    return per_product.join(bounded_broadcast(totals), "region_code").select(
+    return per_product.join(totals, "region_code").select(
         "region_code",
         "region_name",
         "product_code",
@@ -394,8 +394,8 @@ def region_margin_trend(facts: DataFrame, prices: DataFrame, periods: int = 3) -
     return base.select(
         "region_code", "year", "month",
         F.col("net").alias("net_revenue"),
-        round_half_up(margin, 4).cast("decimal(10,4)").alias("margin"),
-        round_half_up(trailing, 4).cast("decimal(10,4)").alias("trailing_margin"),
+        round_half_up(margin, 4).cast("decimal(38,4)").alias("margin"),
+        round_half_up(trailing, 4).cast("decimal(38,4)").alias("trailing_margin"),
     )
 
 

@@ -16,7 +16,7 @@ w AS (
                       ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING))
 SELECT region_code, year, month, CAST(CAST(net AS DECIMAL(38,0)) / 100 AS DECIMAL(38,2)) AS net_revenue,
        CASE WHEN rev <> 0 THEN CAST(CAST(sign(net) * sign(rev) * ((abs(net) * 20000 + abs(rev)) // (2 * abs(rev)))
-                                         AS DECIMAL(38,0)) / 10000 AS DECIMAL(10,4)) END AS margin,
+                                         AS DECIMAL(38,0)) / 10000 AS DECIMAL(38,4)) END AS margin,
        CASE WHEN srev <> 0 THEN CAST(CAST(sign(snet) * sign(srev) * ((abs(snet) * 20000 + abs(srev)) // (2 * abs(srev)))
-                                          AS DECIMAL(38,0)) / 10000 AS DECIMAL(10,4)) END AS trailing_margin
+                                          AS DECIMAL(38,0)) / 10000 AS DECIMAL(38,4)) END AS trailing_margin
 FROM w

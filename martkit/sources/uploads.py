@@ -20,7 +20,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-INT_PATTERN = r"^-?[0-9]+$"
+INT_PATTERN = r"^-?[0-9]+\z"
 
 
 @dataclass(frozen=True)
@@ -53,8 +53,8 @@ REVENUE_FILES = FileKind(
         Field("product_code", "int"),
         Field("year", "int"),
         Field("month", "int"),
-        Field("revenue_m", "decimal(18,6)", r"^-?[0-9]+(\.[0-9]{1,6})?$"),
-        Field("quantity", "decimal(10,0)", r"^-?[0-9]{1,10}$"),
+        Field("revenue_m", "decimal(18,6)", r"^-?[0-9]+(\.[0-9]{1,6})?\z"),
+        Field("quantity", "decimal(10,0)", r"^-?[0-9]{1,10}\z"),
     ],
 )
 
@@ -64,7 +64,7 @@ PRICE_FILES = FileKind(
     [
         Field("product_code", "int"),
         _text("product_name"),
-        Field("unit_price", "decimal(12,2)", r"^-?[0-9]{1,10}(\.[0-9]{1,2})?$"),
+        Field("unit_price", "decimal(12,2)", r"^-?[0-9]{1,10}(\.[0-9]{1,2})?\z"),
         _text("valid_from"),
         _text("valid_to"),
     ],

@@ -19,13 +19,13 @@ skipped instead of applied twice.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from martkit.operators.joins import bounded_broadcast
 from martkit.operators.versions import changed_since
 from martkit.plans.loads import (
     HEADER_COLUMNS,
@@ -67,8 +67,8 @@ def apply_batch(store: ModelStore, batch: DataFrame, batch_id: int,
     previous_marks = store.read(last, "marks", MARKS_SCHEMA) if last else None
     marks = _merge_marks(previous_marks, batch)
     first_day = marks.select(F.min("snapshot_day")).scalar()
-    prev = bounded_broadcast(marks.select((F.col("snapshot_day") + 1).alias("snapshot_day"),
-                                          F.col("mark").alias("_prev_mark")))
+    prev = F.broadcast(marks.select((F.col("snapshot_day") + 1).alias("snapshot_day"),
+                                    F.col("mark").alias("_prev_mark")))  # a row per extract day
     rows = batch.join(prev, "snapshot_day", "left")
     keep = (F.col("snapshot_day") == first_day) | changed_since(F.col("updated_on"), F.col("_prev_mark"))
     changes = rows.where(keep).drop("_prev_mark")
@@ -144,27 +144,30 @@ def _days(spark: SparkSession, staging: str) -> set[int]:
     return {r[0] for r in days.distinct().collect() if r[0] is not None}
 
 
-def merge_complete_days(spark: SparkSession, state_dir: str, final: bool) -> DataFrame | None:
-    """Join and merge every staged day that is complete on both sides.
+def merge_complete_days(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Join and merge every staged day that is complete on both sides; return the model so far.
 
-    A day is complete on a side once a later day has arrived on it, or when
-    the input has fully arrived (``final``).  Merging goes through the same
-    per-day commit log as the batch merge job, so it resumes after a stop;
-    staged rows are partitioned by day, so each merge reads its day only.
+    A day is complete on a side once a later day has arrived on it.  Only such
+    days are committed, so rows that arrive after a stop in the middle of a day
+    still count.  The days that are open are joined anew for each returned model
+    and leave no trace in the store.  Merging goes through the same per-day
+    commit log as the batch merge job, so it resumes after a stop; staged rows
+    are partitioned by day, so each merge reads its day only.
     """
     seen_h, seen_i = _days(spark, f"{state_dir}/headers"), _days(spark, f"{state_dir}/items")
+    empty = [spark.createDataFrame([], s) for s in (HEADER_SNAPSHOTS, ITEM_SNAPSHOTS)]
+    store = ModelStore(spark, f"{state_dir}/model", joined_model_schema(*empty))
     if not seen_h or not seen_i:
-        return None
+        return spark.createDataFrame([], store.schema)
     headers = _staged(spark, f"{state_dir}/headers/rows", HEADER_SNAPSHOTS)
     items = _staged(spark, f"{state_dir}/items/rows", ITEM_SNAPSHOTS)
-    store = ModelStore(spark, f"{state_dir}/model", joined_model_schema(headers, items))
     days = sorted(seen_h | seen_i)
-    if not final:
-        limit = min(max(seen_h), max(seen_i))
-        days = [d for d in days if d < limit]
-    first = min(seen_h | seen_i)
-    merge_days(store, days, lambda d: joined_day_changes(headers, items, d, first), collapse_joined)
-    return store.read()
+    complete = [d for d in days if d < min(max(seen_h), max(seen_i))]
+    changes = lambda d: joined_day_changes(headers, items, d, days[0])
+    merge_days(store, complete, changes, collapse_joined)
+    merged = store.read()
+    still_open = [changes(d) for d in days if d not in complete]
+    return collapse_joined(reduce(DataFrame.unionByName, still_open if merged is None else [merged, *still_open]))
 
 
 def joined_upsert(spark: SparkSession, header_path: str, item_path: str, state_dir: str,
@@ -173,7 +176,7 @@ def joined_upsert(spark: SparkSession, header_path: str, item_path: str, state_d
     def handler(side: str):
         def run(df: DataFrame, batch_id: int) -> None:
             _stage(df, batch_id, f"{state_dir}/{side}")
-            merge_complete_days(spark, state_dir, final=False)
+            merge_complete_days(spark, state_dir)
         return run
 
     for side, path, schema in (("headers", header_path, HEADER_SNAPSHOTS), ("items", item_path, ITEM_SNAPSHOTS)):
@@ -185,11 +188,7 @@ def joined_upsert(spark: SparkSession, header_path: str, item_path: str, state_d
             .start()
         )
         query.awaitTermination()
-    model = merge_complete_days(spark, state_dir, final=True)
-    if model is None:
-        schema = StructType([StructField("snapshot_day", IntegerType(), True)])
-        return spark.createDataFrame([], schema)
-    return model.select(*JOINED_COLUMNS)
+    return merge_complete_days(spark, state_dir).select(*JOINED_COLUMNS)
 
 
 # --- jobs over a folder of tables -------------------------------------------------

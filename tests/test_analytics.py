@@ -89,9 +89,9 @@ def test_demand_fit_matches_numpy(spark, data_root):
 def test_forecast_follows_a_linear_series(spark):
     from decimal import Decimal as D
 
-    # Made-up facts: region 1 grows by 1 million per month for 14 months; region 2 has one month.
+    # Made-up facts: region 1 grows by 1 million per month for 14 months; region 2 stopped early.
     facts = [(1, 7, 2020 + (m // 12), m % 12 + 1, D(10 + m), D(1)) for m in range(14)]
-    facts.append((2, 7, 2021, 5, D(3), D(1)))
+    facts.append((2, 7, 2020, 5, D(3), D(1)))
     facts_df = spark.createDataFrame(
         facts,
         "region_code int, product_code int, year int, month int, revenue_m decimal(18,6), quantity decimal(10,0)",
@@ -101,9 +101,9 @@ def test_forecast_follows_a_linear_series(spark):
                                    "valid_from string, valid_to string")
     regions = spark.createDataFrame([(1, "North"), (2, "South")], "region_code int, region_name string")
     got = {r.region_code: r for r in analytics.revenue_forecast_next_month(facts_df, prices, regions).collect()}
-    assert (got[1].forecast_year, got[1].forecast_month, got[1].history_months) == (2021, 3, 12)
+    assert (got[1].forecast_year, got[1].forecast_month, got[1].history_months) == (2021, 3, 14)
     assert got[1].forecast_net_revenue == 24_000_000 and got[1].method == "linear_trend"
-    assert (got[2].forecast_year, got[2].forecast_month, got[2].forecast_net_revenue) == (2021, 6, 3_000_000)
+    assert (got[2].forecast_year, got[2].forecast_month, got[2].forecast_net_revenue) == (2021, 3, 3_000_000)
     assert got[2].method == "mean"
 
 

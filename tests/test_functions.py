@@ -9,10 +9,10 @@ from martkit.functions import append_path, key_text, month_key, period_key, roun
 
 def test_period_key_edge_cases(spark):
     texts = ["2021.03", "2021.1", "2021", "2021.", "2021.123", " 2021.01", "2021-03", "", None,
-             "99999999.99", "0.5", "2021.3"]
+             "99999999.99", "0.5", "2021.3", "2021.03\n", "9" * 36, "2021\r"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r.k for r in df.select(period_key("t").alias("k")).collect()]
-    assert got == [202103, 202110, 202100, None, None, None, None, None, None, None, 50, 202130]
+    assert got == [202103, 202110, 202100, None, None, None, None, None, None, None, 50, 202130, None, None, None]
 
 
 def test_rounding_division_and_keys(spark):

@@ -109,7 +109,9 @@ def test_coverage_gaps(spark):
         [(1, "a", None, "2020.01", "2020.03"), (1, "a", None, "2020.06", "2020.12"),
          (1, "a", None, "2020.02", "2020.04"), (1, "a", None, "2021.02", "2021.05"),
          (2, "b", None, "2020.01", "2020.12"), (2, "b", None, "2021.01", "2021.12"),
-         (3, "c", None, "2020.01", "2020.30"), (3, "c", None, "2021.01", "2021.12")],
+         (3, "c", None, "2020.01", "2020.30"), (3, "c", None, "2021.01", "2021.12"),
+         (4, "d", None, "2020.01", "2020.12"), (4, "d", None, "2021", "2022"), (4, "d", None, "2022.03", "2023"),
+         (5, "e", None, "2020.01", "2020.12"), (5, "e", None, "2021", "2021"), (5, "e", None, "2021.04", "2021.12")],
         "product_code int, product_name string, unit_price decimal(12,2), valid_from string, valid_to string")
     got = sorted(tuple(r) for r in pricing.price_coverage_gaps(prices).collect())
-    assert got == [(1, 202005, 202005), (1, 202101, 202101)]
+    assert got == [(1, 202005, 202005), (1, 202101, 202101), (4, 202201, 202202), (5, 202101, 202103)]

@@ -45,6 +45,27 @@ def test_joined_stream_equals_batch(spark, data_root, scratch_dir):
     assert rows(got) == rows(loads.joined_incremental_load(headers, items))
 
 
+def test_joined_stream_stopped_in_the_middle_of_days(spark, data_root, scratch_dir):
+    d = os.path.join(data_root, "sf0.001")
+    headers, items = read_table(spark, d, "header_snapshots"), read_table(spark, d, "item_snapshots")
+    paths = [os.path.join(scratch_dir, side, "*", "*") for side in ("h", "i")]
+    state, half = os.path.join(scratch_dir, "state"), F.pmod(F.hash("order_no"), F.lit(2)) == 0
+    early = [headers.where((F.col("snapshot_day") < 2) | (F.col("snapshot_day") == 2) & half), items.where("snapshot_day < 1")]
+    late = [headers.where((F.col("snapshot_day") > 2) | (F.col("snapshot_day") == 2) & ~half),
+            items.where((F.col("snapshot_day") < 3) | (F.col("snapshot_day") == 3) & half)]
+    rest = items.where((F.col("snapshot_day") > 3) | (F.col("snapshot_day") == 3) & ~half)
+    for side, part in zip("hi", early):
+        part.coalesce(1).write.parquet(os.path.join(scratch_dir, side, "a", "f0"))
+    got = upserts.joined_upsert(spark, *paths, state)
+    assert got.columns == loads.JOINED_COLUMNS and got.count() == 0
+    for side, part in zip("hi", late):
+        land(part, os.path.join(scratch_dir, side, "b"), 1)
+    upserts.joined_upsert(spark, *paths, state, max_files_per_trigger=1)
+    land(rest, os.path.join(scratch_dir, "i", "c"), 1)
+    got = upserts.joined_upsert(spark, *paths, state)
+    assert rows(got) == rows(loads.joined_incremental_load(headers, items))
+
+
 def test_region_month_stream_and_ingest(spark, data_root, scratch_dir):
     d = os.path.join(data_root, "sf0.001")
     facts = read_table(spark, d, "sales_facts").withColumn("_chunk", (F.rand(7) * 4).cast("int"))

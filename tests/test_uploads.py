@@ -6,8 +6,9 @@ from decimal import Decimal
 
 import pytest
 
+from martkit.operators.joins import effective_dated_join
 from martkit.sources.tables import read_table
-from martkit.sources.uploads import FILE_KINDS, accepted_rows, rejected_lines
+from martkit.sources.uploads import FILE_KINDS, REVENUE_FILES, accepted_rows, rejected_lines
 
 LIMITS = {"int": (-(2**31), 2**31 - 1), "bigint": (-(2**63), 2**63 - 1)}
 
@@ -37,7 +38,7 @@ def plain_parse(file_name, line_no, line):
         if fld.dtype == "string":
             values.append(raw)
             continue
-        if not re.fullmatch(fld.pattern.strip("^$"), raw):
+        if not re.fullmatch(fld.pattern.removeprefix("^").removesuffix(r"\z"), raw):
             bad = True
             values.append(None)
             continue
@@ -107,3 +108,13 @@ def test_parse_matches_plain_reading(lines):
     assert got_bad == expected_bad
     assert got_ok == expected_ok
     assert len(got_bad) >= 10 and len(got_ok) > 200
+
+
+def test_line_breaks_and_large_years_reach_their_places(spark):
+    # Made-up corrupted lines: a doubled carriage return, a break inside a field and a year far off.
+    lines = ["region_code,product_code,year,month,revenue_m,quantity", "1,2,2021,3,5,5\r\r", "1,2,2021\n,3,5,5", "1,2,99999999,3,5,5\r"]
+    df = spark.createDataFrame([("revenues_1.csv", i, t) for i, t in enumerate(lines, 1)], "file_name string, line_no int, line string")
+    facts = accepted_rows(df, REVENUE_FILES)
+    assert [r.year for r in facts.collect()] == [99999999]
+    prices = spark.createDataFrame([(2, "p", 1, "2021.01", "2021.12")], "product_code int, product_name string, unit_price int, valid_from string, valid_to string")
+    assert effective_dated_join(facts, prices).count() == 1
