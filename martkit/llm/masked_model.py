@@ -19,13 +19,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martkit.llm.components import stored
 from martkit.sources.tables import table_path
 
 WORDS, ENDINGS = 160, 95
 SIDE = 2
 VECTOR, HIDDEN = 16, 32
 ROUNDS = 3
-# One in so many words is masked and learned from in each round.
+# One in so many words is masked and learned from.
 LEARN_EVERY = 32
 SLICE = 8192
 
@@ -118,36 +119,46 @@ def count_words(docs: DataFrame, text_col: str) -> DataFrame:
     return docs.select(F.col(text_col).alias("text")).mapInArrow(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def masked_words(docs: DataFrame, text_col: str, units: dict[str, int]) -> DataFrame:
+    """Words drawn from every document: each one's unit and those around it."""
+    names = [*(f"near_{s}" for s in range(2 * SIDE)), "truth"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, draw = Units(units), np.random.default_rng(TaskContext.get().partitionId())
+        for batch in batches:
+            parts = [np.zeros((0, len(names)), np.int16)]
+            for text in batch.column(0):
+                ids = read_units(known, text.as_py())
+                at = np.flatnonzero(draw.random(len(ids)) * LEARN_EVERY < 1)
+                parts.append(np.column_stack([surroundings(ids, at, len(units) + 1), ids[at]]).astype(np.int16))
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(parts).T.copy()], names)
+
+    return docs.select(F.col(text_col).alias("text")).mapInArrow(run, ", ".join(f"{n} smallint" for n in names))
+
+
 def learn_network(docs: DataFrame, text_col: str = "text", rounds: int = ROUNDS) -> tuple[dict[str, int], WindowNetwork]:
     """Units and network for the documents; only the units and one set of weights reach the driver."""
     top = lambda counts, n: [r.word for r in counts.orderBy(F.desc("n"), "word").limit(n).collect()]
-    counts = count_words(docs, text_col)
+    counts = stored(count_words(docs, text_col), "word_counts")
     words = top(counts, WORDS)
     endings = top(counts.where(~F.col("word").isin(words)).groupBy(F.concat(F.lit("~"), F.right("word", F.lit(2))).alias("word")).agg(F.sum("n").alias("n")), ENDINGS)
     units = {w: i for i, w in enumerate([*words, *endings], 1)}
     network = WindowNetwork.fresh(len(units) + 1)
-    texts = docs.select(F.col(text_col).alias("text"))
+    masked = stored(masked_words(docs, text_col, units), "masked_words")
     for turn in range(rounds):
 
         def run(batches: Iterator[pa.RecordBatch], network=network, turn=turn) -> Iterator[pa.RecordBatch]:
-            known, own, seen = Units(units), WindowNetwork(network.size, network.flat.copy()), 0
+            own, seen = WindowNetwork(network.size, network.flat.copy()), 0
             draw = np.random.default_rng([turn, TaskContext.get().partitionId()])
             for batch in batches:
-                around, truth = [], []
-                for text in batch.column(0):
-                    ids = read_units(known, text.as_py())
-                    at = np.flatnonzero(draw.random(len(ids)) * LEARN_EVERY < 1)
-                    around.append(surroundings(ids, at, own.size))
-                    truth.append(ids[at])
-                order = draw.permutation(sum(map(len, truth)))
-                if len(order):
-                    own.learn(np.concatenate(around)[order], np.concatenate(truth)[order])
-                    seen += len(order)
+                rows = np.column_stack([c.to_numpy() for c in batch.columns])[draw.permutation(batch.num_rows)]
+                own.learn(rows[:, :-1], rows[:, -1])
+                seen += len(rows)
             if seen:
                 yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(own.flat), dtype=np.int32)), pa.array(own.flat.astype(np.float64) * seen),
                                                   pa.array(np.full(len(own.flat), seen, np.int64))], ["place", "total", "seen"])
 
-        means = texts.mapInArrow(run, "place int, total double, seen long").groupBy("place").agg((F.sum("total") / F.sum("seen")).alias("mean")).toPandas()
+        means = masked.mapInArrow(run, "place int, total double, seen long").groupBy("place").agg((F.sum("total") / F.sum("seen")).alias("mean")).toPandas()
         if len(means):
             network = WindowNetwork(network.size, means.sort_values("place")["mean"].to_numpy(np.float32))
     return units, network
