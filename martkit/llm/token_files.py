@@ -10,6 +10,7 @@ import os
 import zlib
 from array import array
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,25 +26,37 @@ from martkit.sources.tables import table_path
 STRIPE_BYTES = 32 << 20
 # Characters of distinct words after which a task forgets those it hasn't met since the last time.
 REMEMBERED_CHARS = 4_000_000
+MARK = "\x00"
 
 
+@lru_cache(maxsize=2)
 def text_encoder(tokenizer: str, by_word: bool) -> Callable[[str], bytes]:
     """Function from a text to its ids as little-endian 32-bit integers.
 
     ``tokenizer`` is the content of a ``tokenizers`` file.  ``by_word`` is for tokenizers
     that drop white space and never join what it parts: each distinct word is encoded
-    once and remembered, which gives the same ids in a fraction of the time.
+    once and remembered, which gives the same ids in a fraction of the time.  The encoder
+    outlives a task, so that the next one in the same worker starts with its words.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     model = Tokenizer.from_str(tokenizer)
     model.encode_special_tokens = True  # their names inside a text are ordinary text
     encode = lambda texts: [array("i", e.ids).tobytes() for e in model.encode_batch_fast(texts, add_special_tokens=False)]
+    mark = encode([MARK])[0]
     if not by_word:
         return lambda text: encode([text])[0]
     known: dict[str, bytes] = {}
     earlier: dict[str, bytes] = {}
     size = 0
 
+    def encode_words(words: list[str]) -> list[bytes]:
+        """One call for all: the words stand in one text, parted by a mark that none of them holds."""
+        if len(mark) != 4 or any(MARK in w for w in words):
+            return encode(words)
+        ids = encode([f" {MARK} ".join(words)])[0]
+        ends = (4 * np.flatnonzero(np.frombuffer(ids, "<i4") == np.frombuffer(mark, "<i4")[0])).tolist()
+        return [ids[a:b] for a, b in zip([0, *(e + 4 for e in ends)], [*ends, len(ids)])]
+
     def run(text: str) -> bytes:
         nonlocal known, earlier, size
         if size > REMEMBERED_CHARS:
@@ -52,7 +65,7 @@ def text_encoder(tokenizer: str, by_word: bool) -> Callable[[str], bytes]:
         if unmet := {*words}.difference(known):
             new = [w for w in unmet if w not in earlier]
             known.update((w, earlier[w]) for w in unmet if w in earlier)
-            known.update(zip(new, encode(new)))
+            known.update(zip(new, encode_words(new)))
             size += sum(map(len, unmet))
         return b"".join(map(known.__getitem__, words))
 
@@ -103,7 +116,7 @@ def read_token_files(spark: SparkSession, path: str, id_type: str = "long") -> D
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)  # a row per file
     shards = (files.groupBy("shard").agg(F.sum("n_tokens").alias("total"))
               .select("shard", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("before")))
-    return files.join(shards, "shard").select("doc_id", (F.col("before") + F.col("shard_start")).alias("start"), "n_tokens", "ids")
+    return files.join(F.broadcast(shards), "shard").select("doc_id", (F.col("before") + F.col("shard_start")).alias("start"), "n_tokens", "ids")
 
 
 def id_checksums(tokens: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ def test_words_and_whole_texts_give_the_same_ids():
     with open(FILE, encoding="utf-8") as file:
         content = file.read()
     words, whole = text_encoder(content, True), text_encoder(content, False)
-    for text in ["", " ", "It's  we'll\tGO\n\nÉté á", "a\x1cb c d e", "e ́x", "x1234 $$$ 's 's", "ΑΣ ΑΣ. ǅ", "a" * 5000]:
+    for text in ["", " ", "a \x00 b\x00c d", "It's  we'll\tGO\n\nÉté á", "a\x1cb c d e", "e ́x", "x1234 $$$ 's 's", "ΑΣ ΑΣ. ǅ", "a" * 5000]:
         assert words(text) == whole(text)
 
 
