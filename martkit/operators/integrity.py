@@ -63,19 +63,14 @@ def foreign_key_violations(child: DataFrame, child_table: str, col: str, parent:
 
 
 def width_stats(df: DataFrame, table: str, widths: dict[str, int]) -> DataFrame:
-    """Per declared width: rows over it and the greatest length (code points)."""
-    aggs = []
-    for c, w in widths.items():
-        aggs += [F.count_if(F.length(c) > w).alias(f"{c}__over"), F.max(F.length(c)).alias(f"{c}__max")]
-    agg = df.agg(*aggs)
-    parts = [
-        agg.select(
+    """Per declared width: rows over it and the greatest length (code points), in one scan."""
+    return df.agg(F.array(*[
+        F.struct(
             F.lit(table).alias("table_name"), F.lit(c).alias("column_name"), F.lit(w).alias("width"),
-            F.col(f"{c}__over").cast("bigint").alias("over_rows"), F.col(f"{c}__max").cast("int").alias("max_length"),
-        )
-        for c, w in widths.items()
-    ]
-    return reduce(DataFrame.unionByName, parts)
+            F.count_if(F.length(c) > w).cast("bigint").alias("over_rows"),
+            F.max(F.length(c)).cast("int").alias("max_length"),
+        ) for c, w in widths.items()
+    ]).alias("stats")).select(F.inline("stats"))
 
 
 def any_null(cols: Sequence[str]) -> Column:

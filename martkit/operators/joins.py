@@ -7,21 +7,29 @@ from pyspark.sql import functions as F
 
 from martkit.functions import month_key, period_key
 
-# Largest dimension (in rows) that is shipped to every executor.  Above it the
-# join falls back to a shuffle join, with AQE splitting skewed partitions.
+# Largest dimension (in rows and in bytes of its values) that is shipped to every
+# executor.  Above either the join falls back to a shuffle join, with AQE splitting
+# skewed partitions.
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 128 << 20
+# Counted for a value of any other type than text.
+VALUE_BYTES = 16
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it has at most ``max_rows`` rows.
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                      max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast only after checking its rows and the bytes of its values.
 
     The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
     the table turns out to be large; a large side is returned unchanged and
-    joined by shuffle.
+    joined by shuffle.  It runs what ``df`` computes, so pass stored tables or
+    cheap selections of them; write an aggregate of a large table first.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    texts = [name for name, kind in df.dtypes if kind in ("string", "binary")]
+    width = sum((F.coalesce(F.octet_length(c), F.lit(0)) for c in texts), F.lit(VALUE_BYTES * len(df.columns)))
+    size = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("rows"),
+                                      F.coalesce(F.sum(width), F.lit(0)).alias("bytes")).first()
+    return F.broadcast(df) if size["rows"] <= max_rows and size["bytes"] <= max_bytes else df
 
 
 def price_versions(prices: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martkit.operators.joins import bounded_broadcast
+from martkit.sources.store import save_table
 
 # Rank accuracy of the bracketing sketch: a probe at p lands within n / ACCURACY ranks of p * n.
 ACCURACY = 10_000
@@ -23,13 +24,15 @@ def lower_median(df: DataFrame, key: str, value: str) -> DataFrame:
        and is ranked whole.
 
     So a key holding a third of all rows never sends its rows to one task.
+    Each step's few values per key are written as a table, so that checking
+    their size and joining them doesn't compute them again.
     """
     eps = 2.0 / ACCURACY
     stats = df.groupBy(key).agg(
         F.count(F.lit(1)).alias("_n"),
         F.percentile_approx(value, [0.5 - eps, 0.5 + eps], ACCURACY).alias("_probe"),
     ).select(key, "_n", F.col("_probe")[0].alias("_lo"), F.col("_probe")[1].alias("_hi"))
-    stats = bounded_broadcast(stats)
+    stats = bounded_broadcast(save_table(stats, df.sparkSession, "median_probes", None))
     v = F.col(value)
     counted = df.join(stats, key).groupBy(key).agg(
         F.first("_n").alias("_n"), F.first("_lo").alias("_lo"), F.first("_hi").alias("_hi"),
@@ -40,7 +43,7 @@ def lower_median(df: DataFrame, key: str, value: str) -> DataFrame:
     counted = counted.withColumn(
         "_ok", (F.col("_below") < k) & (k <= F.col("_below") + F.col("_inside"))
     ).withColumn("_target", k - F.when(F.col("_ok"), F.col("_below")).otherwise(0))
-    counted = bounded_broadcast(counted)
+    counted = bounded_broadcast(save_table(counted, df.sparkSession, "median_ranks", None))
     candidates = df.join(counted, key).where(
         ~F.col("_ok") | ((v >= F.col("_lo")) & (v <= F.col("_hi")))
     ).groupBy(key, value).agg(F.count(F.lit(1)).alias("_c"), F.first("_target").alias("_target"))

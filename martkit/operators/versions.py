@@ -25,37 +25,14 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     return reduced.select(*keys, *[F.col(f"_winner.{c}").alias(c) for c in order + rest])
 
 
-def extract_marks(snapshots: DataFrame, stamp: str = "updated_on",
-                  day: str = "snapshot_day") -> DataFrame:
-    """Per extract day: its greatest change stamp (``mark``), as a small table."""
-    return snapshots.groupBy(day).agg(F.max(stamp).alias("mark"))
+def previous_marks(snapshots: DataFrame, stamp: str = "updated_on", day: str = "snapshot_day") -> Column:
+    """For every extract day ``d``, under the key ``d + 1``, its greatest change stamp.
 
-
-def day_filters(snapshots_list: Sequence[DataFrame], day: str = "snapshot_day",
-                stamp: str | Sequence[str] = "updated_on") -> DataFrame:
-    """For every day present in any input: the first-day flag and each input's previous mark.
-
-    Columns: ``day``, ``is_first``, and ``prev_mark_<i>`` for input ``i`` -- the
-    greatest stamp of that input on day ``day - 1``, NULL when that day is
-    empty or all its stamps are NULL.  ``stamp`` names the stamp column, or
-    one per input.  Bounded by the number of extract days.
+    A map in a scalar subquery: one aggregation over the two columns, with one
+    entry per extract day, so that filtering rows by it takes no join.
     """
-    stamps = [stamp] * len(snapshots_list) if isinstance(stamp, str) else list(stamp)
-    marks = [extract_marks(s, st, day).withColumnRenamed("mark", f"mark_{i}")
-             for i, (s, st) in enumerate(zip(snapshots_list, stamps))]
-    days = marks[0].select(day)
-    for m in marks[1:]:
-        days = days.unionByName(m.select(day))
-    days = days.distinct()
-    out = days
-    for i, m in enumerate(marks):
-        prev = m.select((F.col(day) + 1).alias(day), F.col(f"mark_{i}").alias(f"prev_mark_{i}"))
-        out = out.join(prev, day, "left")
-    first_day = days.select(F.min(day)).scalar()
-    return out.select(
-        F.col(day), (F.col(day) == first_day).alias("is_first"),
-        *[F.col(f"prev_mark_{i}") for i in range(len(marks))]
-    )
+    marks = snapshots.where(F.col(day).isNotNull()).groupBy(day).agg(F.max(stamp).alias("mark"))
+    return marks.agg(F.map_from_entries(F.collect_list(F.struct(F.col(day) + 1, F.col("mark"))))).scalar()
 
 
 def changed_since(stamp: Column, prev_mark: Column) -> Column:
@@ -81,13 +58,12 @@ def daily_delta(snapshots: DataFrame, day: str = "snapshot_day", stamp: str = "u
                 stamp_format: str | None = None) -> DataFrame:
     """Rows each extract contributes to an incremental load, repeats kept.
 
-    The first day is taken whole; a later day keeps rows stamped strictly after
-    the greatest stamp of day ``d - 1`` (the source extract, not the model).
-    The marks have one row per day and are broadcast into a filter, so the
-    extracts themselves are never shuffled.
+    The first day has no day before it and is taken whole; a later day keeps
+    rows stamped strictly after the greatest stamp of day ``d - 1`` (the source
+    extract, not the model).  The extracts are read once for the marks and once
+    for the rows, and never shuffled.
     """
     rows = snapshots.withColumn("_stamp", parsed_stamp(stamp, stamp_format))
-    filters = F.broadcast(day_filters([rows], day, "_stamp"))  # a row per extract day
-    joined = rows.join(filters, day)
-    keep = F.col("is_first") | changed_since(F.col("_stamp"), F.col("prev_mark_0"))
-    return joined.where(keep).select(*snapshots.columns)
+    previous = F.try_element_at(previous_marks(rows, "_stamp", day), F.col(day))
+    keep = F.col(day).isNotNull() & changed_since(F.col("_stamp"), previous)
+    return rows.where(keep).select(*snapshots.columns)

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from martkit.functions import key_text
 from martkit.operators.history import change_feed, per_key_day, present_days, version_runs
-from martkit.operators.joins import bounded_broadcast
-from martkit.operators.versions import day_filters
+from martkit.operators.versions import previous_marks
 from martkit.sources.schemas import HEADER_COLUMNS, ITEM_COLUMNS
 from martkit.sources.store import save_table
 from martkit.sources.tables import read_table
@@ -60,30 +59,28 @@ def snapshot_row_counts(headers: DataFrame, items: DataFrame) -> DataFrame:
 def late_stamps(df: DataFrame, name: str, keys: list[str], cols: list[str]) -> DataFrame:
     """Rows a strict change filter misses although they are new or changed.
 
-    The extract is hash-partitioned by its entity key once; the whole-row
-    comparison with the previous day, the key lookup and the grouping all
-    include that key, so they run without further shuffles.
+    Equal rows are reduced to the set of days that hold them, which tells
+    whether a row was there the day before; the days of a key tell whether the
+    key was.  Every grouping includes the key that the rows are partitioned
+    by, so the extract is shuffled once, and no set outgrows the extract days.
     """
-    filters = bounded_broadcast(day_filters([df]))
-    df = df.repartition(*keys)
-    mark = F.col("prev_mark_0")
-    cand = df.join(filters, "snapshot_day").where(
-        ~F.col("is_first") & mark.isNotNull() & ~F.coalesce(F.col("updated_on") > mark, F.lit(False))
+    day, yesterday = F.col("snapshot_day"), F.col("snapshot_day") - 1
+    mark = F.try_element_at(previous_marks(df), day)
+    same_rows = df.where(day.isNotNull()).repartition(*keys).groupBy(*cols).agg(
+        F.collect_set("snapshot_day").alias("_days"))
+    missed = mark.isNotNull() & ~F.coalesce(F.col("updated_on") > mark, F.lit(False)) & ~F.array_contains("_days", yesterday)
+    per_day = (
+        same_rows.select(*keys, "updated_on", "_days", F.explode("_days").alias("snapshot_day"))
+        .groupBy(*keys, "snapshot_day")
+        .agg(F.bool_or(missed).alias("_missed"), F.max(F.when(missed, F.col("updated_on"))).alias("updated_on"))
     )
-    previous = df.select((F.col("snapshot_day") + 1).alias("snapshot_day"), *cols).distinct()
-    same = [F.col(f"c.{c}").eqNullSafe(F.col(f"p.{c}")) for c in ["snapshot_day", *cols]]
-    missed = cand.alias("c").join(previous.alias("p"), reduce(lambda a, b: a & b, same), "left_anti")
-    prev_keys = df.select((F.col("snapshot_day") + 1).alias("snapshot_day"), *keys).distinct().withColumn(
-        "_known", F.lit(True))
-    flagged = missed.join(prev_keys, ["snapshot_day", *keys], "left")
-    out = flagged.groupBy("snapshot_day", *keys).agg(
-        F.max("updated_on").alias("updated_on"), F.max("prev_mark_0").alias("previous_mark"),
-        F.max("_known").alias("_known"),
-    )
-    return out.select(
+    per_key = per_day.groupBy(*keys).agg(
+        F.collect_list("snapshot_day").alias("_key_days"),
+        F.collect_list(F.when(F.col("_missed"), F.struct("snapshot_day", "updated_on"))).alias("_found"))
+    return per_key.select(*keys, "_key_days", F.inline("_found")).select(
         F.lit(name).alias("table_name"), "snapshot_day", key_text(keys).alias("key_value"),
-        F.when(F.col("_known").isNull(), "new").otherwise("changed").alias("kind"),
-        "updated_on", "previous_mark",
+        F.when(F.array_contains("_key_days", yesterday), "changed").otherwise("new").alias("kind"),
+        "updated_on", mark.alias("previous_mark"),
     )
 
 

@@ -43,20 +43,25 @@ def text_width_violations(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def integrity_summary(tables: dict[str, DataFrame]) -> DataFrame:
-    """Rows breaking each kind of constraint, per table; each row counted once per check."""
+    """Rows breaking each kind of constraint, per table; each row counted once per check.
+
+    A table is scanned once for its required columns and widths, and once more for
+    its key and for its references if it has any.
+    """
     parts = []
     for t in TABLES_CHECKED:
         df = tables[t]
-        aggs = []
+        broken = {}
         if t in NOT_NULL:
-            aggs.append(F.count_if(any_null(NOT_NULL[t])).alias("not_null"))
+            broken["not_null"] = any_null(NOT_NULL[t])
         if t in TEXT_WIDTHS:
-            aggs.append(F.count_if(any_over_width(TEXT_WIDTHS[t])).alias("width"))
-        if aggs:
-            row = df.agg(*aggs)
-            for a in [c for c in ("not_null", "width") if c in row.columns]:
-                parts.append(row.select(F.lit(t).alias("table_name"), F.lit(a).alias("check"),
-                                        F.col(a).cast("bigint").alias("violating_rows")))
+            broken["width"] = any_over_width(TEXT_WIDTHS[t])
+        if broken:
+            parts.append(df.agg(F.array(*[
+                F.struct(F.lit(t).alias("table_name"), F.lit(check).alias("check"),
+                         F.count_if(cond).cast("bigint").alias("violating_rows"))
+                for check, cond in broken.items()
+            ]).alias("counts")).select(F.inline("counts")))
         if t in PRIMARY_KEYS:
             pk = key_violations(df, t, PRIMARY_KEYS[t]).agg(
                 F.coalesce(F.sum("occurrences"), F.lit(0)).cast("bigint").alias("violating_rows"))

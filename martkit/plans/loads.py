@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.operators.versions import changed_since, daily_delta, day_filters, latest_per_key, parsed_stamp
+from martkit.operators.versions import changed_since, daily_delta, latest_per_key, parsed_stamp, previous_marks
 from martkit.sources.schemas import HEADER_COLUMNS, ITEM_COLUMNS
 from martkit.sources.store import save_table
 from martkit.sources.tables import read_table
@@ -93,18 +93,20 @@ def joined_rows(headers: DataFrame, items: DataFrame, stamp_format: str | None =
         i_rows = items.withColumn("_item_stamp", parsed_stamp("updated_on", stamp_format))
         h_mark = h_stamp = "_head_stamp"
         i_mark = i_stamp = "_item_stamp"
-    filters = F.broadcast(day_filters([h_rows, i_rows], stamp=[h_mark, i_mark]))  # a row per extract day
+    h_marks, i_marks = previous_marks(h_rows, h_mark), previous_marks(i_rows, i_mark)
     h = h_rows.select(
         "snapshot_day", "order_no", "order_date", "order_type", "customer_id", "shipping_type",
         F.col("created_on").alias("head_created"), F.col("updated_on").alias("head_updated"),
         *([] if stamp_format is None else [h_stamp]),
     ).repartition("order_no")
     i = i_rows.repartition("order_no")
-    j = h.join(i, ["snapshot_day", "order_no"], "inner").join(filters, "snapshot_day")
-    header_changed = changed_since(F.col(h_stamp), F.col("prev_mark_0"))
-    item_changed = changed_since(F.col(i_stamp), F.col("prev_mark_1"))
+    j = h.join(i, ["snapshot_day", "order_no"], "inner")
+    day = F.col("snapshot_day")
+    header_changed = changed_since(F.col(h_stamp), F.try_element_at(h_marks, day))
+    item_changed = changed_since(F.col(i_stamp), F.try_element_at(i_marks, day))
+    second_day = F.least(*[F.array_min(F.map_keys(m)) for m in (h_marks, i_marks)])
     return j.select(
-        "snapshot_day", *JOINED_COLUMNS, "is_first",
+        "snapshot_day", *JOINED_COLUMNS, (day < second_day).alias("is_first"),
         header_changed.alias("header_changed"), item_changed.alias("item_changed"),
     )
 

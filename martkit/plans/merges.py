@@ -1,8 +1,9 @@
 """Keep stored header, item and joined models current, one extract day per run.
 
-Each run reads the last committed model version, merges the day's changed
-rows (the same change filter as the incremental loads) and commits a new
-version together with the merged day (see ``ModelStore``).  A stopped job
+Each day appends its changed rows (the same change filter as the incremental
+loads) to the stored model and commits them together with the merged day (see
+``ModelStore``); now and then the model is written whole, so that a day's work
+follows the day's changes and not the size of the model.  A stopped job
 resumes after the last committed day; rerunning a merged day is a no-op.
 Because the reduction is a max over a total order, merging day by day gives
 exactly the result of the one-shot incremental load.
@@ -28,6 +29,9 @@ from martkit.plans.loads import (
 from martkit.sources.store import ModelStore, new_table_dir
 from martkit.sources.tables import read_table
 
+# Extract days between two whole versions of a stored model.
+COMPACT_EVERY_DAYS = 8
+
 
 def model_schema(snapshots_schema: StructType, columns: list[str]) -> StructType:
     """Stored model schema: ``snapshot_day`` of each winning row, then the model columns."""
@@ -73,9 +77,12 @@ def joined_day_changes(headers: DataFrame, items: DataFrame, day: int, first_day
 
 
 def merge_days(store: ModelStore, days: list[int], changes_for: Callable[[int], DataFrame],
-               collapse: Callable[[DataFrame], DataFrame], stop_after: int | None = None) -> dict | None:
+               collapse: Callable[[DataFrame], DataFrame], stop_after: int | None = None,
+               compact_every: int = COMPACT_EVERY_DAYS) -> dict | None:
     """Merge each not-yet-committed day into the store, committing after every day.
 
+    The first day, and each that comes ``compact_every`` days after the last whole
+    version, writes a whole version; the others append their changes.
     ``stop_after`` ends the run after that many days (a planned stop); the next
     run resumes from the commit log.
     """
@@ -86,10 +93,13 @@ def merge_days(store: ModelStore, days: list[int], changes_for: Callable[[int],
             continue
         if stop_after is not None and merged_now >= stop_after:
             break
-        current = store.read(last)
         changes = changes_for(day)
-        rows = changes if current is None else current.unionByName(changes)
-        last = store.commit(collapse(rows), day, previous=last)
+        if last is None or last["base_batch"] is None or day - last["base_batch"] >= compact_every:
+            current = store.model(collapse, last)
+            rows = changes if current is None else current.unionByName(changes)
+            last = store.commit(collapse(rows), day, batch_id=day, previous=last)
+        else:
+            last = store.append_changes(collapse(changes), day, previous=last, day=day)
         merged_now += 1
     return last
 
@@ -97,7 +107,7 @@ def merge_days(store: ModelStore, days: list[int], changes_for: Callable[[int],
 def _run(spark: SparkSession, store: ModelStore, days, changes_for, collapse, columns,
          stop_after: int | None) -> DataFrame:
     merge_days(store, days, changes_for, collapse, stop_after)
-    model = store.read()
+    model = store.model(collapse)
     if model is None:
         schema = store.schema
         return spark.createDataFrame([], schema).select(*columns)

@@ -15,18 +15,31 @@ from martkit.sources.uploads import (
     PRICE_FILES,
     REVENUE_FILES,
     FileKind,
-    accepted_rows,
+    parse_lines,
     rejected_lines,
 )
 
 
+def write_parsed(lines: DataFrame, kind: FileKind, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Parse the lines of one file kind once into a table and return its accepted rows.
+
+    The folder ``accepted=false`` of the table is the quarantine: the rejected lines as
+    they came, with the reason.  Rows are gathered by partition before the write, so
+    that the number of files follows the size of the data.
+    """
+    accepted = F.col("reason").isNull()
+    parsed = parse_lines(lines, kind).withColumns(
+        {c: F.when(accepted, F.col(c)) for c in partition_by}
+        | {"line": F.when(~accepted, F.col("line")), "accepted": accepted})
+    folders = ("accepted", *partition_by)
+    table = write_table(parsed.hint("rebalance", *folders), path, folders)
+    return table.where("accepted").drop("line", "reason", "accepted")
+
+
 def _ingest(spark: SparkSession, data_dir: str, kind: FileKind, name: str, partition_by: tuple[str, ...],
             output_dir: str | None) -> DataFrame:
-    """Parse one file kind, write accepted rows and the kind's quarantine side by side."""
     lines = read_table(spark, data_dir, "upload_lines")
-    root = output_dir or new_table_dir(spark, name)
-    write_table(rejected_lines(lines, [kind]), f"{root}/quarantine")
-    return write_table(accepted_rows(lines, kind), f"{root}/accepted", partition_by)
+    return write_parsed(lines, kind, output_dir or new_table_dir(spark, name), partition_by)
 
 
 def run_ingest_revenue_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -59,9 +72,8 @@ def run_sales_report_from_uploads(spark: SparkSession, data_dir: str, output_dir
     """Parse revenue and price files, store them typed, then write the region-year profit report."""
     lines = read_table(spark, data_dir, "upload_lines")
     root = output_dir or new_table_dir(spark, "sales_from_uploads")
-    write_table(rejected_lines(lines, [REVENUE_FILES, PRICE_FILES]), f"{root}/quarantine")
-    facts = write_table(accepted_rows(lines, REVENUE_FILES), f"{root}/sales_facts", ("year",))
-    prices = write_table(accepted_rows(lines, PRICE_FILES), f"{root}/price_history")
+    facts = write_parsed(lines, REVENUE_FILES, f"{root}/sales_facts", ("year",))
+    prices = write_parsed(lines, PRICE_FILES, f"{root}/price_history")
     regions = read_table(spark, data_dir, "sales_regions")
     report = region_year_profit(facts.drop("file_name", "line_no"), prices.drop("file_name", "line_no"), regions)
     return write_table(report, f"{root}/region_year_profit")
@@ -71,9 +83,8 @@ def run_order_load_from_uploads(spark: SparkSession, data_dir: str, output_dir:
     """Parse header and item files into daily snapshots, then write the joined order model."""
     lines = read_table(spark, data_dir, "upload_lines")
     root = output_dir or new_table_dir(spark, "orders_from_uploads")
-    write_table(rejected_lines(lines, [HEADER_FILES, ITEM_FILES]), f"{root}/quarantine")
-    headers = write_table(accepted_rows(lines, HEADER_FILES), f"{root}/header_snapshots", ("snapshot_day",))
-    items = write_table(accepted_rows(lines, ITEM_FILES), f"{root}/item_snapshots", ("snapshot_day",))
+    headers = write_parsed(lines, HEADER_FILES, f"{root}/header_snapshots", ("snapshot_day",))
+    items = write_parsed(lines, ITEM_FILES, f"{root}/item_snapshots", ("snapshot_day",))
     model = joined_incremental_load(
         headers.drop("file_name", "line_no").where(F.col("snapshot_day").isNotNull()),
         items.drop("file_name", "line_no").where(F.col("snapshot_day").isNotNull()),

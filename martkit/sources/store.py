@@ -2,7 +2,8 @@
 
 Output tables go under the session's shared folder (``spark.checkpoint.dir``),
 which a cluster points at shared storage.  When the session names none, the
-folder is set once, below the SQL warehouse directory.
+folder is set once, below the SQL warehouse directory; on a cluster that directory
+must then be on shared storage too.
 """
 
 from __future__ import annotations
@@ -29,6 +30,9 @@ def shared_dir(spark: SparkSession) -> str:
     current = context.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    on_one_machine = context.master.split("[")[0] == "local"
+    if not on_one_machine and fallback.startswith(("file:", "/")):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     context.setCheckpointDir(fallback)
     return fallback
 
@@ -173,9 +177,9 @@ class ModelStore:
         return row
 
     def append_changes(self, changes: DataFrame, batch_id: int, previous: dict | None,
-                       extras: dict[str, DataFrame] | None = None) -> dict:
+                       extras: dict[str, DataFrame] | None = None, day: int | None = None) -> dict:
         """Store one batch of changes (a replay overwrites its own folder), then commit."""
         changes.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(
             f"{self.changes_path}/batch={batch_id}"
         )
-        return self.commit(None, None, batch_id, previous, extras)
+        return self.commit(None, day, batch_id, previous, extras)

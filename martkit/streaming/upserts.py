@@ -165,7 +165,7 @@ def merge_complete_days(spark: SparkSession, state_dir: str) -> DataFrame:
     complete = [d for d in days if d < min(max(seen_h), max(seen_i))]
     changes = lambda d: joined_day_changes(headers, items, d, days[0])
     merge_days(store, complete, changes, collapse_joined)
-    merged = store.read()
+    merged = store.model(collapse_joined)
     still_open = [changes(d) for d in days if d not in complete]
     return collapse_joined(reduce(DataFrame.unionByName, still_open if merged is None else [merged, *still_open]))
 
