@@ -28,10 +28,13 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 def previous_marks(snapshots: DataFrame, stamp: str = "updated_on", day: str = "snapshot_day") -> Column:
     """For every extract day ``d``, under the key ``d + 1``, its greatest change stamp.
 
-    A map in a scalar subquery: one aggregation over the two columns, with one
-    entry per extract day, so that filtering rows by it takes no join.
+    A map in a scalar subquery: one pass over the two columns, with one entry per
+    extract day, so that filtering rows by it takes no join.  Repeated stamps go
+    first, by hashing; the greatest text of a group is otherwise found by sorting
+    all of its rows.
     """
-    marks = snapshots.where(F.col(day).isNotNull()).groupBy(day).agg(F.max(stamp).alias("mark"))
+    stamps = snapshots.where(F.col(day).isNotNull()).select(day, stamp).distinct()
+    marks = stamps.groupBy(day).agg(F.max(stamp).alias("mark"))
     return marks.agg(F.map_from_entries(F.collect_list(F.struct(F.col(day) + 1, F.col("mark"))))).scalar()
 
 

@@ -8,6 +8,7 @@ import os
 import pytest
 
 from martkit.plans import analytics, audits, hierarchy, integrity, loads, pricing, sales
+from martkit.sources.schemas import NOT_NULL, TEXT_WIDTHS
 from martkit.sources.tables import read_table
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin",
@@ -52,3 +53,26 @@ def test_price_join_falls_back_to_shuffle_above_bound(spark, data_root):
     small = effective_dated_join(facts, prices, max_broadcast_rows=10)
     big = effective_dated_join(facts, prices)
     assert small.count() == big.count()
+
+
+def test_wide_rows_are_not_broadcast(spark):
+    from martkit.operators.joins import bounded_broadcast
+
+    names = spark.createDataFrame([(1, "x" * 1000), (2, None)], "code int, name string")
+    assert "ResolvedHint" in hinted(bounded_broadcast(names))
+    assert "ResolvedHint" not in hinted(bounded_broadcast(names, max_bytes=500))
+    assert "ResolvedHint" not in hinted(bounded_broadcast(names, max_rows=1))
+
+
+def hinted(df) -> str:
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain(True)
+    return buf.getvalue()
+
+
+@pytest.mark.parametrize("job, declared", [("text_width_violations", TEXT_WIDTHS), ("required_null_violations", NOT_NULL)])
+def test_constraints_take_one_scan_per_table(spark, data_root, job, declared):
+    d = os.path.join(data_root, "sf0.001")
+    text = plan_text(getattr(integrity, f"run_{job}")(spark, d))
+    assert text.count("FileScan") == len(declared)
