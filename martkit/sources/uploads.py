@@ -186,16 +186,30 @@ def accepted_rows(lines: DataFrame, kind: FileKind) -> DataFrame:
     return parsed.where(F.col("reason").isNull()).drop("line", "reason")
 
 
+def _fault(kind: FileKind, parts: Column) -> Column:
+    """First rule that a split line breaks as a line of ``kind`` (NULL when it parses)."""
+    raws = [_null_field(F.get(parts, i)) for i in range(len(kind.fields))]
+
+    def unfit(raw: Column, fld: Field) -> Column:
+        # Casts are slow on text they can't read, so text that breaks the pattern is NULL before.
+        readable = F.when(raw.rlike(fld.pattern), raw)
+        return raw.isNotNull() & readable.try_cast(fld.dtype).isNull()
+
+    missing = [raw.isNull() for raw, fld in zip(raws, kind.fields) if fld.required]
+    bad = [unfit(raw, fld) for raw, fld in zip(raws, kind.fields) if fld.pattern is not None]
+    reason = F.when(F.size(parts) != len(kind.fields), "field_count")
+    if missing:
+        reason = reason.when(_any(missing), "missing_required")
+    return reason.when(_any(bad), "bad_value") if bad else reason
+
+
 def rejected_lines(lines: DataFrame, kinds: list[FileKind] | None = None) -> DataFrame:
     """Quarantine: every rejected data line of the given kinds, as stored, with its reason.
 
-    Each kind is parsed on its own (its file-name filter selects its lines);
-    keeping the kinds apart keeps every cast guarded by its pattern check.
+    The lines are read and split once; the file name decides which kind's rules apply.
     """
-    out = None
-    for kind in kinds or FILE_KINDS:
-        bad = parsed_once(parse_lines(lines, kind)).where(F.col("reason").isNotNull()).select(
-            "file_name", "line_no", "line", "reason"
-        )
-        out = bad if out is None else out.unionByName(bad)
-    return out
+    kinds = kinds or FILE_KINDS
+    data = lines.where(_any([F.col("file_name").rlike(kind.file_pattern) for kind in kinds]) & (F.col("line_no") != 1))
+    split = parsed_once(data.select("file_name", "line_no", "line", F.split(_strip_cr(F.col("line")), ",", -1).alias("parts")))
+    reason = F.coalesce(*[F.when(F.col("file_name").rlike(kind.file_pattern), _fault(kind, F.col("parts"))) for kind in kinds])
+    return split.select("file_name", "line_no", "line", reason.alias("reason")).where(F.col("reason").isNotNull())
