@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from martkit.sources.schemas import SALES_FACTS, UPLOAD_LINES
 from martkit.sources.store import ModelStore, new_table_dir, read_written
 from martkit.sources.uploads import REVENUE_FILES, parse_lines, parsed_once
-from martkit.streaming.sources import landing_path, read_stream
+from martkit.streaming.sources import held, landing_path, read_stream
 
 REGION_MONTH_KEYS = ["region_code", "year", "month"]
 
@@ -69,10 +69,11 @@ def revenue_ingest_stream(spark: SparkSession, source_path: str, output_dir: str
                                      REVENUE_FILES))
 
     def write(df: DataFrame, batch_id: int) -> None:
-        df.where(F.col("reason").isNull()).drop("line", "reason").write.mode("overwrite").parquet(
-            f"{output_dir}/accepted/batch={batch_id}")
-        df.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason").write.mode(
-            "overwrite").parquet(f"{output_dir}/quarantine/batch={batch_id}")
+        with held(df) as batch:
+            batch.where(F.col("reason").isNull()).drop("line", "reason").write.mode("overwrite").parquet(
+                f"{output_dir}/accepted/batch={batch_id}")
+            batch.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason").write.mode(
+                "overwrite").parquet(f"{output_dir}/quarantine/batch={batch_id}")
 
     query = (
         parsed.writeStream.foreachBatch(write)

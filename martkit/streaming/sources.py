@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -11,6 +14,16 @@ def landing_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet*"
 
 
+@contextmanager
+def held(batch: DataFrame) -> Iterator[DataFrame]:
+    """Keep a micro-batch while its handler uses it several times, so its files are read once."""
+    batch.persist()
+    try:
+        yield batch
+    finally:
+        batch.unpersist()
+
+
 def read_stream(spark: SparkSession, path: str, schema: StructType,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """A parquet file stream with a declared schema; files are taken in arrival order."""

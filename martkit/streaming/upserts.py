@@ -38,7 +38,7 @@ from martkit.plans.loads import (
 from martkit.plans.merges import joined_day_changes, joined_model_schema, merge_days, model_schema
 from martkit.sources.schemas import HEADER_SNAPSHOTS, ITEM_SNAPSHOTS
 from martkit.sources.store import ModelStore, new_table_dir, read_written
-from martkit.streaming.sources import landing_path, read_stream
+from martkit.streaming.sources import held, landing_path, read_stream
 
 # Micro-batches between two compactions of the stored model.
 COMPACT_EVERY = 8
@@ -83,8 +83,12 @@ def apply_batch(store: ModelStore, batch: DataFrame, batch_id: int,
 
 def _run_upsert(spark: SparkSession, source: DataFrame, store: ModelStore, collapse, checkpoint: str,
                 columns: list[str], compact_every: int) -> DataFrame:
+    def handle(df: DataFrame, batch_id: int) -> None:
+        with held(df) as batch:
+            apply_batch(store, batch, batch_id, collapse, compact_every)
+
     query = (
-        source.writeStream.foreachBatch(lambda df, bid: apply_batch(store, df, bid, collapse, compact_every))
+        source.writeStream.foreachBatch(handle)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -175,7 +179,8 @@ def joined_upsert(spark: SparkSession, header_path: str, item_path: str, state_d
     """Run both extract streams, staging rows and merging days complete on both sides."""
     def handler(side: str):
         def run(df: DataFrame, batch_id: int) -> None:
-            _stage(df, batch_id, f"{state_dir}/{side}")
+            with held(df) as batch:
+                _stage(batch, batch_id, f"{state_dir}/{side}")
             merge_complete_days(spark, state_dir)
         return run
 
