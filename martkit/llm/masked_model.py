@@ -1,9 +1,10 @@
 """Scores of documents under a masked language model trained on the same corpus.
 
-A small network predicts each word from the two words on either side.  The sum of the
-logarithms of these probabilities is the document's pseudo-likelihood.  Frequent words
-stand for themselves and others for their ending, as counted over all documents.  The
-network learns from words drawn from every document: each task trains on its own, and the
+Each word is predicted from the two words on either side.  The sum of the logarithms of
+these probabilities is the document's pseudo-likelihood.  A small network tells units
+apart: frequent words stand for themselves and others for their ending.  A word's
+probability is that of its unit times the word's share of the unit, as counted over all
+documents.  The network learns from words drawn from every document: each task trains on its own, and the
 averaged weights start the next round.
 """
 
@@ -12,6 +13,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,8 @@ from martkit.llm.components import stored
 from martkit.sources.tables import table_path
 
 WORDS, ENDINGS = 160, 95
+# At most so many words keep their own count, the most frequent ones; tasks hold them in memory.
+COUNTED_WORDS = 1_000_000
 SIDE = 2
 VECTOR, HIDDEN = 16, 32
 ROUNDS = 3
@@ -32,17 +36,41 @@ SLICE = 8192
 
 
 class Units(dict):
-    """Numbers of words: their own, else that of their last two letters after ``~``, else 0."""
+    """Numbers of words: their own, else that of their last two letters after a space, else 0."""
+
+    def __init__(self, known: dict[str, int]):
+        super().__init__(known)
+        self.fixed = len(known)
 
     def __missing__(self, word: str) -> int:
-        if len(self) > 500_000:
-            known = {w: n for w, n in self.items() if n and (w[0] == "~" or n <= WORDS)}
+        if len(self) > self.fixed + 500_000:
+            known = dict(islice(self.items(), self.fixed))
             self.clear()
             self.update(known)
-        self[word] = number = self.get("~" + word[-2:], 0)
+        self[word] = number = self.get(" " + word[-2:], 0)
         return number
 
 
+@dataclass
+class Vocabulary:
+    """Units, and the words counted one by one.
+
+    Entries are numbered: first the units, whose entry stands for all their words without
+    a count of their own, then the words of ``counted``.
+    """
+
+    units: dict[str, int]
+    counted: str  # separated by spaces
+    unit: np.ndarray  # of each entry
+    share: np.ndarray  # logarithm of each entry's share of its unit, for a single word
+
+    def __len__(self) -> int:
+        return len(self.unit)
+
+    def entries(self) -> Units:
+        return Units(self.units | {w: i for i, w in enumerate(self.counted.split(), len(self.units) + 1)})
+
+
 def read_units(units: Units, text: str | None) -> np.ndarray:
     words = text.lower().split() if text else []
     return np.fromiter(map(units.__getitem__, words), dtype=np.int32, count=len(words))
@@ -119,6 +147,37 @@ def count_words(docs: DataFrame, text_col: str) -> DataFrame:
     return docs.select(F.col(text_col).alias("text")).mapInArrow(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def learn_vocabulary(counts: DataFrame, most: int = COUNTED_WORDS) -> Vocabulary:
+    """Units and shares from ``(word, n)``.
+
+    Words too rare to be among the ``most`` frequent share their unit's remaining count
+    equally, together with one word that was never seen, which counts as seen once.
+    """
+    top = lambda counts, n: [r.word for r in counts.orderBy(F.desc("n"), "word").limit(n).collect()]
+    words = top(counts, WORDS)
+    others = counts.where(~F.col("word").isin(words)).withColumn("ending", F.concat(F.lit(" "), F.right("word", F.lit(2))))
+    endings = top(others.groupBy(F.col("ending").alias("word")).agg(F.sum("n").alias("n")), ENDINGS)
+    units = {w: i for i, w in enumerate([*words, *endings], 1)}
+    least, held = None, 0
+    for r in others.groupBy("n").agg(F.count("*").alias("words")).orderBy(F.desc("n")).toLocalIterator():
+        held += r.words
+        if held > most:
+            break
+        least = r.n
+    counted = others.where(F.col("n") >= F.lit(least)).select("word", "n").toArrow()
+    rest = others.where(F.coalesce(F.col("n") < F.lit(least), F.lit(True))).groupBy(F.when(F.col("ending").isin(endings), F.col("ending")).alias("ending"))
+    left, kinds = np.ones(len(units) + 1), np.ones(len(units) + 1)
+    for r in rest.agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect():
+        left[units.get(r.ending, 0)] += r.n
+        kinds[units.get(r.ending, 0)] += r.words
+    names, n = counted["word"].to_pylist(), counted["n"].to_numpy()
+    unit = np.fromiter((units.get(" " + w[-2:], 0) for w in names), np.int64, len(names))
+    total = left + np.bincount(unit, n, len(left))
+    own = np.log(left / kinds / total)
+    own[1:len(words) + 1] = 0
+    return Vocabulary(units, " ".join(names), np.concatenate([np.arange(len(left)), unit]).astype(np.int32), np.concatenate([own, np.log(n / total[unit])]))
+
+
 def masked_words(docs: DataFrame, text_col: str, units: dict[str, int]) -> DataFrame:
     """Words drawn from every document: each one's unit and those around it."""
     names = [*(f"near_{s}" for s in range(2 * SIDE)), "truth"]
@@ -136,13 +195,10 @@ def masked_words(docs: DataFrame, text_col: str, units: dict[str, int]) -> DataF
     return docs.select(F.col(text_col).alias("text")).mapInArrow(run, ", ".join(f"{n} smallint" for n in names))
 
 
-def learn_network(docs: DataFrame, text_col: str = "text", rounds: int = ROUNDS) -> tuple[dict[str, int], WindowNetwork]:
-    """Units and network for the documents; only the units and one set of weights reach the driver."""
-    top = lambda counts, n: [r.word for r in counts.orderBy(F.desc("n"), "word").limit(n).collect()]
-    counts = stored(count_words(docs, text_col), "word_counts")
-    words = top(counts, WORDS)
-    endings = top(counts.where(~F.col("word").isin(words)).groupBy(F.concat(F.lit("~"), F.right("word", F.lit(2))).alias("word")).agg(F.sum("n").alias("n")), ENDINGS)
-    units = {w: i for i, w in enumerate([*words, *endings], 1)}
+def learn_network(docs: DataFrame, text_col: str = "text", rounds: int = ROUNDS) -> tuple[Vocabulary, WindowNetwork]:
+    """Vocabulary and network for the documents; only these reach the driver."""
+    vocabulary = learn_vocabulary(stored(count_words(docs, text_col), "word_counts"))
+    units = vocabulary.units
     network = WindowNetwork.fresh(len(units) + 1)
     masked = stored(masked_words(docs, text_col, units), "masked_words")
     for turn in range(rounds):
@@ -161,10 +217,10 @@ def learn_network(docs: DataFrame, text_col: str = "text", rounds: int = ROUNDS)
         means = masked.mapInArrow(run, "place int, total double, seen long").groupBy("place").agg((F.sum("total") / F.sum("seen")).alias("mean")).toPandas()
         if len(means):
             network = WindowNetwork(network.size, means.sort_values("place")["mean"].to_numpy(np.float32))
-    return units, network
+    return vocabulary, network
 
 
-def score_documents(docs: DataFrame, units: dict[str, int], network: WindowNetwork, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score_documents(docs: DataFrame, vocabulary: Vocabulary, network: WindowNetwork, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id, n_words, log_likelihood, per_word)`` of every row.
 
     ``log_likelihood`` sums each word's log-probability given its neighbours, over the whole
@@ -174,7 +230,7 @@ def score_documents(docs: DataFrame, units: dict[str, int], network: WindowNetwo
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, (vectors, inner, *_) = Units(units), network.parts()
+        known, (vectors, inner, *_) = vocabulary.entries(), network.parts()
         table = np.einsum("uv,svh->suh", vectors, inner)
         for batch in batches:
             sums, sizes = np.zeros(batch.num_rows), np.zeros(batch.num_rows, np.int64)
@@ -189,8 +245,9 @@ def score_documents(docs: DataFrame, units: dict[str, int], network: WindowNetwo
 
             held = 0
             for i, text in enumerate(batch.column(1)):
-                ids = read_units(known, text.as_py())
-                sizes[i] = len(ids)
+                entries = read_units(known, text.as_py())
+                ids, sizes[i] = vocabulary.unit[entries], len(entries)
+                sums[i] += vocabulary.share[entries].sum()
                 for start in range(0, len(ids), SLICE):
                     at = np.arange(start, min(start + SLICE, len(ids)))
                     waiting.append((i, ids[at], surroundings(ids, at, network.size) if len(ids) <= SLICE else

@@ -1,11 +1,12 @@
 """Masked model: gradient, sums over whole texts and better scores for text of one language."""
 
 import random
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
-from martkit.llm.masked_model import Units, WindowNetwork, learn_network, read_units, score_documents, surroundings
+from martkit.llm.masked_model import Units, WindowNetwork, count_words, learn_network, learn_vocabulary, read_units, score_documents, surroundings
 
 
 def test_gradient():
@@ -22,12 +23,14 @@ def test_gradient():
 
 def test_unseen_text_scores_higher_than_words_of_all_texts(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
-    units, network = learn_network(docs.where("doc_id % 3 > 0"))
+    vocabulary, network = learn_network(docs.where("doc_id % 3 > 0"))
+    # The network's part alone: a word's share of its unit doesn't depend on the words around it.
+    units, only_units = vocabulary.units, replace(vocabulary, share=np.zeros(len(vocabulary)))
     unseen = [(r.doc_id, r.text) for r in docs.where("doc_id % 3 = 0 and length(text) > 2000").collect()]
     draw = random.Random(1)
     words = [w for _, text in unseen for w in text.split()]
     mixed = [(i, " ".join(draw.choices(words, k=len(text.split())))) for i, text in unseen]
-    score = lambda rows: {r.id: r.per_word for r in score_documents(spark.createDataFrame(rows, "doc_id long, text string"), units, network).collect()}
+    score = lambda rows: {r.id: r.per_word for r in score_documents(spark.createDataFrame(rows, "doc_id long, text string"), only_units, network).collect()}
     real, others = score(unseen), score(mixed)
     assert np.mean([real[i] > others[i] for i in real]) > 0.8 and np.mean(list(real.values())) > -np.log(len(units)) + 0.5
 
@@ -36,11 +39,36 @@ def test_odd_rows_and_long_texts(spark):
     text = " ".join(random.Random(2).choices(["the", "a", "running", "É", "x1"], k=30000))
     rows = [(1, text), (2, None), (3, " "), (None, "the a"), (4, "the a"), (4, "the a")]
     docs = spark.createDataFrame([(*r, 0) for r in rows], "doc_id long, text string, n_words int")
-    units, network = learn_network(docs, rounds=1)
-    got = {r.id: r for r in score_documents(docs, units, network).collect()}
-    ids = read_units(Units(units), text)
+    vocabulary, network = learn_network(docs, rounds=1)
+    got = {r.id: r for r in score_documents(docs, vocabulary, network).collect()}
+    ids = read_units(Units(vocabulary.units), text)
     whole = network.log_chances(surroundings(ids, np.arange(len(ids)), network.size))[0][np.arange(len(ids)), ids].sum()
     assert got[1].log_likelihood == pytest.approx(whole, rel=1e-4) and got[1].n_words == 30000
     assert (got[2].n_words, got[2].log_likelihood, got[2].per_word) == (0, 0, None) == (got[3].n_words, got[3].log_likelihood, got[3].per_word)
     assert got[None].log_likelihood == pytest.approx(got[4].log_likelihood)
     assert score_documents(docs.limit(0), *learn_network(docs.limit(0))).count() == 0
+
+
+def test_every_word_has_its_own_probability(spark):
+    frequent = [f"w{i}" for i in range(160)] * 9
+    texts = [" ".join(frequent), "walking walking walking talking jumping ~ng odd"]
+    counts = count_words(spark.createDataFrame([(t,) for t in texts], "text string"), "text")
+    for most in (100, 1, 0):
+        vocabulary = learn_vocabulary(counts, most)
+        chance = lambda word: np.exp(vocabulary.share[vocabulary.entries()[word]])
+        # "ing" words make one unit; one unseen word has a share too, and all shares add up to 1.
+        shares = [chance(w) for w in ("walking", "talking", "jumping", "~ng", "unseening")]
+        assert sum(shares) == pytest.approx(1) and chance("w7") == 1
+        assert (shares[0] > 2 * shares[1]) == (most > 0) and shares[1] == pytest.approx(shares[2])
+
+
+def test_garbled_words_score_lower(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
+    vocabulary, network = learn_network(docs)
+    texts = [(r.doc_id, r.text) for r in docs.where("length(text) > 2000").limit(50).collect()]
+    draw, units = random.Random(4), vocabulary.units
+    # Made up for the test: words without a unit of their own get random letters before the same ending.
+    garble = lambda w: w if w.lower() in units or len(w) < 4 else "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=len(w) - 2)) + w[-2:]
+    score = lambda rows: {r.id: r.per_word for r in score_documents(spark.createDataFrame(rows, "doc_id long, text string"), vocabulary, network).collect()}
+    real, garbled = score(texts), score([(i, " ".join(map(garble, t.split()))) for i, t in texts])
+    assert all(real[i] > garbled[i] + 0.3 for i in real)
