@@ -4,14 +4,15 @@ Each word is predicted from the two words on either side.  The sum of the logari
 these probabilities is the document's pseudo-likelihood.  A small network tells units
 apart: frequent words stand for themselves and others for their ending.  A word's
 probability is that of its unit times the word's share of the unit, as counted over all
-documents.  The network learns from words drawn from every document: each task trains on its own, and the
-averaged weights start the next round.
+documents.  The network learns from every word of every document once: each round takes
+a part of the documents, each task trains on its own, and the averaged weights start the
+next round.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import islice
 
@@ -30,8 +31,6 @@ COUNTED_WORDS = 1_000_000
 SIDE = 2
 VECTOR, HIDDEN = 16, 32
 ROUNDS = 3
-# One in so many words is masked and learned from.
-LEARN_EVERY = 32
 SLICE = 8192
 
 
@@ -92,46 +91,80 @@ class WindowNetwork:
         return network
 
     def parts(self, flat: np.ndarray | None = None) -> list[np.ndarray]:
-        shapes = [(self.size + 1, VECTOR), (2 * SIDE, VECTOR, HIDDEN), (HIDDEN,), (HIDDEN, self.size), (self.size,)]
+        shapes = [(self.size + 1, VECTOR), (VECTOR, 2 * SIDE * HIDDEN), (HIDDEN,), (HIDDEN, self.size), (self.size,)]
         ends = np.cumsum([int(np.prod(s)) for s in shapes])
         return [part.reshape(s) for part, s in zip(np.split(self.flat if flat is None else flat, ends[:-1]), shapes)]
 
-    def log_chances(self, around: np.ndarray, table: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """Log-probability of every unit given the units ``around`` it, and the hidden layer."""
-        vectors, inner, bias, outer, base = self.parts()
-        table = np.einsum("uv,svh->suh", vectors, inner) if table is None else table
-        hidden = np.tanh(sum(table[s][around[:, s]] for s in range(2 * SIDE)) + bias)
-        scores = hidden @ outer + base
+    def table(self) -> np.ndarray:
+        """What each unit adds to the hidden layer from each place; a row for each unit and place."""
+        vectors, inner, *_ = self.parts()
+        return (vectors @ inner).reshape(-1, HIDDEN)
+
+    def scores(self, around: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Score of every unit given the units ``around`` it, at most 0, and the hidden layer."""
+        _, _, bias, outer, base = self.parts()
+        hidden = np.tanh(sum(table[around[:, s] * (2 * SIDE) + s] for s in range(2 * SIDE)) + bias)
+        scores = hidden @ outer
+        scores += base
         scores -= scores.max(axis=1, keepdims=True)
-        return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True)), hidden
+        return scores, hidden
+
+    def log_chances(self, around: np.ndarray, truth: np.ndarray, table: np.ndarray | None = None) -> np.ndarray:
+        """Log-probability of each unit of ``truth`` given the units ``around`` it."""
+        scores, _ = self.scores(around, self.table() if table is None else table)
+        own = scores[np.arange(len(truth)), truth]
+        return own - np.log(np.exp(scores, out=scores).sum(axis=1))
 
     def slope(self, around: np.ndarray, truth: np.ndarray) -> np.ndarray:
         """Gradient of the mean log-probability of ``truth``."""
         vectors, inner, _, outer, _ = self.parts()
-        chances, hidden = self.log_chances(around)
-        miss = -np.exp(chances)
-        miss[np.arange(len(truth)), truth] += 1
-        miss /= len(truth)
+        miss, hidden = self.scores(around, self.table())
+        np.exp(miss, out=miss)
+        miss *= -1 / (len(truth) * miss.sum(axis=1, keepdims=True))
+        miss[np.arange(len(truth)), truth] += 1 / len(truth)
         below = miss @ outer.T * (1 - hidden**2)
         out = np.zeros_like(self.flat)
         d_vectors, d_inner, d_bias, d_outer, d_base = self.parts(out)
         d_outer[:], d_base[:], d_bias[:] = hidden.T @ miss, miss.sum(axis=0), below.sum(axis=0)
-        for s in range(2 * SIDE):
-            d_inner[s] = vectors[around[:, s]].T @ below
-            np.add.at(d_vectors, around[:, s], below @ inner[s].T)
+        # Slopes of the table: those of the hidden layer, added up by unit and place.
+        cells = ((around * (2 * SIDE) + np.arange(2 * SIDE)) * HIDDEN)[:, :, None] + np.arange(HIDDEN)
+        slopes = np.broadcast_to(below[:, None], cells.shape).ravel()
+        by_unit = np.bincount(cells.ravel(), slopes, (self.size + 1) * inner.shape[1]).reshape(self.size + 1, -1).astype(below.dtype)
+        d_inner[:], d_vectors[:] = vectors.T @ by_unit, by_unit @ inner.T
         return out
 
-    def learn(self, around: np.ndarray, truth: np.ndarray, rate: float = 0.05, batch: int = 256) -> None:
-        power = np.full_like(self.flat, 1e-8)
+    def learn(self, around: np.ndarray, truth: np.ndarray, power: np.ndarray, rate: float = 0.05, batch: int = 256) -> None:
+        """Follow the gradient; ``power`` adds up its squares and goes on from call to call."""
         for start in range(0, len(truth), batch):
             step = self.slope(around[start:start + batch], truth[start:start + batch])
             power += step**2
             self.flat += rate * step / np.sqrt(power)
 
 
-def surroundings(units: np.ndarray, at: np.ndarray, beyond: int) -> np.ndarray:
-    padded = np.concatenate([np.full(SIDE, beyond), units, np.full(SIDE, beyond)])
-    return np.stack([padded[at + s] for s in range(2 * SIDE + 1) if s != SIDE], axis=1)
+def masked_words(texts: Iterable[np.ndarray], beyond: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Every unit of the texts once, in slices: the text's place, the unit and those around it."""
+    places, pieces, held = [], [], 0
+
+    def joined() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        line, sizes = np.concatenate(pieces), np.array([len(p) - 2 * SIDE for p in pieces])
+        at = np.arange(sizes.sum()) + SIDE + 2 * SIDE * np.repeat(np.arange(len(pieces)), sizes)
+        return np.repeat(places, sizes), line[at], np.stack([line[at + s] for s in range(-SIDE, SIDE + 1) if s], axis=1)
+
+    end = np.full(SIDE, beyond, np.int32)
+    for place, units in enumerate(texts):
+        padded = np.concatenate([end, units, end])
+        start = 0
+        while start < len(units):
+            piece = padded[start:start + SLICE - held + 2 * SIDE]
+            places.append(place)
+            pieces.append(piece)
+            start += len(piece) - 2 * SIDE
+            held += len(piece) - 2 * SIDE
+            if held == SLICE:
+                yield joined()
+                places, pieces, held = [], [], 0
+    if pieces:
+        yield joined()
 
 
 def count_words(docs: DataFrame, text_col: str) -> DataFrame:
@@ -178,43 +211,36 @@ def learn_vocabulary(counts: DataFrame, most: int = COUNTED_WORDS) -> Vocabulary
     return Vocabulary(units, " ".join(names), np.concatenate([np.arange(len(left)), unit]).astype(np.int32), np.concatenate([own, np.log(n / total[unit])]))
 
 
-def masked_words(docs: DataFrame, text_col: str, units: dict[str, int]) -> DataFrame:
-    """Words drawn from every document: each one's unit and those around it."""
-    names = [*(f"near_{s}" for s in range(2 * SIDE)), "truth"]
+def learned_weights(texts: DataFrame, units: dict[str, int], network: WindowNetwork, turn: int = 0, rounds: int = 1) -> DataFrame:
+    """``(place, total, seen)``: each task's weights times the words it learned from.
+
+    In each of the ``rounds`` turns another part of the texts is learned from, every word once.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, draw = Units(units), np.random.default_rng(TaskContext.get().partitionId())
+        own, seen, known = WindowNetwork(network.size, network.flat.copy()), 0, Units(units)
+        draw, power = np.random.default_rng([turn, TaskContext.get().partitionId()]), np.full_like(network.flat, 1e-8)
         for batch in batches:
-            parts = [np.zeros((0, len(names)), np.int16)]
-            for text in batch.column(0):
-                ids = read_units(known, text.as_py())
-                at = np.flatnonzero(draw.random(len(ids)) * LEARN_EVERY < 1)
-                parts.append(np.column_stack([surroundings(ids, at, len(units) + 1), ids[at]]).astype(np.int16))
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(parts).T.copy()], names)
+            for _, truth, around in masked_words((read_units(known, t.as_py()) for t in batch.column(0)), network.size):
+                order = draw.permutation(len(truth))
+                own.learn(around[order], truth[order], power)
+                seen += len(truth)
+        if seen:
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(own.flat), dtype=np.int32)), pa.array(own.flat.astype(np.float64) * seen),
+                                              pa.array(np.full(len(own.flat), seen, np.int64))], ["place", "total", "seen"])
 
-    return docs.select(F.col(text_col).alias("text")).mapInArrow(run, ", ".join(f"{n} smallint" for n in names))
+    part = texts.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == turn)
+    return part.mapInArrow(run, "place int, total double, seen long")
 
 
 def learn_network(docs: DataFrame, text_col: str = "text", rounds: int = ROUNDS) -> tuple[Vocabulary, WindowNetwork]:
     """Vocabulary and network for the documents; only these reach the driver."""
     vocabulary = learn_vocabulary(stored(count_words(docs, text_col), "word_counts"))
-    units = vocabulary.units
-    network = WindowNetwork.fresh(len(units) + 1)
-    masked = stored(masked_words(docs, text_col, units), "masked_words")
+    network = WindowNetwork.fresh(len(vocabulary.units) + 1)
+    texts = docs.select(F.col(text_col).alias("text"))
     for turn in range(rounds):
-
-        def run(batches: Iterator[pa.RecordBatch], network=network, turn=turn) -> Iterator[pa.RecordBatch]:
-            own, seen = WindowNetwork(network.size, network.flat.copy()), 0
-            draw = np.random.default_rng([turn, TaskContext.get().partitionId()])
-            for batch in batches:
-                rows = np.column_stack([c.to_numpy() for c in batch.columns])[draw.permutation(batch.num_rows)]
-                own.learn(rows[:, :-1], rows[:, -1])
-                seen += len(rows)
-            if seen:
-                yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(own.flat), dtype=np.int32)), pa.array(own.flat.astype(np.float64) * seen),
-                                                  pa.array(np.full(len(own.flat), seen, np.int64))], ["place", "total", "seen"])
-
-        means = masked.mapInArrow(run, "place int, total double, seen long").groupBy("place").agg((F.sum("total") / F.sum("seen")).alias("mean")).toPandas()
+        learned = learned_weights(texts, vocabulary.units, network, turn, rounds)
+        means = learned.groupBy("place").agg((F.sum("total") / F.sum("seen")).alias("mean")).toPandas()
         if len(means):
             network = WindowNetwork(network.size, means.sort_values("place")["mean"].to_numpy(np.float32))
     return vocabulary, network
@@ -230,34 +256,19 @@ def score_documents(docs: DataFrame, vocabulary: Vocabulary, network: WindowNetw
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, (vectors, inner, *_) = vocabulary.entries(), network.parts()
-        table = np.einsum("uv,svh->suh", vectors, inner)
+        known, table = vocabulary.entries(), network.table()
         for batch in batches:
             sums, sizes = np.zeros(batch.num_rows), np.zeros(batch.num_rows, np.int64)
-            waiting: list[tuple[int, np.ndarray, np.ndarray]] = []
-
-            def settle() -> None:
-                truth = np.concatenate([w[1] for w in waiting])
-                chances = network.log_chances(np.concatenate([w[2] for w in waiting]), table)[0]
-                owner = np.repeat([w[0] for w in waiting], [len(w[1]) for w in waiting])
-                sums[:] += np.bincount(owner, chances[np.arange(len(truth)), truth], batch.num_rows)
-                waiting.clear()
-
-            held = 0
-            for i, text in enumerate(batch.column(1)):
-                entries = read_units(known, text.as_py())
-                ids, sizes[i] = vocabulary.unit[entries], len(entries)
-                sums[i] += vocabulary.share[entries].sum()
-                for start in range(0, len(ids), SLICE):
-                    at = np.arange(start, min(start + SLICE, len(ids)))
-                    waiting.append((i, ids[at], surroundings(ids, at, network.size) if len(ids) <= SLICE else
-                                    surroundings(ids[max(0, start - SIDE):at[-1] + 1 + SIDE], at - max(0, start - SIDE), network.size)))
-                    held += len(at)
-                    if held >= SLICE:
-                        settle()
-                        held = 0
-            if waiting:
-                settle()
+
+            def units() -> Iterator[np.ndarray]:
+                for i, text in enumerate(batch.column(1)):
+                    entries = read_units(known, text.as_py())
+                    sizes[i] = len(entries)
+                    sums[i] += vocabulary.share[entries].sum()
+                    yield vocabulary.unit[entries]
+
+            for places, truth, around in masked_words(units(), network.size):
+                sums += np.bincount(places, network.log_chances(around, truth, table), batch.num_rows)
             mean = pa.array(sums / np.maximum(sizes, 1), mask=sizes == 0)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes), pa.array(sums), mean], ["id", "n_words", "log_likelihood", "per_word"])
 

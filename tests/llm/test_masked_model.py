@@ -6,14 +6,14 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from martkit.llm.masked_model import Units, WindowNetwork, count_words, learn_network, learn_vocabulary, read_units, score_documents, surroundings
+from martkit.llm.masked_model import Units, WindowNetwork, count_words, learn_network, learn_vocabulary, learned_weights, masked_words, read_units, score_documents
 
 
 def test_gradient():
     network = WindowNetwork.fresh(7)
     network.flat = network.flat.astype(np.float64) + np.random.default_rng(1).normal(0, 0.1, len(network.flat))
     around, truth = np.array([[0, 1, 2, 7], [7, 7, 3, 3], [6, 5, 4, 0]]), np.array([1, 6, 2])
-    value = lambda: network.log_chances(around)[0][np.arange(3), truth].mean()
+    value = lambda: network.log_chances(around, truth).mean()
     slope, before = network.slope(around, truth), value()
     for i in range(0, len(network.flat), 41):
         network.flat[i] += 1e-5
@@ -42,7 +42,9 @@ def test_odd_rows_and_long_texts(spark):
     vocabulary, network = learn_network(docs, rounds=1)
     got = {r.id: r for r in score_documents(docs, vocabulary, network).collect()}
     ids = read_units(Units(vocabulary.units), text)
-    whole = network.log_chances(surroundings(ids, np.arange(len(ids)), network.size))[0][np.arange(len(ids)), ids].sum()
+    padded = np.pad(ids, 2, constant_values=network.size)
+    around = np.stack([padded[s:s + len(ids)] for s in (0, 1, 3, 4)], axis=1)
+    whole = network.log_chances(around, ids).sum()
     assert got[1].log_likelihood == pytest.approx(whole, rel=1e-4) and got[1].n_words == 30000
     assert (got[2].n_words, got[2].log_likelihood, got[2].per_word) == (0, 0, None) == (got[3].n_words, got[3].log_likelihood, got[3].per_word)
     assert got[None].log_likelihood == pytest.approx(got[4].log_likelihood)
@@ -72,3 +74,17 @@ def test_garbled_words_score_lower(spark, data_root):
     score = lambda rows: {r.id: r.per_word for r in score_documents(spark.createDataFrame(rows, "doc_id long, text string"), vocabulary, network).collect()}
     real, garbled = score(texts), score([(i, " ".join(map(garble, t.split()))) for i, t in texts])
     assert all(real[i] > garbled[i] + 0.3 for i in real)
+
+
+def test_every_word_is_learned_from_once(spark):
+    texts = [np.arange(n, dtype=np.int32) for n in (0, 1, 5, 20000, 3, 8192)]
+    slices = list(masked_words(texts, -1))
+    places, truth, around = (np.concatenate(part) for part in zip(*slices))
+    assert np.array_equal(truth, np.concatenate(texts)) and np.array_equal(np.bincount(places), [len(t) for t in texts])
+    for place, t, near in zip(places.tolist(), truth.tolist(), around.tolist()):
+        assert near == [t + s if 0 <= t + s < len(texts[place]) else -1 for s in (-2, -1, 1, 2)]
+
+    docs = spark.createDataFrame([(f"{'the word ' * n}{n}",) for n in range(40)], "text string")
+    units = {"the": 1, "word": 2}
+    seen = [learned_weights(docs, units, WindowNetwork.fresh(3), turn, 3).where("place = 0").groupBy().sum("seen").first()[0] for turn in range(3)]
+    assert sum(seen) == sum(2 * n + 1 for n in range(40)) and min(seen) > 0
