@@ -25,6 +25,8 @@ OPPONENTS = 8
 # Penalty on the squared weights, against chance differences in small samples.
 PENALTY = 0.003
 STEPS = 12
+# Pairs whose differences are held at a time.
+BLOCK = 2048
 
 
 def text_features(text: bytes) -> np.ndarray:
@@ -66,24 +68,30 @@ class Ranking:
     def strengths(self, features: np.ndarray) -> np.ndarray:
         return self.scaled(features) @ self.weights
 
-    def learn(self, preferred: np.ndarray, other: np.ndarray) -> None:
-        """Fit the weights to pairs, a row each, by Newton's method."""
-        gaps = self.scaled(preferred) - self.scaled(other)
+    def learn(self, features: np.ndarray, winners: np.ndarray, losers: np.ndarray) -> None:
+        """Fit the weights to pairs of rows of ``features`` by Newton's method, a block of pairs at a time."""
+        rows = self.scaled(features)
         for _ in range(STEPS):
-            wrong = 1 / (1 + np.exp(gaps @ self.weights))
-            slope = gaps.T @ wrong / len(gaps) - PENALTY * self.weights
-            bend = (gaps * (wrong * (1 - wrong))[:, None]).T @ gaps / len(gaps) + PENALTY * np.eye(len(slope))
+            slope, bend = -PENALTY * self.weights, PENALTY * np.eye(len(self.weights))
+            for start in range(0, len(winners), BLOCK):
+                gaps = rows[winners[start:start + BLOCK]] - rows[losers[start:start + BLOCK]]
+                wrong = 1 / (1 + np.exp(gaps @ self.weights))
+                slope += gaps.T @ wrong / len(winners)
+                bend += (gaps * (wrong * (1 - wrong))[:, None]).T @ gaps / len(winners)
             self.weights = self.weights + np.linalg.solve(bend, slope)
 
 
-def learned_ranking(good: np.ndarray, bad: np.ndarray) -> Ranking:
-    """The ranking from features of good and bad documents; without both kinds all are equally strong."""
-    ranking = Ranking(np.concatenate([good, bad]))
-    if len(good) and len(bad):
-        draw = np.random.default_rng(0)
-        winners = np.concatenate([np.repeat(np.arange(len(good)), OPPONENTS), draw.integers(len(good), size=OPPONENTS * len(bad))])
-        losers = np.concatenate([draw.integers(len(bad), size=OPPONENTS * len(good)), np.repeat(np.arange(len(bad)), OPPONENTS)])
-        ranking.learn(good[winners], bad[losers])
+def learned_ranking(features: np.ndarray, good: np.ndarray) -> Ranking:
+    """The ranking from a row of ``features`` per document and whether it is ``good``.
+
+    Without both kinds all documents are equally strong.
+    """
+    ranking, kinds = Ranking(features), [np.flatnonzero(good), np.flatnonzero(~good)]
+    if all(map(len, kinds)):
+        draw, sizes = np.random.default_rng(0), [OPPONENTS * len(kind) for kind in kinds]
+        winners = np.concatenate([np.repeat(kinds[0], OPPONENTS), draw.choice(kinds[0], sizes[1])])
+        losers = np.concatenate([draw.choice(kinds[1], sizes[0]), np.repeat(kinds[1], OPPONENTS)])
+        ranking.learn(features, winners, losers)
     return ranking
 
 
@@ -106,9 +114,8 @@ def quality_scores(docs: DataFrame, labels: DataFrame, learn_from: Column, id_co
     sample = with_features(rows.join(chosen, "id"), "text").orderBy(F.xxhash64("id"), "id", "features").limit(2 * FITTED_DOCUMENTS).toArrow()
     if not sample.num_rows:
         return rows.select("id", F.lit(0.5).alias("score"))
-    features = np.stack(sample["features"].to_numpy())
-    good = sample["mark"].to_numpy() == 1
-    ranking = learned_ranking(features[good], features[~good])
+    features = sample["features"].combine_chunks().flatten().to_numpy().reshape(sample.num_rows, -1)
+    ranking = learned_ranking(features, sample["mark"].to_numpy() == 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

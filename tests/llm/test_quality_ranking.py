@@ -11,8 +11,8 @@ DOC, LABEL = "doc_id long, text string, score double, mark int", "doc_id long, q
 def test_weights_solve_the_pairwise_loss():
     """With one feature and wins on both sides, the chance of a win must match the pairs' record."""
     draw = np.random.default_rng(0)
-    good, bad = draw.normal(1, 1, (400, 1)), draw.normal(0, 1, (400, 1))
-    ranking = learned_ranking(good, bad)
+    good = np.arange(800) < 400
+    ranking = learned_ranking(draw.normal(good[:, None], 1), good)
     # Between normal values one apart with a spread of 1, the log-odds grow by 1 per unit.
     assert abs(ranking.weights[0] / ranking.spread[0] - 1) < 0.25
 
