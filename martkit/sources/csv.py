@@ -1,17 +1,18 @@
-"""Load comma-separated extract files from storage with a declared schema.
+"""Comma-separated extract files with a header line, read by position with a declared schema.
 
-Files carry one header line, no quoting (quote characters are data), ``\\N``
-or an empty field for NULL, and CR LF or LF line ends.  Columns are taken by
-position; types come from the schema, never inferred.
+``load_csv`` reads plain files without quoting: quote characters are data, ``\\N`` or an
+empty field is NULL, and lines end in CR LF or LF.
+
+``save_csv`` and ``load_quoted_csv`` keep every value exactly.  Text that holds a comma, a
+quote or a line break stands in quotes, with its quotes doubled; an empty text is a pair of
+quotes and a NULL is an empty field.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -29,11 +30,24 @@ def load_csv(spark: SparkSession, path: str | Sequence[str], schema: StructType,
     )
 
 
-def load_snapshots(spark: SparkSession, paths: Sequence[str], schema: StructType,
-                   first_day: int = 1) -> DataFrame:
-    """Load an ordered series of daily extracts, tagging each with its ``snapshot_day``."""
-    days = [
-        load_csv(spark, p, schema).select(F.lit(first_day + i).alias("snapshot_day"), "*")
-        for i, p in enumerate(paths)
-    ]
-    return reduce(DataFrame.unionByName, days)
+# No text equals it, so only an empty field without quotes is read as NULL.
+NO_TEXT = "\x00NULL\x00"
+
+
+def save_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write ``df`` as quoted files, in a folder for each value of the columns ``partition_by``."""
+    (df.write.partitionBy(*partition_by)
+     .options(header=True, escape='"', nullValue="", emptyValue='""', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+     .csv(path))
+
+
+def load_quoted_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read quoted files; a field that doesn't fit its declared type stops the load.
+
+    Columns that the folders name (``snapshot_day=2``) are taken from there.  As values may
+    hold line breaks, one task reads a whole file: large extracts should come as several.
+    """
+    rows = (spark.read.schema(schema)
+            .options(header=True, multiLine=True, lineSep="\n", escape='"', nullValue=NO_TEXT, emptyValue="", enforceSchema=True, mode="FAILFAST")
+            .csv(path))
+    return rows.select(*schema.names)

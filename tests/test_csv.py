@@ -3,11 +3,11 @@
 import os
 from decimal import Decimal
 
-from pyspark.sql.types import StructType
-
-from martkit.sources.csv import load_csv, load_snapshots
-from martkit.sources.schemas import ITEM_SNAPSHOTS, SALES_REGIONS
-from martkit.sources.store import write_table
+from martkit.plans.extracts import run_order_load_from_files
+from martkit.plans.loads import joined_incremental_load
+from martkit.sources.csv import load_csv, load_quoted_csv, save_csv
+from martkit.sources.schemas import HEADER_SNAPSHOTS, ITEM_SNAPSHOTS, SALES_REGIONS
+from martkit.sources.store import read_written
 from tests.conftest import rows
 
 
@@ -20,18 +20,29 @@ def test_crlf_nulls_and_quotes(spark, scratch_dir):
     assert got == [(1, "North"), (2, None), (3, '"Quoted'), (4, None), (5, "Trail  ")]
 
 
-def test_snapshot_round_trip(spark, scratch_dir, data_root):
-    items = spark.read.schema(ITEM_SNAPSHOTS).parquet(os.path.join(data_root, "sf0.001", "item_snapshots.parquet"))
-    paths = []
-    for day in (1, 2, 3, 4):
-        p = os.path.join(scratch_dir, f"id{day}")
-        (items.where(f"snapshot_day = {day}").drop("snapshot_day").coalesce(1).write
-         .option("header", True).option("nullValue", "\\N").option("quote", "").csv(p))
-        paths.append(p)
-    loaded = load_snapshots(spark, paths, StructType(ITEM_SNAPSHOTS.fields[1:]))
-    assert rows(loaded) == rows(items)
-    stored = write_table(loaded, os.path.join(scratch_dir, "model"), ("snapshot_day",))
-    assert rows(stored) == rows(items)
+def test_every_value_survives_quoted_files(spark, scratch_dir):
+    # Texts made up to hold whatever could be taken for a separator, a quote, a NULL or a line end.
+    texts = [None, "", " ", " a ", ",", "a,b", '"', '""', 'a"b', "\\", "\\N", '\\"', "a\nb", "\r", "a\r\nb", "\n", '"a,\r\n\\"', "NULL", "#x", "\t",
+             "\x00", "\ufeff", "\u2028", "é😀"]
+    df = spark.createDataFrame([(t, i, None if i % 3 else i, t, i % 2) for i, t in enumerate(texts * 2)],
+                               "first string, n long, gap int, last string, snapshot_day int")
+    save_csv(df.repartition(5), f"{scratch_dir}/texts", ["snapshot_day"])
+    assert rows(load_quoted_csv(spark, f"{scratch_dir}/texts", df.schema)) == rows(df)
+
+
+def test_order_load_from_files(spark, scratch_dir):
+    headers = spark.createDataFrame(
+        [(1, 7, "a,b", 1, 5, 1, "2024-05-01", ""), (2, 7, 'a"b\r\nc', 1, 5, 1, "2024-05-01", "2024-05-02"), (2, 8, None, None, None, None, "", None)],
+        HEADER_SNAPSHOTS)
+    items = spark.createDataFrame(
+        [(1, 7, 1, 3, 2, 9, "", "2024-05-01"), (1, 7, 1, 3, 2, 9, None, "2024-05-01"), (2, 7, 1, 3, 4, 9, "", "2024-05-01"), (2, 8, 1, None, 1, 1, "\\N", "")],
+        ITEM_SNAPSHOTS)
+    for name, df in (("header_snapshots", headers), ("item_snapshots", items)):
+        save_csv(df, f"{scratch_dir}/files/{name}", ["snapshot_day"])
+    model = run_order_load_from_files(spark, f"{scratch_dir}/files", f"{scratch_dir}/out")
+    assert rows(model) == rows(joined_incremental_load(headers, items)) and model.count() == 2  # order 8 carries no new stamp
+    for name, df in (("header_snapshots", headers), ("item_snapshots", items), ("joined_model", model)):
+        assert rows(read_written(spark, f"{scratch_dir}/out/{name}", df.schema)) == rows(df)
 
 
 def test_conform_schema_orders_casts_and_fills(spark):

@@ -7,7 +7,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from martkit.plans import audits, hierarchy, integrity, loads, merges, pricing, sales, uploads
+from martkit.plans import audits, hierarchy, integrity, loads, merges, pricing, sales, sales_mart, uploads
 from martkit.plans.sql import expected_names, expected_sql
 from martkit.streaming import reports, upserts
 
@@ -86,8 +86,12 @@ JOBS = {
     "price_coverage_gaps": pricing.run_price_coverage_gaps,
     "region_margin_trend": sales.run_region_margin_trend,
     "order_stamp_skew": audits.run_order_stamp_skew,
+    "sales_profit_mart": sales_mart.run_sales_profit_mart,
 }
 
+# Jobs with floating-point results, which their own tests compare within a tolerance.
+COMPARED_ELSEWHERE = {"profit_change_drivers"}
+
 # Jobs that must return exactly what another job's expected-result SQL states.
 SAME_AS = {
     "header_model_daily_merge": "header_incremental_load",
@@ -130,4 +134,4 @@ def test_job_matches_expected_sql(spark, tables, name):
 
 
 def test_every_expected_sql_has_a_job():
-    assert set(expected_names()) <= set(JOBS)
+    assert set(expected_names()) <= set(JOBS) | COMPARED_ELSEWHERE
