@@ -16,12 +16,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martkit.plans import (analytics, audits, extracts, geography_load, hierarchy, integrity, loads, merges, pricing, sales,
-                           sales_mart, uploads)
+from martkit.plans import (analytics, audits, baskets, extracts, geography_load, hierarchy, integrity, loads, merges, nightly,
+                           pricing, reconciliation, sales, sales_mart, uploads)
 from martkit.streaming import reports, upserts
 
-JOB_MODULES = [extracts, geography_load, sales, sales_mart, pricing, hierarchy, loads, merges, uploads, integrity, audits, analytics,
-               upserts, reports]
+JOB_MODULES = [extracts, geography_load, sales, sales_mart, pricing, hierarchy, loads, merges, nightly, reconciliation, baskets, uploads,
+               integrity, audits, analytics, upserts, reports]
 
 
 def find_job(name: str) -> Callable[[SparkSession, str], DataFrame]:

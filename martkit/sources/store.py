@@ -104,6 +104,7 @@ class ModelStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self.written: set[str] = set()
 
     @property
     def log_path(self) -> str:
@@ -157,25 +158,44 @@ class ModelStore:
     def commit(self, model: DataFrame | None, day: int | None, batch_id: int | None = None,
                previous: dict | None = None, extras: dict[str, DataFrame] | None = None) -> dict:
         """Write ``model`` (and side tables) as a new version, then record it in the commit log."""
-        path = f"{self.root}/v-{uuid.uuid4().hex}"
+        path = self.new_version()
         if model is not None:
             model.select(*[f.name for f in self.schema.fields]).write.parquet(f"{path}/model")
         for name, df in (extras or {}).items():
             df.write.parquet(f"{path}/{name}")
         prev = previous or {}
-        row = {
-            "seq": (prev["seq"] + 1) if previous else 1,
-            "day": day,
-            "batch_id": batch_id,
-            "model_path": path if model is not None else prev.get("model_path"),
-            "extras_path": path if extras else prev.get("extras_path"),
-            "base_batch": batch_id if model is not None else prev.get("base_batch"),
-        }
+        return self.record(
+            previous, day=day, batch_id=batch_id,
+            model_path=path if model is not None else prev.get("model_path"),
+            extras_path=path if extras else prev.get("extras_path"),
+            base_batch=batch_id if model is not None else prev.get("base_batch"),
+        )
+
+    def new_version(self) -> str:
+        """A fresh folder for a version, which becomes current once ``record`` names it."""
+        path = f"{self.root}/v-{uuid.uuid4().hex}"
+        self.written.add(path)
+        return path
+
+    def record(self, previous: dict | None, **commit: int | str | None) -> dict:
+        """Append the row that makes a written version current."""
+        row = {"seq": previous["seq"] + 1 if previous else 1} | commit
         self.spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
             self.log_path
         )
         return row
 
+    def remove_replaced(self, replaced: dict | None, current: dict) -> None:
+        """Remove the folder of a replaced version, if this store object wrote it and nothing current lies in it.
+
+        Versions of earlier runs stay, as another reader may still depend on them.
+        """
+        path = replaced and replaced["model_path"]
+        if path in self.written and path not in (current["model_path"], current["extras_path"]):
+            folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
+            self.written.remove(path)
+
     def append_changes(self, changes: DataFrame, batch_id: int, previous: dict | None,
                        extras: dict[str, DataFrame] | None = None, day: int | None = None) -> dict:
         """Store one batch of changes (a replay overwrites its own folder), then commit."""

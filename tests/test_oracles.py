@@ -7,7 +7,8 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from martkit.plans import audits, hierarchy, integrity, loads, merges, pricing, sales, sales_mart, uploads
+from martkit.plans import (audits, baskets, hierarchy, integrity, loads, merges, nightly, pricing, reconciliation, sales,
+                           sales_mart, uploads)
 from martkit.plans.sql import expected_names, expected_sql
 from martkit.streaming import reports, upserts
 
@@ -87,6 +88,9 @@ JOBS = {
     "region_margin_trend": sales.run_region_margin_trend,
     "order_stamp_skew": audits.run_order_stamp_skew,
     "sales_profit_mart": sales_mart.run_sales_profit_mart,
+    "order_models_nightly_run": nightly.run_order_models_nightly_run,
+    "joined_model_reconciliation": reconciliation.run_joined_model_reconciliation,
+    "products_ordered_together": baskets.run_products_ordered_together,
 }
 
 # Jobs with floating-point results, which their own tests compare within a tolerance.
