@@ -7,13 +7,15 @@ row indexes and Bloom filters on the document id, so that a lookup by id skips t
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,56 +26,113 @@ from martkit.sources.store import new_table_dir
 from martkit.sources.tables import table_path
 
 STRIPE_BYTES = 32 << 20
+# Bytes of text that are encoded at a time, unless a single text is longer.
+PART_BYTES = 4 << 20
 # Characters of distinct words after which a task forgets those it hasn't met since the last time.
 REMEMBERED_CHARS = 4_000_000
 MARK = "\x00"
+# Letters, then marks other than the apostrophe, which may belong to what follows.
+PLAIN_WORD = re.compile(r"([A-Za-z]+)([!-&(-/:-@\[-`{-~]*)")
+
+
+def _bytes(ids: Iterable[int]) -> bytes:
+    return array("i", ids).tobytes()
+
+
+class WordIds:
+    """Ids of words, remembered from text to text, for tokenizers that work word by word.
+
+    Such a tokenizer lower-cases text, drops white space, never joins what that parts, and
+    parts letters from marks.  So distinct words can be encoded once, and plain ones go
+    straight to the tokenizer's model.
+    """
+
+    def __init__(self, model: Tokenizer):
+        self.model, self.letters = model, model.model
+        self.mark = _bytes(model.encode(MARK, add_special_tokens=False).ids)
+        self.known: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
+        self.size = 0
+
+    def _whole(self, words: list[str]) -> list[bytes]:
+        """Few calls for many words: they stand in one text, parted by a mark that none of them holds."""
+        if len(self.mark) != 4 or any(MARK in w for w in words):
+            return [_bytes(e.ids) for e in self.model.encode_batch_fast(words, add_special_tokens=False)]
+        found = []
+        joined = [f" {MARK} ".join(words[i:i + 100]) for i in range(0, len(words), 100)]
+        for encoded in self.model.encode_batch_fast(joined, add_special_tokens=False):
+            ids = _bytes(encoded.ids)
+            ends = (4 * np.flatnonzero(np.frombuffer(ids, "<i4") == np.frombuffer(self.mark, "<i4")[0])).tolist()
+            found += [ids[a:b] for a, b in zip([0, *(e + 4 for e in ends)], [*ends, len(ids)])]
+        return found
+
+    def _encode(self, words: list[str]) -> None:
+        plain, others = [], []
+        for word in words:
+            match = PLAIN_WORD.fullmatch(word)
+            if match:
+                plain.append((word, match[1].lower(), match[2]))
+            else:
+                others.append(word)
+        others += {tail for *_, tail in plain}.difference(self.known)
+        self.known.update(zip(others, self._whole(others)))
+        for word, letters, tail in plain:
+            if letters not in self.known:
+                self.known[letters] = _bytes(token.id for token in self.letters.tokenize(letters))
+            self.known[word] = self.known[letters] + self.known[tail]
+
+    def look_up(self, words: list[str]) -> list[bytes]:
+        if self.size > REMEMBERED_CHARS:
+            self.known, self.earlier, self.size = {}, self.known, 0
+        if unmet := [w for w in words if w not in self.known]:
+            self.known.update((w, self.earlier[w]) for w in unmet if w in self.earlier)
+            self._encode([w for w in unmet if w not in self.known])
+            self.size += sum(map(len, unmet))
+        return [self.known[w] for w in words]
+
+    def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in a row, and how many each has."""
+        parts = pc.ascii_split_whitespace(texts)
+        coded = parts.flatten().dictionary_encode()
+        distinct, codes = self.look_up(coded.dictionary.to_pylist()), coded.indices.to_numpy()
+        sizes = np.fromiter(map(len, distinct), np.int64, len(distinct)) // 4
+        own = sizes[codes]
+        ends = np.concatenate([[0], np.cumsum(own)])
+        at = np.repeat((np.cumsum(sizes) - sizes)[codes] - ends[:-1], own) + np.arange(ends[-1])
+        return np.frombuffer(b"".join(distinct), "<i4")[at], np.diff(ends[parts.offsets.to_numpy()])
 
 
 @lru_cache(maxsize=2)
-def text_encoder(tokenizer: str, by_word: bool) -> Callable[[str], bytes]:
-    """Function from a text to its ids as little-endian 32-bit integers.
+def text_encoder(tokenizer: str, by_word: bool = False, names_are_text: bool = False) -> Callable[[pa.StringArray], tuple[np.ndarray, np.ndarray]]:
+    """Function from texts to their ids in a row and how many each has.
 
-    ``tokenizer`` is the content of a ``tokenizers`` file.  ``by_word`` is for tokenizers
-    that drop white space and never join what it parts: each distinct word is encoded
-    once and remembered, which gives the same ids in a fraction of the time.  The encoder
-    outlives a task, so that the next one in the same worker starts with its words.
+    ``tokenizer`` is the content of a ``tokenizers`` file.  ``by_word`` gives the same ids in
+    a fraction of the time for tokenizers that ``WordIds`` describes.  Names of special tokens
+    inside a text stand for these tokens, or with ``names_are_text`` for nothing but themselves.
+    The encoder outlives a task, so that the next one in the same worker starts with its words.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     model = Tokenizer.from_str(tokenizer)
-    model.encode_special_tokens = True  # their names inside a text are ordinary text
-    encode = lambda texts: [array("i", e.ids).tobytes() for e in model.encode_batch_fast(texts, add_special_tokens=False)]
-    mark = encode([MARK])[0]
-    if not by_word:
-        return lambda text: encode([text])[0]
-    known: dict[str, bytes] = {}
-    earlier: dict[str, bytes] = {}
-    size = 0
-
-    def encode_words(words: list[str]) -> list[bytes]:
-        """One call for all: the words stand in one text, parted by a mark that none of them holds."""
-        if len(mark) != 4 or any(MARK in w for w in words):
-            return encode(words)
-        ids = encode([f" {MARK} ".join(words)])[0]
-        ends = (4 * np.flatnonzero(np.frombuffer(ids, "<i4") == np.frombuffer(mark, "<i4")[0])).tolist()
-        return [ids[a:b] for a, b in zip([0, *(e + 4 for e in ends)], [*ends, len(ids)])]
-
-    def run(text: str) -> bytes:
-        nonlocal known, earlier, size
-        if size > REMEMBERED_CHARS:
-            known, earlier, size = {}, known, 0
-        words = text.replace("\n", " ").split(" ")
-        if unmet := {*words}.difference(known):
-            new = [w for w in unmet if w not in earlier]
-            known.update((w, earlier[w]) for w in unmet if w in earlier)
-            known.update(zip(new, encode_words(new)))
-            size += sum(map(len, unmet))
-        return b"".join(map(known.__getitem__, words))
-
-    return run
+    model.encode_special_tokens = names_are_text
+    if by_word:
+        return WordIds(model).encode
+
+    def whole(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        ids = [_bytes(e.ids) for e in model.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)]
+        return np.frombuffer(b"".join(ids), "<i4"), np.array([len(x) // 4 for x in ids], dtype=np.int64)
+
+    return whole
+
+
+def parts_by_size(batch: pa.RecordBatch, column: int, most: int = PART_BYTES) -> Iterator[pa.RecordBatch]:
+    """``batch`` in parts whose texts have about ``most`` bytes, or one text that has more."""
+    part = np.cumsum(pc.binary_length(batch.column(column)).to_numpy(zero_copy_only=False)) // most
+    ends = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
+    return (batch.slice(a, b - a) for a, b in zip(ends, ends[1:]) if b > a)
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, id_col: str = "doc_id",
-                      text_col: str = "text", by_word: bool = False) -> None:
+                      text_col: str = "text", by_word: bool = False, names_are_text: bool = False) -> None:
     """Encode every text, append ``end_id`` and write the ids to ORC files in ascending id order.
 
     Rows are ``doc_id``, ``n_tokens``, ``shard`` (files in order), ``shard_start`` (ids before
@@ -83,20 +142,19 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         tokenizer = file.read()
-    end = array("i", [end_id]).tobytes()
     rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     id_type = rows.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, shard, start = text_encoder(tokenizer, by_word), TaskContext.get().partitionId(), 0
+        encode, shard, start = text_encoder(tokenizer, by_word, names_are_text), TaskContext.get().partitionId(), 0
         for batch in batches:
-            for part in (batch.slice(i, 1000) for i in range(0, batch.num_rows, 1000)):
-                ids = [encode(text.as_py()) + end for text in part.column(1)]
-                counts = np.array([len(x) // 4 for x in ids], dtype=np.int64)
+            for part in parts_by_size(batch, 1):
+                ids, counts = encode(part.column(1))
+                ids, counts = np.insert(ids, np.cumsum(counts), end_id), counts + 1
                 ends = np.cumsum(counts)
-                lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
+                lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(ids))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(counts), pa.array(np.full(len(ids), shard, np.int32)), pa.array(start + ends - counts), lists],
+                    [part.column(0), pa.array(counts), pa.array(np.full(len(counts), shard, np.int32)), pa.array(start + ends - counts), lists],
                     ["doc_id", "n_tokens", "shard", "shard_start", "ids"])
                 start += int(ends[-1])
 
@@ -134,11 +192,12 @@ def id_checksums(tokens: DataFrame) -> DataFrame:
     return tokens.select(*kept, "ids").mapInArrow(run, f"{schema}, ids_crc32 long")
 
 
-def tokenized(docs: DataFrame, tokenizer_file: str, end_id: int, path: str | None = None, by_word: bool = False) -> DataFrame:
+def tokenized(docs: DataFrame, tokenizer_file: str, end_id: int, path: str | None = None, by_word: bool = False,
+              names_are_text: bool = False) -> DataFrame:
     """Write the token files of ``docs`` to ``path`` (or a fresh shared folder) and read them back."""
     spark = docs.sparkSession
     path = path or new_table_dir(spark, "llm/token_files")
-    write_token_files(docs, path, tokenizer_file, end_id, by_word=by_word)
+    write_token_files(docs, path, tokenizer_file, end_id, by_word=by_word, names_are_text=names_are_text)
     return read_token_files(spark, path, docs.schema["doc_id"].dataType.simpleString())
 
 

@@ -2,13 +2,15 @@
 
 import glob
 import os
+import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.orc as orc
 from tokenizers import Tokenizer
 
-from martkit.llm.token_files import id_checksums, read_token_files, run_document_token_files, text_encoder, tokenized, write_token_files
+from martkit.llm.token_files import parts_by_size, read_token_files, run_document_token_files, text_encoder, tokenized, write_token_files
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -25,13 +27,28 @@ def plain(rows):
 def test_words_and_whole_texts_give_the_same_ids():
     with open(FILE, encoding="utf-8") as file:
         content = file.read()
-    words, whole = text_encoder(content, True), text_encoder(content, False)
-    for text in ["", " ", "a \x00 b\x00c d", "It's  we'll\tGO\n\nÉté á", "a\x1cb c d e", "e ́x", "x1234 $$$ 's 's", "ΑΣ ΑΣ. ǅ", "a" * 5000]:
-        assert words(text) == whole(text)
+    texts = ["", " ", "a \x00 b\x00c d", "It's  we'll\tGO\n\nÉté á", "a\x1cb c d\x85e\u2028f", "e \u0301x", "x1234 $$$ 's 's", "ΑΣ ΑΣ. ǅ", "a" * 5000, "don't. 'tis' a.b, C++ _x_ (y) z'",
+             "<|endoftext|>", "a<|endoftext|>b", "<|startoftext|> <|EndOfText|> <|endoftext |>", "I\u0307 \u0130 ﬁ K"]
+    draw = random.Random(5)
+    texts += ["".join(draw.choices("abYZé.,'!<|>s\t 12_-\u0301", k=draw.randrange(60))) for _ in range(3000)]
+    model = Tokenizer.from_file(FILE)
+    for names_are_text in (False, True):
+        model.encode_special_tokens = names_are_text
+        want = [model.encode(text, add_special_tokens=False).ids for text in texts]
+        for by_word in (True, False):
+            ids, counts = text_encoder(content, by_word, names_are_text)(pa.array(texts))
+            assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == want
+
+
+def test_parts_cover_the_batch_in_order():
+    batch = pa.RecordBatch.from_pydict({"n": list(range(9)), "text": ["a" * n for n in (0, 3, 50, 0, 4, 4, 4, 12, 0)]})
+    parts = list(parts_by_size(batch, 1, 10))
+    assert pa.Table.from_batches(parts).to_pydict() == batch.to_pydict() and 3 < len(parts) < 9
+    assert not list(parts_by_size(batch.slice(0, 0), 1))
 
 
 def test_round_trip_of_odd_rows(spark, scratch_dir):
-    rows = [(5, "Some text"), (None, "no id"), (2, None), (7, ""), (3, "long words " * 30000), (5, "Some text"), (5, "A first text"), (-4, "x\ny")]
+    rows = [(5, "Some text"), (None, "no id"), (2, None), (7, ""), (3, "long words " * 30000), (5, "Some text"), (5, "A first text"), (-4, "x\ny"), (8, "<|endoftext|> hi")]
     docs = spark.createDataFrame([(*r, "z") for r in rows], "doc_id long, text string, ids string")
     for by_word in (True, False):
         got = [tuple(r) for r in tokenized(docs, FILE, 1, by_word=by_word).orderBy("start").collect()]
