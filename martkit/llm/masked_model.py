@@ -2,9 +2,10 @@
 
 Each word is predicted from the two words on either side.  The sum of the logarithms of
 these probabilities is the document's pseudo-likelihood.  A small network tells units
-apart: frequent words stand for themselves and others for their ending.  A word's
-probability is that of its unit times the word's share of the unit, as counted over all
-documents.  The network learns from every word of every document once: each round takes
+apart: frequent words stand for themselves and others for their ending.  It predicts in two
+steps, first a group of units and then the unit in its group, which costs little more for many
+units than for few.  A word's probability is that of its unit times the word's share of the
+unit, as counted over all documents.  The network learns from every word of every document once: each round takes
 a part of the documents, each task trains on its own, and the averaged weights start the
 next round.
 """
@@ -25,7 +26,9 @@ from pyspark.sql import functions as F
 from martkit.llm.components import stored
 from martkit.sources.tables import table_path
 
-WORDS, ENDINGS = 160, 95
+WORDS, ENDINGS = 320, 191
+# Units of a group.
+MEMBERS = 32
 # At most so many words keep their own count, the most frequent ones; tasks hold them in memory.
 COUNTED_WORDS = 1_000_000
 SIDE = 2
@@ -75,63 +78,70 @@ def read_units(units: Units, text: str | None) -> np.ndarray:
     return np.fromiter(map(units.__getitem__, words), dtype=np.int32, count=len(words))
 
 
-@dataclass
 class WindowNetwork:
     """Weights of the network, as one flat array with named parts."""
 
-    size: int  # number of units; the number after the last one stands beyond a text's ends
-    flat: np.ndarray
+    def __init__(self, size: int, flat: np.ndarray | None = None):
+        """``size`` is the number of units; the number after the last one stands beyond a text's ends."""
+        self.size, self.groups = size, -(-size // MEMBERS)
+        self.flat = np.zeros(sum(map(np.prod, self._shapes())), np.float32) if flat is None else flat
+        self.vectors, self.inner, self.bias, self.outer, self.base, self.to_group, self.group_base = self._parts(self.flat)
 
     @classmethod
     def fresh(cls, size: int) -> WindowNetwork:
-        network = cls(size, np.zeros((size + 1) * VECTOR + 2 * SIDE * VECTOR * HIDDEN + HIDDEN + HIDDEN * size + size, np.float32))
+        network = cls(size)
         draw = np.random.default_rng(0)
-        for part in network.parts()[:2]:
+        for part in (network.vectors, network.inner):
             part[:] = draw.normal(0, 0.3, part.shape)
+        network.base[size:] = -30  # the last group's places without a unit
         return network
 
-    def parts(self, flat: np.ndarray | None = None) -> list[np.ndarray]:
-        shapes = [(self.size + 1, VECTOR), (VECTOR, 2 * SIDE * HIDDEN), (HIDDEN,), (HIDDEN, self.size), (self.size,)]
-        ends = np.cumsum([int(np.prod(s)) for s in shapes])
-        return [part.reshape(s) for part, s in zip(np.split(self.flat if flat is None else flat, ends[:-1]), shapes)]
-
-    def table(self) -> np.ndarray:
-        """What each unit adds to the hidden layer from each place; a row for each unit and place."""
-        vectors, inner, *_ = self.parts()
-        return (vectors @ inner).reshape(-1, HIDDEN)
-
-    def scores(self, around: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Score of every unit given the units ``around`` it, at most 0, and the hidden layer."""
-        _, _, bias, outer, base = self.parts()
-        hidden = np.tanh(sum(table[around[:, s] * (2 * SIDE) + s] for s in range(2 * SIDE)) + bias)
-        scores = hidden @ outer
-        scores += base
-        scores -= scores.max(axis=1, keepdims=True)
-        return scores, hidden
-
-    def log_chances(self, around: np.ndarray, truth: np.ndarray, table: np.ndarray | None = None) -> np.ndarray:
+    def _shapes(self) -> list[tuple[int, ...]]:
+        outputs = self.groups * MEMBERS
+        return [(self.size + 1, VECTOR), (2 * SIDE * VECTOR, HIDDEN), (HIDDEN,), (HIDDEN, outputs), (outputs,), (HIDDEN, self.groups), (self.groups,)]
+
+    def _parts(self, flat: np.ndarray) -> list[np.ndarray]:
+        ends = np.cumsum([int(np.prod(s)) for s in self._shapes()])
+        return [part.reshape(s) for part, s in zip(np.split(flat, ends[:-1]), self._shapes())]
+
+    def scores(self, around: np.ndarray, truth: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+        """Input and hidden layer, and for both steps the scores, at most 0, and the place of the truth.
+
+        The steps choose among all groups, and among the units of the truth's group.
+        """
+        seen = self.vectors[around].reshape(len(truth), -1)
+        hidden = np.tanh(seen @ self.inner + self.bias)
+        group, member = np.divmod(truth, MEMBERS)
+        units = (hidden @ self.outer).reshape(-1, self.groups, MEMBERS)[np.arange(len(truth)), group] + self.base.reshape(-1, MEMBERS)[group]
+        steps = [(hidden @ self.to_group + self.group_base, group), (units, member)]
+        for scores, _ in steps:
+            scores -= scores.max(axis=1, keepdims=True)
+        return seen, hidden, steps
+
+    def log_chances(self, around: np.ndarray, truth: np.ndarray) -> np.ndarray:
         """Log-probability of each unit of ``truth`` given the units ``around`` it."""
-        scores, _ = self.scores(around, self.table() if table is None else table)
-        own = scores[np.arange(len(truth)), truth]
-        return own - np.log(np.exp(scores, out=scores).sum(axis=1))
+        rows, total = np.arange(len(truth)), 0
+        for scores, place in self.scores(around, truth)[2]:
+            total = total + scores[rows, place] - np.log(np.exp(scores).sum(axis=1))
+        return total
 
     def slope(self, around: np.ndarray, truth: np.ndarray) -> np.ndarray:
         """Gradient of the mean log-probability of ``truth``."""
-        vectors, inner, _, outer, _ = self.parts()
-        miss, hidden = self.scores(around, self.table())
-        np.exp(miss, out=miss)
-        miss *= -1 / (len(truth) * miss.sum(axis=1, keepdims=True))
-        miss[np.arange(len(truth)), truth] += 1 / len(truth)
-        below = miss @ outer.T * (1 - hidden**2)
-        out = np.zeros_like(self.flat)
-        d_vectors, d_inner, d_bias, d_outer, d_base = self.parts(out)
-        d_outer[:], d_base[:], d_bias[:] = hidden.T @ miss, miss.sum(axis=0), below.sum(axis=0)
-        # Slopes of the table: those of the hidden layer, added up by unit and place.
-        cells = ((around * (2 * SIDE) + np.arange(2 * SIDE)) * HIDDEN)[:, :, None] + np.arange(HIDDEN)
-        slopes = np.broadcast_to(below[:, None], cells.shape).ravel()
-        by_unit = np.bincount(cells.ravel(), slopes, (self.size + 1) * inner.shape[1]).reshape(self.size + 1, -1).astype(below.dtype)
-        d_inner[:], d_vectors[:] = vectors.T @ by_unit, by_unit @ inner.T
-        return out
+        n, rows = len(truth), np.arange(len(truth))
+        seen, hidden, steps = self.scores(around, truth)
+        for miss, place in steps:
+            np.exp(miss, out=miss)
+            miss *= -1 / (n * miss.sum(axis=1, keepdims=True))
+            miss[rows, place] += 1 / n
+        (groups, group), (units, _) = steps
+        outputs = np.zeros((n, self.groups, MEMBERS), units.dtype)
+        outputs[rows, group] = units
+        outputs = outputs.reshape(n, -1)
+        below = (outputs @ self.outer.T + groups @ self.to_group.T) * (1 - hidden**2)
+        cells = (around * VECTOR)[:, :, None] + np.arange(VECTOR)
+        by_unit = np.bincount(cells.ravel(), (below @ self.inner.T).ravel(), self.vectors.size)
+        parts = [by_unit, seen.T @ below, below.sum(axis=0), hidden.T @ outputs, outputs.sum(axis=0), hidden.T @ groups, groups.sum(axis=0)]
+        return np.concatenate([part.ravel() for part in parts], dtype=self.flat.dtype, casting="same_kind")
 
     def learn(self, around: np.ndarray, truth: np.ndarray, power: np.ndarray, rate: float = 0.05, batch: int = 256) -> None:
         """Follow the gradient; ``power`` adds up its squares and goes on from call to call."""
@@ -256,7 +266,7 @@ def score_documents(docs: DataFrame, vocabulary: Vocabulary, network: WindowNetw
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, table = vocabulary.entries(), network.table()
+        known = vocabulary.entries()
         for batch in batches:
             sums, sizes = np.zeros(batch.num_rows), np.zeros(batch.num_rows, np.int64)
 
@@ -268,7 +278,7 @@ def score_documents(docs: DataFrame, vocabulary: Vocabulary, network: WindowNetw
                     yield vocabulary.unit[entries]
 
             for places, truth, around in masked_words(units(), network.size):
-                sums += np.bincount(places, network.log_chances(around, truth, table), batch.num_rows)
+                sums += np.bincount(places, network.log_chances(around, truth), batch.num_rows)
             mean = pa.array(sums / np.maximum(sizes, 1), mask=sizes == 0)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes), pa.array(sums), mean], ["id", "n_words", "log_likelihood", "per_word"])
 

@@ -1,18 +1,20 @@
 """Masked model: gradient, sums over whole texts and better scores for text of one language."""
 
 import random
+from collections import Counter
 from dataclasses import replace
 
 import numpy as np
 import pytest
 
-from martkit.llm.masked_model import Units, WindowNetwork, count_words, learn_network, learn_vocabulary, learned_weights, masked_words, read_units, score_documents
+from martkit.llm.masked_model import MEMBERS, WORDS, Units, WindowNetwork, count_words, learn_network, learn_vocabulary, learned_weights, masked_words, read_units, run_document_scores, score_documents
 
 
 def test_gradient():
-    network = WindowNetwork.fresh(7)
-    network.flat = network.flat.astype(np.float64) + np.random.default_rng(1).normal(0, 0.1, len(network.flat))
-    around, truth = np.array([[0, 1, 2, 7], [7, 7, 3, 3], [6, 5, 4, 0]]), np.array([1, 6, 2])
+    flat = WindowNetwork.fresh(40).flat.astype(np.float64)
+    network = WindowNetwork(40, flat + np.random.default_rng(1).normal(0, 0.1, len(flat)))
+    around, truth = np.array([[0, 1, 2, 40], [40, 40, 33, 3], [6, 5, 4, 0]]), np.array([1, 36, 2])
+    assert sum(np.exp(network.log_chances(around[:1], np.array([unit])))[0] for unit in range(40)) == pytest.approx(1)
     value = lambda: network.log_chances(around, truth).mean()
     slope, before = network.slope(around, truth), value()
     for i in range(0, len(network.flat), 41):
@@ -52,7 +54,7 @@ def test_odd_rows_and_long_texts(spark):
 
 
 def test_every_word_has_its_own_probability(spark):
-    frequent = [f"w{i}" for i in range(160)] * 9
+    frequent = [f"w{i}" for i in range(WORDS)] * 9
     texts = [" ".join(frequent), "walking walking walking talking jumping ~ng odd"]
     counts = count_words(spark.createDataFrame([(t,) for t in texts], "text string"), "text")
     for most in (100, 1, 0):
@@ -88,3 +90,31 @@ def test_every_word_is_learned_from_once(spark):
     units = {"the": 1, "word": 2}
     seen = [learned_weights(docs, units, WindowNetwork.fresh(3), turn, 3).where("place = 0").groupBy().sum("seen").first()[0] for turn in range(3)]
     assert sum(seen) == sum(2 * n + 1 for n in range(40)) and min(seen) > 0
+
+
+def test_documents_equal_a_plain_sum(spark, data_root):
+    """The registered scores against single words scored one by one with the same model."""
+    folder = f"{data_root}/sf0.001"
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    vocabulary, network = learn_network(docs)
+    texts = [(r.doc_id, (r.text or "").lower().split()) for r in docs.collect()]
+    counts = Counter(w for _, words in texts for w in words)
+    number = lambda w: vocabulary.units.get(w, vocabulary.units.get(" " + w[-2:], 0))
+    rest = Counter()
+    for word, n in counts.items():
+        rest[number(word)] += n
+    softmax = lambda x: np.exp(x - x.max()) / np.exp(x - x.max()).sum()
+
+    def chance(words, at):
+        near = [number(words[i]) if 0 <= i < len(words) else network.size for i in (at - 2, at - 1, at + 1, at + 2)]
+        hidden = np.tanh(np.concatenate([network.vectors[u] for u in near]) @ network.inner + network.bias)
+        group, member = divmod(number(words[at]), MEMBERS)
+        own = slice(group * MEMBERS, (group + 1) * MEMBERS)
+        unit = softmax(hidden @ network.to_group + network.group_base)[group] * softmax(hidden @ network.outer[:, own] + network.base[own])[member]
+        return unit * (1 if words[at] in vocabulary.units else counts[words[at]] / (rest[number(words[at])] + 1))
+
+    got = {r.doc_id: r for r in run_document_scores(spark, folder).collect()}
+    assert len(got) == len(texts)
+    for doc, words in [t for t in texts if len(t[1]) < 300][:60]:
+        assert got[doc].n_words == len(words)
+        assert got[doc].log_likelihood == pytest.approx(sum(np.log(chance(words, at)) for at in range(len(words))), rel=1e-3)
