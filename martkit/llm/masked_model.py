@@ -93,57 +93,66 @@ class WindowNetwork:
         draw = np.random.default_rng(0)
         for part in (network.vectors, network.inner):
             part[:] = draw.normal(0, 0.3, part.shape)
-        network.base[size:] = -30  # the last group's places without a unit
+        network.base.ravel()[size:] = -30  # the last group's places without a unit
         return network
 
     def _shapes(self) -> list[tuple[int, ...]]:
-        outputs = self.groups * MEMBERS
-        return [(self.size + 1, VECTOR), (2 * SIDE * VECTOR, HIDDEN), (HIDDEN,), (HIDDEN, outputs), (outputs,), (HIDDEN, self.groups), (self.groups,)]
+        return [(self.size + 1, VECTOR), (2 * SIDE * VECTOR, HIDDEN), (HIDDEN,), (self.groups, HIDDEN, MEMBERS), (self.groups, MEMBERS), (HIDDEN, self.groups), (self.groups,)]
 
     def _parts(self, flat: np.ndarray) -> list[np.ndarray]:
         ends = np.cumsum([int(np.prod(s)) for s in self._shapes()])
         return [part.reshape(s) for part, s in zip(np.split(flat, ends[:-1]), self._shapes())]
 
-    def scores(self, around: np.ndarray, truth: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
-        """Input and hidden layer, and for both steps the scores, at most 0, and the place of the truth.
+    def scores(self, around: np.ndarray, truth: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[tuple[np.ndarray, np.ndarray]], list[tuple[int, slice]]]:
+        """Input and hidden layer, for both steps the scores, at most 0, and the place of the truth, and each group's rows.
 
-        The steps choose among all groups, and among the units of the truth's group.
+        The steps choose among all groups, and among the units of the truth's group.  ``truth``
+        is in ascending order, so that the rows of a group lie together.
         """
         seen = self.vectors[around].reshape(len(truth), -1)
         hidden = np.tanh(seen @ self.inner + self.bias)
         group, member = np.divmod(truth, MEMBERS)
-        units = (hidden @ self.outer).reshape(-1, self.groups, MEMBERS)[np.arange(len(truth)), group] + self.base.reshape(-1, MEMBERS)[group]
+        ends = np.searchsorted(group, np.arange(self.groups + 1)).tolist()
+        own = [(g, slice(a, b)) for g, (a, b) in enumerate(zip(ends, ends[1:])) if b > a]
+        units = self.base[group]
+        for g, rows in own:
+            units[rows] += hidden[rows] @ self.outer[g]
         steps = [(hidden @ self.to_group + self.group_base, group), (units, member)]
         for scores, _ in steps:
             scores -= scores.max(axis=1, keepdims=True)
-        return seen, hidden, steps
+        return seen, hidden, steps, own
 
     def log_chances(self, around: np.ndarray, truth: np.ndarray) -> np.ndarray:
         """Log-probability of each unit of ``truth`` given the units ``around`` it."""
-        rows, total = np.arange(len(truth)), 0
-        for scores, place in self.scores(around, truth)[2]:
-            total = total + scores[rows, place] - np.log(np.exp(scores).sum(axis=1))
-        return total
+        order, rows = np.argsort(truth), np.arange(len(truth))
+        found = np.zeros(len(truth))
+        for scores, place in self.scores(around[order], truth[order])[2]:
+            found[order] += scores[rows, place] - np.log(np.exp(scores).sum(axis=1))
+        return found
 
     def slope(self, around: np.ndarray, truth: np.ndarray) -> np.ndarray:
         """Gradient of the mean log-probability of ``truth``."""
-        n, rows = len(truth), np.arange(len(truth))
-        seen, hidden, steps = self.scores(around, truth)
+        order, rows = np.argsort(truth), np.arange(len(truth))
+        around = around[order]
+        seen, hidden, steps, own = self.scores(around, truth[order])
         for miss, place in steps:
             np.exp(miss, out=miss)
-            miss *= -1 / (n * miss.sum(axis=1, keepdims=True))
-            miss[rows, place] += 1 / n
-        (groups, group), (units, _) = steps
-        outputs = np.zeros((n, self.groups, MEMBERS), units.dtype)
-        outputs[rows, group] = units
-        outputs = outputs.reshape(n, -1)
-        below = (outputs @ self.outer.T + groups @ self.to_group.T) * (1 - hidden**2)
+            miss *= -1 / (len(truth) * miss.sum(axis=1, keepdims=True))
+            miss[rows, place] += 1 / len(truth)
+        (groups, _), (units, _) = steps
+        below = groups @ self.to_group.T
+        out = np.zeros_like(self.flat)
+        d_vectors, d_inner, d_bias, d_outer, d_base, d_to_group, d_group_base = self._parts(out)
+        for g, held in own:
+            below[held] += units[held] @ self.outer[g].T
+            d_outer[g], d_base[g] = hidden[held].T @ units[held], units[held].sum(axis=0)
+        below *= 1 - hidden**2
         cells = (around * VECTOR)[:, :, None] + np.arange(VECTOR)
-        by_unit = np.bincount(cells.ravel(), (below @ self.inner.T).ravel(), self.vectors.size)
-        parts = [by_unit, seen.T @ below, below.sum(axis=0), hidden.T @ outputs, outputs.sum(axis=0), hidden.T @ groups, groups.sum(axis=0)]
-        return np.concatenate([part.ravel() for part in parts], dtype=self.flat.dtype, casting="same_kind")
+        d_vectors[:] = np.bincount(cells.ravel(), (below @ self.inner.T).ravel(), d_vectors.size).reshape(d_vectors.shape)
+        d_inner[:], d_bias[:], d_to_group[:], d_group_base[:] = seen.T @ below, below.sum(axis=0), hidden.T @ groups, groups.sum(axis=0)
+        return out
 
-    def learn(self, around: np.ndarray, truth: np.ndarray, power: np.ndarray, rate: float = 0.05, batch: int = 256) -> None:
+    def learn(self, around: np.ndarray, truth: np.ndarray, power: np.ndarray, rate: float = 0.05, batch: int = 512) -> None:
         """Follow the gradient; ``power`` adds up its squares and goes on from call to call."""
         for start in range(0, len(truth), batch):
             step = self.slope(around[start:start + batch], truth[start:start + batch])

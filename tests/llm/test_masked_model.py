@@ -109,8 +109,7 @@ def test_documents_equal_a_plain_sum(spark, data_root):
         near = [number(words[i]) if 0 <= i < len(words) else network.size for i in (at - 2, at - 1, at + 1, at + 2)]
         hidden = np.tanh(np.concatenate([network.vectors[u] for u in near]) @ network.inner + network.bias)
         group, member = divmod(number(words[at]), MEMBERS)
-        own = slice(group * MEMBERS, (group + 1) * MEMBERS)
-        unit = softmax(hidden @ network.to_group + network.group_base)[group] * softmax(hidden @ network.outer[:, own] + network.base[own])[member]
+        unit = softmax(hidden @ network.to_group + network.group_base)[group] * softmax(hidden @ network.outer[group] + network.base[group])[member]
         return unit * (1 if words[at] in vocabulary.units else counts[words[at]] / (rest[number(words[at])] + 1))
 
     got = {r.doc_id: r for r in run_document_scores(spark, folder).collect()}
