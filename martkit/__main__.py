@@ -17,10 +17,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from martkit.plans import (analytics, audits, baskets, extracts, geography_load, hierarchy, integrity, loads, merges, nightly,
-                           pricing, reconciliation, sales, sales_mart, uploads)
+                           orders, pricing, reconciliation, sales, sales_mart, uploads)
 from martkit.streaming import reports, upserts
 
-JOB_MODULES = [extracts, geography_load, sales, sales_mart, pricing, hierarchy, loads, merges, nightly, reconciliation, baskets, uploads,
+JOB_MODULES = [extracts, geography_load, sales, sales_mart, pricing, hierarchy, loads, merges, nightly, reconciliation, orders, baskets, uploads,
                integrity, audits, analytics, upserts, reports]
 
 

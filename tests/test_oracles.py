@@ -7,8 +7,8 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from martkit.plans import (audits, baskets, hierarchy, integrity, loads, merges, nightly, pricing, reconciliation, sales,
-                           sales_mart, uploads)
+from martkit.plans import (audits, baskets, hierarchy, integrity, loads, merges, nightly, orders, pricing, reconciliation,
+                           sales, sales_mart, uploads)
 from martkit.plans.sql import expected_names, expected_sql
 from martkit.streaming import reports, upserts
 
@@ -91,6 +91,8 @@ JOBS = {
     "order_models_nightly_run": nightly.run_order_models_nightly_run,
     "joined_model_reconciliation": reconciliation.run_joined_model_reconciliation,
     "products_ordered_together": baskets.run_products_ordered_together,
+    "order_profit": orders.run_order_profit,
+    "customer_retention": orders.run_customer_retention,
 }
 
 # Jobs with floating-point results, which their own tests compare within a tolerance.
