@@ -217,7 +217,11 @@ def _search(block: ItemBlock):
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id",
                       item_text_col: str = "text", window: int = WINDOW_WORDS, block_words: int = BLOCK_WORDS) -> DataFrame:
-    """``docs`` without the rows in which a benchmark window occurs; all columns and other rows stay."""
+    """``docs`` without the rows in which a benchmark window occurs; all columns and other rows stay.
+
+    Null and empty texts hold no window.  A benchmark of several blocks is searched for block by
+    block, and what is left is written in between, so that only one block is held at a time.
+    """
     place = docs.columns.index(text_col)
 
     def keep(block: ItemBlock):
@@ -228,8 +232,8 @@ def without_benchmark(docs: DataFrame, benchmark: DataFrame, text_col: str = "te
 
         return run
 
-    for block in item_blocks(benchmark, item_col, item_text_col, window, block_words):
-        docs = docs.mapInArrow(keep(block), docs.schema)
+    for number, block in enumerate(item_blocks(benchmark, item_col, item_text_col, window, block_words)):
+        docs = (stored(docs, "without_benchmark") if number else docs).mapInArrow(keep(block), docs.schema)
     return docs
 
 

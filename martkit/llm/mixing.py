@@ -17,8 +17,9 @@ from martkit.operators.joins import bounded_broadcast
 from martkit.sources.tables import table_path
 
 MOST_COPIES = 3
-# Ranks are told apart to one part in so many; a source is cut at the nearest such step.
-RANK_STEPS = 1024
+# Steps per doubling of the rank; a source is cut at the nearest step, which holds at most 0.14% of its documents
+# if all have the same odds.
+RANK_STEPS = 128
 
 
 def word_count(text: Column) -> Column:
@@ -76,10 +77,10 @@ def mix_copies(docs: DataFrame, weights: DataFrame, id_col: str = "doc_id", text
     ratio = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     targets = stored(targets.withColumn("whole", F.floor(ratio)).withColumn("chance", ratio - F.col("whole")), "mix_targets")
     ranked = (rows.withColumnRenamed("source", "own").join(bounded_broadcast(targets), F.col("own").eqNullSafe(F.col("source"))))
-    # Pareto rank q = draw odds / inclusion odds, written as q / (1 + q) to lie between 0 and 1.
+    # Pareto rank = random odds / inclusion odds.  Its logarithm makes steps equally fine at every scale of the factors.
     random_odds = F.col("draw") * (1 - F.col("chance"))
     own_odds = (1 - F.col("draw")) * F.col("chance") * F.col("factor")
-    ranked = ranked.withColumn("step", F.least(F.floor(random_odds / (random_odds + own_odds) * RANK_STEPS), F.lit(RANK_STEPS - 1)))
+    ranked = ranked.withColumn("step", F.floor((F.log2(random_odds) - F.log2(own_odds)) * RANK_STEPS))
     order = Window.partitionBy("source").orderBy("step")
     steps = ranked.groupBy("source", "step").agg(F.sum("size").alias("words"))
     middle = F.sum("words").over(order) - F.col("words") / 2
@@ -100,7 +101,11 @@ def mixed_documents(docs: DataFrame, weights: DataFrame, **settings) -> DataFram
 
 
 def run_document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document enter a mix in which sources weigh 5, 2, 1 and so on."""
+    """How many words of each document enter a mix in which sources weigh 5, 2, 1 and so on.
+
+    Within a source, the odds of a document's last copy grow with the logarithm of its length.
+    """
     docs = spark.read.parquet(table_path(data_dir, "documents"))
-    mix = mix_copies(docs, cyclic_weights(docs, "source", (5, 2, 1)))
+    docs = docs.withColumn("odds", F.log2(F.coalesce(F.length("text"), F.lit(0)) + 2))
+    mix = mix_copies(docs, cyclic_weights(docs, "source", (5, 2, 1)), odds_col="odds")
     return mix.select("row.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies")

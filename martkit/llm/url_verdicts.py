@@ -26,6 +26,8 @@ RULES = [
     ("com", "/fr/", "allow"),
     ("com", "/de/", "block"),
 ]
+# "../" in a link is followed up to so many folders.
+UPWARD_STEPS = 4
 
 
 def _after_scheme(url: Column) -> Column:
@@ -58,14 +60,25 @@ def rule_verdicts(urls: DataFrame, rules: DataFrame) -> DataFrame:
     return fits.groupBy("url").agg(best.alias("best")).select("url", "best.rule", "best.verdict")
 
 
+def resolved_link(url: Column, link: Column) -> Column:
+    """The address that ``link`` means on the page ``url``: absolute, or relative to its scheme, site, page or folder."""
+    site, path = F.regexp_extract(url, "^[^:]*://[^/?#]*", 0), url_path(url)
+    folder = F.concat(site, F.coalesce(F.nullif(F.regexp_extract(path, "^.*/", 0), F.lit("")), F.lit("/")))
+    whole = (F.when(link.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), link).when(link.startswith("//"), F.concat(F.regexp_extract(url, "^[^:]*:", 0), link))
+             .when(link.startswith("/"), F.concat(site, link)).when(link.startswith("?"), F.concat(site, path, link))
+             .when(link.startswith("#"), url).otherwise(F.concat(folder, F.regexp_replace(link, "^([.]/)+", ""))))
+    for _ in range(UPWARD_STEPS):
+        whole = F.regexp_replace(whole, "(?<=[^/:]/)(?![.][.]/)[^/?#]+/[.][.]/", "")
+    return whole
+
+
 def declared_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """``(url, other)``: canonical links and refresh redirects that pages declare in their HTML."""
     html, url = F.col(html_col), F.col(url_col)
     canonical = F.regexp_extract(F.regexp_extract(html, "(?i)<link\\s[^>]*rel\\s*=\\s*[\"']?canonical[^>]*>", 0), "(?i)href\\s*=\\s*[\"']?([^\"'\\s>]+)", 1)
     refresh = F.regexp_extract(F.regexp_extract(html, "(?i)<meta\\s[^>]*http-equiv\\s*=\\s*[\"']?refresh[^>]*>", 0), "(?i)url\\s*=\\s*[\"']?([^\"'\\s>]+)", 1)
     links = pages.select(url.alias("url"), F.explode(F.array(canonical, refresh)).alias("other")).where("other <> ''")
-    site = F.regexp_extract("url", "^[^:]*://[^/?#]*", 0)
-    return links.select("url", F.when(F.col("other").startswith("/"), F.concat(site, "other")).otherwise(F.col("other")).alias("other"))
+    return links.select("url", resolved_link(F.col("url"), F.replace("other", F.lit("&amp;"), F.lit("&"))).alias("other"))
 
 
 def usual_redirects(urls: DataFrame, url_col: str = "url") -> DataFrame:

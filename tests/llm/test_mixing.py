@@ -4,6 +4,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from martkit.llm.mixing import cyclic_weights, mix_copies, mixed_documents, run_document_mix
 
@@ -70,3 +71,14 @@ def test_odd_rows(spark):
     taken = mixed_documents(docs, weights)
     assert taken.columns == docs.columns and taken.count() == sum(r.copies for r in got)
     assert mixed_documents(docs.limit(0), weights.limit(0)).count() == 0
+
+
+def test_scale_of_the_odds_doesnt_matter(spark):
+    rows = [(i, "one two", "s" if i % 2 else "t", 1.0 + i % 7) for i in range(8000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, odds double")
+    weights = spark.createDataFrame([("s", 3.0), ("t", 1.0)], "source string, weight double")
+    for scale in (1e-6, 1.0, 5000.0):
+        mix = mix_copies(docs.withColumn("odds", F.col("odds") * scale), weights, odds_col="odds")
+        found = mix.groupBy("row.source").agg(F.sum(F.col("size") * F.col("copies")).alias("taken"), F.first("target").alias("target"),
+                                              F.corr("row.odds", "copies").alias("pull")).collect()
+        assert all(abs(r.taken - r.target) < 0.01 * r.target and r.pull > 0.1 for r in found) and len(found) == 2

@@ -2,6 +2,8 @@
 
 import re
 
+import pytest
+
 from martkit.llm.url_verdicts import RULES, declared_links, judge_urls, run_page_verdicts, usual_redirects
 
 RULE_COLUMNS = "host string, path string, verdict string"
@@ -46,3 +48,18 @@ def test_links_of_pages(spark):
     forms = ["http://www.A.com/x/?utm_source=f", "https://m.a.com/x?utm_a=1&b=2#top", "https://a.com/x", None, "a.com"]
     links = usual_redirects(spark.createDataFrame([(f,) for f in forms], "url string")).collect()
     assert {r.url: r.other for r in links} == {forms[0]: "https://a.com/x", forms[1]: "https://a.com/x?b=2"}
+
+
+@pytest.mark.parametrize("link, address", [
+    ("https://b.org/x?a=1", "https://b.org/x?a=1"), ("//b.org/y", "http://b.org/y"), ("/top", "http://a.com/top"), ("index.html", "http://a.com/d/e/index.html"),
+    ("./z", "http://a.com/d/e/z"), ("../z", "http://a.com/d/z"), ("../../z", "http://a.com/z"), ("?q=2", "http://a.com/d/e/f?q=2"), ("#part", "http://a.com/d/e/f?q=1"),
+    ("/s?a=1&amp;b=2", "http://a.com/s?a=1&b=2"), ("y" * 100_000, "http://a.com/d/e/" + "y" * 100_000)])
+def test_declared_links_are_resolved(spark, link, address):
+    pages = spark.createDataFrame([("http://a.com/d/e/f?q=1", f'<link rel="canonical" href="{link}">')], "url string, html string")
+    assert [r.other for r in declared_links(pages).collect()] == [address]
+
+
+def test_relative_links_of_two_sites_stay_apart(spark):
+    html = '<meta http-equiv="refresh" content="0; url=index.html">'
+    pages = spark.createDataFrame([(u, html) for u in ("http://a.com", "http://b.com/x/")], "url string, html string")
+    assert {r.other for r in declared_links(pages).collect()} == {"http://a.com/index.html", "http://b.com/x/index.html"}
