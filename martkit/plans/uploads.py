@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,30 +12,33 @@ from martkit.plans.sales import region_year_profit
 from martkit.sources.store import new_table_dir, write_table
 from martkit.sources.tables import read_table
 from martkit.sources.uploads import (
+    FILE_KINDS,
     HEADER_FILES,
     ITEM_FILES,
     PRICE_FILES,
     REVENUE_FILES,
     FileKind,
     parse_lines,
-    rejected_lines,
 )
 
 
-def write_parsed(lines: DataFrame, kind: FileKind, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Parse the lines of one file kind once into a table and return its accepted rows.
+def parsed_table(lines: DataFrame, kind: FileKind, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Parse the lines of one file kind once into a table with the folders ``accepted=true`` and ``accepted=false``.
 
-    The folder ``accepted=false`` of the table is the quarantine: the rejected lines as
-    they came, with the reason.  Rows are gathered by partition before the write, so
-    that the number of files follows the size of the data.
+    Rejected rows keep their line as it came, with the reason.  Rows are gathered by
+    partition before the write, so that the number of files follows the size of the data.
     """
     accepted = F.col("reason").isNull()
     parsed = parse_lines(lines, kind).withColumns(
         {c: F.when(accepted, F.col(c)) for c in partition_by}
         | {"line": F.when(~accepted, F.col("line")), "accepted": accepted})
     folders = ("accepted", *partition_by)
-    table = write_table(parsed.hint("rebalance", *folders), path, folders)
-    return table.where("accepted").drop("line", "reason", "accepted")
+    return write_table(parsed.hint("rebalance", *folders), path, folders)
+
+
+def write_parsed(lines: DataFrame, kind: FileKind, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """The accepted rows of one file kind, stored together with its rejected lines."""
+    return parsed_table(lines, kind, path, partition_by).where("accepted").drop("line", "reason", "accepted")
 
 
 def _ingest(spark: SparkSession, data_dir: str, kind: FileKind, name: str, partition_by: tuple[str, ...],
@@ -63,9 +68,15 @@ def run_ingest_item_files(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def run_upload_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Every rejected line of the four file kinds with its reason, written as a table."""
+    """Every rejected line of the four file kinds with its reason, in a table beside the accepted rows.
+
+    Each kind's rows are parsed once into a table of their own, from which the quarantine is taken.
+    """
     lines = read_table(spark, data_dir, "upload_lines")
-    return write_table(rejected_lines(lines), output_dir or new_table_dir(spark, "upload_quarantine"))
+    root = output_dir or new_table_dir(spark, "upload_quarantine")
+    tables = [parsed_table(lines, kind, f"{root}/{kind.name}") for kind in FILE_KINDS]
+    rejected = [table.where("not accepted").select("file_name", "line_no", "line", "reason") for table in tables]
+    return write_table(reduce(DataFrame.unionByName, rejected), f"{root}/quarantine")
 
 
 def run_sales_report_from_uploads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

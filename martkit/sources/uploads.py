@@ -5,7 +5,7 @@ header on line 1, ``\\N`` or an empty field for NULL, and possibly CR LF line
 ends.  Each field is checked against a pattern before it is cast, so a line
 either parses completely or is rejected with one reason:
 
-* ``field_count`` -- wrong number of fields (a blank line has one field);
+* ``field_count`` -- wrong number of fields (a blank line has one field, a NULL line none);
 * ``missing_required`` -- a required key field is NULL;
 * ``bad_value`` -- some field does not fit its type.
 
@@ -117,7 +117,7 @@ def _split_fields(lines: DataFrame, width: int) -> DataFrame:
     """Add ``_n`` (field count) and ``_raw0..`` (field text, NULL markers applied)."""
     split = lines.select("*", F.split(_strip_cr(F.col("line")), ",", -1).alias("_parts"))
     return split.select(
-        *lines.columns, F.size("_parts").alias("_n"),
+        *lines.columns, F.coalesce(F.size("_parts"), F.lit(0)).alias("_n"),
         *[_null_field(F.get("_parts", i)).alias(f"_raw{i}") for i in range(width)],
     )
 
@@ -184,32 +184,3 @@ def accepted_rows(lines: DataFrame, kind: FileKind) -> DataFrame:
     """Typed rows of the lines that parse, with file_name and line_no."""
     parsed = parsed_once(parse_lines(lines, kind))
     return parsed.where(F.col("reason").isNull()).drop("line", "reason")
-
-
-def _fault(kind: FileKind, parts: Column) -> Column:
-    """First rule that a split line breaks as a line of ``kind`` (NULL when it parses)."""
-    raws = [_null_field(F.get(parts, i)) for i in range(len(kind.fields))]
-
-    def unfit(raw: Column, fld: Field) -> Column:
-        # Casts are slow on text they can't read, so text that breaks the pattern is NULL before.
-        readable = F.when(raw.rlike(fld.pattern), raw)
-        return raw.isNotNull() & readable.try_cast(fld.dtype).isNull()
-
-    missing = [raw.isNull() for raw, fld in zip(raws, kind.fields) if fld.required]
-    bad = [unfit(raw, fld) for raw, fld in zip(raws, kind.fields) if fld.pattern is not None]
-    reason = F.when(F.size(parts) != len(kind.fields), "field_count")
-    if missing:
-        reason = reason.when(_any(missing), "missing_required")
-    return reason.when(_any(bad), "bad_value") if bad else reason
-
-
-def rejected_lines(lines: DataFrame, kinds: list[FileKind] | None = None) -> DataFrame:
-    """Quarantine: every rejected data line of the given kinds, as stored, with its reason.
-
-    The lines are read and split once; the file name decides which kind's rules apply.
-    """
-    kinds = kinds or FILE_KINDS
-    data = lines.where(_any([F.col("file_name").rlike(kind.file_pattern) for kind in kinds]) & (F.col("line_no") != 1))
-    split = parsed_once(data.select("file_name", "line_no", "line", F.split(_strip_cr(F.col("line")), ",", -1).alias("parts")))
-    reason = F.coalesce(*[F.when(F.col("file_name").rlike(kind.file_pattern), _fault(kind, F.col("parts"))) for kind in kinds])
-    return split.select("file_name", "line_no", "line", reason.alias("reason")).where(F.col("reason").isNotNull())

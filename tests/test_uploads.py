@@ -7,8 +7,11 @@ from decimal import Decimal
 import pytest
 
 from martkit.operators.joins import effective_dated_join
+from martkit.plans.uploads import run_upload_quarantine
+from martkit.sources.schemas import UPLOAD_LINES
 from martkit.sources.tables import read_table
-from martkit.sources.uploads import FILE_KINDS, REVENUE_FILES, accepted_rows, rejected_lines
+from martkit.sources.uploads import FILE_KINDS, ITEM_FILES, REVENUE_FILES, accepted_rows, parse_lines
+from tests.conftest import rows
 
 LIMITS = {"int": (-(2**31), 2**31 - 1), "bigint": (-(2**63), 2**63 - 1)}
 
@@ -104,7 +107,7 @@ def test_parse_matches_plain_reading(lines):
             d = r.asDict()
             day = d.get("snapshot_day")
             got_ok[(r.file_name, r.line_no)] = (day, [d[fl.name] for fl in kind.fields])
-    got_bad = {(r.file_name, r.line_no): r.reason for r in rejected_lines(lines).collect()}
+    got_bad = {(r.file_name, r.line_no): r.reason for kind in FILE_KINDS for r in parse_lines(lines, kind).where("reason is not null").collect()}
     assert got_bad == expected_bad
     assert got_ok == expected_ok
     assert len(got_bad) >= 10 and len(got_ok) > 200
@@ -118,3 +121,14 @@ def test_line_breaks_and_large_years_reach_their_places(spark):
     assert [r.year for r in facts.collect()] == [99999999]
     prices = spark.createDataFrame([(2, "p", 1, "2021.01", "2021.12")], "product_code int, product_name string, unit_price int, valid_from string, valid_to string")
     assert effective_dated_join(facts, prices).count() == 1
+
+
+def test_quarantine_and_accepted_rows_cover_every_line(spark, scratch_dir):
+    # Lines made up for the test, one of them NULL.
+    lines = [("revenues_1.csv", 1, "header"), ("revenues_1.csv", 2, "1,2,2020,1,1.5,3\r"), ("revenues_1.csv", 3, None), ("revenues_1.csv", 4, ""),
+             ("id2_a.csv", 1, "header"), ("id2_a.csv", 2, "7,,3,1,1,a,b"), ("id2_a.csv", 3, "7,1,3,1,1,a,b"), ("other.csv", 2, "x")]
+    spark.createDataFrame(lines, UPLOAD_LINES).write.parquet(f"{scratch_dir}/in/upload_lines.parquet")
+    found = run_upload_quarantine(spark, f"{scratch_dir}/in", f"{scratch_dir}/out")
+    assert rows(found) == [("id2_a.csv", 2, "7,,3,1,1,a,b", "missing_required"), ("revenues_1.csv", 3, None, "field_count"), ("revenues_1.csv", 4, "", "field_count")]
+    accepted = [spark.read.parquet(f"{scratch_dir}/out/{kind.name}").where("accepted = 'true'").select("file_name", "line_no") for kind in (REVENUE_FILES, ITEM_FILES)]
+    assert [rows(a) for a in accepted] == [[("revenues_1.csv", 2)], [("id2_a.csv", 3)]]
