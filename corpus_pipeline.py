@@ -4,6 +4,10 @@ Documents without a determinable language go, one document of each group of near
 stays, documents that repeat benchmark passages go, the sources are mixed to their
 weights, and what remains is written as token ids.
 
+Every stage takes null and empty texts, repeated rows, extra columns and an empty table.  The
+first drops null and empty texts, the second keeps one of repeated rows, and all but the last
+return the columns as they came.
+
     spark-submit corpus_pipeline.py DATA_DIR
 """
 
@@ -47,8 +51,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the token files and return the documents' ids and places read from them."""
-    return tokenized(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), END_ID, by_word=True)
+    """Write the token files and return the documents' ids and places read from them.
+
+    Names of special tokens in a text stay text, so that no document can end itself early.
+    """
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return tokenized(docs, file, END_ID, by_word=True, names_are_text=True)
 
 
 STAGES = [
