@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from martkit.plans import (audits, baskets, hierarchy, integrity, loads, merges, nightly, orders, pricing, reconciliation,
-                           sales, sales_mart, uploads)
+                           restatement, sales, sales_mart, uploads)
 from martkit.plans.sql import expected_names, expected_sql
 from martkit.streaming import reports, upserts
 
@@ -93,6 +93,7 @@ JOBS = {
     "products_ordered_together": baskets.run_products_ordered_together,
     "order_profit": orders.run_order_profit,
     "customer_retention": orders.run_customer_retention,
+    "profit_restatement": restatement.run_profit_restatement,
 }
 
 # Jobs with floating-point results, which their own tests compare within a tolerance.
