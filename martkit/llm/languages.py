@@ -24,8 +24,10 @@ UNDETERMINED = "und"
 # with an excerpt of so many characters from a random place of each.
 SAMPLE_DOCS = 4000
 EXCERPT_CHARS = 600
-# Words per chain; a longer text is several chains.
+# Words per chain; a longer text is several chains, which hand on to each other what they know.
 CHAIN_WORDS = 128
+# A chain runs again if what it starts from changes by more than this probability.
+SETTLED = 1e-5
 PIECE_BYTES = 1 << 20
 
 GRAMS, AFFIXES = 1 << 16, 1 << 14
@@ -96,31 +98,49 @@ class LanguageField:
         return list(zip((w.decode("utf-8", "replace") for w in data.translate(LETTERS).split()), (self.labels[i] for i in best)))
 
 
+def messages(likely: np.ndarray, there: np.ndarray, moves: np.ndarray, follows: np.ndarray) -> np.ndarray:
+    """What the words before each word say about its label, by step and chain.
+
+    ``follows`` marks the chains that go on from the one before.  All chains run side by side;
+    those whose start then turns out to be another run again, until no start changes.
+    """
+    into, todo = np.empty_like(likely), np.arange(likely.shape[1])
+    start = np.full(likely.shape[1:], 1 / likely.shape[2], dtype=likely.dtype)
+    while len(todo):
+        now, own, real, told = start[todo], likely[:, todo], there[:, todo, None], np.empty((len(likely), len(todo), likely.shape[2]), likely.dtype)
+        for t in range(len(likely)):
+            told[t] = now
+            after = (now * own[t]) @ moves
+            now = np.where(real[t], after / after.sum(axis=1, keepdims=True), now)
+        into[:, todo] = told
+        heirs = np.minimum(todo + 1, len(follows) - 1)
+        new = follows[heirs] & (todo + 1 < len(follows)) & (np.abs(now - start[heirs]).max(axis=1) > SETTLED)
+        todo = heirs[new]
+        start[todo] = now[new]
+    return into
+
+
 def chain_probabilities(emissions: np.ndarray, transitions: np.ndarray, texts: Iterable[int],
                         pairs: np.ndarray | None = None) -> np.ndarray:
     """Each word's label probabilities by forward-backward; ``texts`` are the texts' numbers of words.
 
-    The chains of all texts run side by side.  ``pairs`` receives the expected transitions.
+    A long text is worked on as several chains that hand their messages on, so the cuts don't
+    show in the result.  ``pairs`` receives the expected transitions within chains.
     """
     texts = np.asarray(texts, dtype=np.int64)
     chains = -(-texts // CHAIN_WORDS)
-    first = np.repeat(np.cumsum(texts) - texts, chains) + CHAIN_WORDS * (np.arange(chains.sum()) - np.repeat(np.cumsum(chains) - chains, chains))
+    place = np.arange(chains.sum()) - np.repeat(np.cumsum(chains) - chains, chains)
+    first = np.repeat(np.cumsum(texts) - texts, chains) + CHAIN_WORDS * place
     size = np.minimum(np.repeat(np.cumsum(texts), chains) - first, CHAIN_WORDS)
     steps = np.arange(size.max())
     there = steps[:, None] < size
     at = np.where(there, first + steps[:, None], 0)
     likely = np.exp(emissions - emissions.max(axis=1, keepdims=True))[at]
-    moves = np.exp(transitions)
-    ahead, back = np.empty_like(likely), np.empty_like(likely)
-    ahead[0] = likely[0] / likely[0].sum(axis=1, keepdims=True)
-    for t in steps[1:]:
-        now = ahead[t - 1] @ moves * likely[t]
-        ahead[t] = np.where(there[t, :, None], now / now.sum(axis=1, keepdims=True), ahead[t - 1])
-    back[-1] = 1
-    for t in steps[:0:-1]:
-        now = (likely[t] * back[t]) @ moves.T
-        back[t - 1] = np.where(there[t, :, None], now / now.sum(axis=1, keepdims=True), 1)
-        if pairs is not None:
+    moves, follows = np.exp(transitions), place > 0
+    ahead = messages(likely, there, moves, follows) * likely
+    back = messages(likely[::-1, ::-1], there[::-1, ::-1], moves.T, np.append(False, follows[:0:-1]))[::-1, ::-1]
+    if pairs is not None:
+        for t in steps[1:]:
             both = ahead[t - 1][:, :, None] * moves * (likely[t] * back[t])[:, None, :]
             pairs += (both / both.sum(axis=(1, 2), keepdims=True))[there[t]].sum(axis=0)
     both = (ahead * back)[there]
@@ -175,17 +195,21 @@ def fit_field(samples: list[tuple[str, str]], rounds: int = 25, rate: float = 0.
 
 
 def learn_languages(docs: DataFrame, learnable: Column, id_col: str = "doc_id", text_col: str = "text",
-                    lang_col: str = "lang", sample_docs: int = SAMPLE_DOCS) -> LanguageField:
-    """Fit the field on a bounded sample of the rows that have a text, a language and ``learnable``."""
+                    lang_col: str = "lang", sample_docs: int = SAMPLE_DOCS, excerpt_chars: int = EXCERPT_CHARS) -> LanguageField:
+    """Fit the field on a bounded sample of the rows that have a text, a language and ``learnable``.
+
+    The sample has at most ``sample_docs`` rows, with ``excerpt_chars`` characters from a random
+    place of each text, or the whole text if that is shorter.  Texts are labelled as a whole.
+    """
     rows = docs.where(learnable & F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
     counts = {r[0]: r[1] for r in rows.groupBy(F.col(lang_col).alias("lang")).count().collect()}
     if not counts:
         return fit_field([])
     share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, 1.2 * sample_docs / len(counts) / n)])
     place = F.xxhash64(F.col(id_col), F.lit("sample"))
-    start = 1 + F.pmod(F.xxhash64(F.col(id_col), F.lit("excerpt")), F.greatest(F.length(text_col) - EXCERPT_CHARS, F.lit(1))).cast("int")
+    start = 1 + F.pmod(F.xxhash64(F.col(id_col), F.lit("excerpt")), F.greatest(F.length(text_col) - excerpt_chars, F.lit(1))).cast("int")
     sample = (rows.where(F.pmod(place, F.lit(1 << 30)) / (1 << 30) < F.element_at(share, F.col(lang_col)))
-              .select(F.substring(F.col(text_col), start, F.lit(EXCERPT_CHARS)).alias("text"), F.col(lang_col).alias("lang"), place.alias("place"))
+              .select(F.substring(F.col(text_col), start, F.lit(excerpt_chars)).alias("text"), F.col(lang_col).alias("lang"), place.alias("place"))
               .orderBy("place", "text").limit(sample_docs))
     return fit_field([(r.text, r.lang) for r in sample.collect()])
 

@@ -24,6 +24,25 @@ def test_forward_backward_equals_enumeration():
     assert np.allclose(chain_probabilities(emissions, moves, [5, 0, 2]), np.concatenate(expected))
 
 
+@pytest.mark.parametrize("texts", [[1000], [128, 129, 0, 700, 5, 256]])
+def test_long_texts_show_no_cuts(texts):
+    """Words that say little about their label, so that far neighbours count."""
+    draw = np.random.default_rng(2)
+    emissions, moves = draw.normal(size=(sum(texts), 3)) * 0.05, np.eye(3) * 5 + draw.normal(size=(3, 3)) * 0.1
+    expected = []
+    for part in np.split(emissions, np.cumsum(texts)[:-1]):
+        ahead, back = np.ones((2, len(part), 3))
+        for t in range(1, len(part)):
+            ahead[t] = (ahead[t - 1] * np.exp(part[t - 1])) @ np.exp(moves)
+            ahead[t] /= ahead[t].sum()
+        for t in range(len(part) - 1, 0, -1):
+            back[t - 1] = np.exp(moves) @ (back[t] * np.exp(part[t]))
+            back[t - 1] /= back[t - 1].sum()
+        both = ahead * np.exp(part) * back
+        expected.append(both / both.sum(axis=1, keepdims=True))
+    assert np.abs(chain_probabilities(emissions, moves, texts) - np.concatenate(expected)).max() < 1e-4
+
+
 def test_held_out_accuracy(spark, data_root):
     data_dir = f"{data_root}/sf0.01"
     truth = {r.doc_id: r.lang for r in spark.read.parquet(f"{data_dir}/documents.parquet").collect()}
