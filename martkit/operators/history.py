@@ -14,11 +14,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martkit.operators.joins import bounded_broadcast
+from martkit.operators.partitions import partition_count
 
 
 def per_key_day(df: DataFrame, keys: Sequence[str], aggs: Sequence[Column], day: str = "snapshot_day") -> DataFrame:
     """Aggregate to one row per (key, day), partitioned by the key alone."""
-    return df.repartition(*keys).groupBy(*keys, day).agg(*aggs)
+    return df.repartition(partition_count(df), *keys).groupBy(*keys, day).agg(*aggs)
 
 
 def present_days(df: DataFrame, day: str = "snapshot_day") -> DataFrame:

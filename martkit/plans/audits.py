@@ -123,17 +123,17 @@ def deleted_orders(headers: DataFrame) -> DataFrame:
 def product_swaps(items: DataFrame) -> DataFrame:
     """Items whose single product changed from one extract day to the next."""
     summary = per_key_day(items, ITEM_ENTITY, [
-        (F.count_distinct("product_id") + F.max(F.col("product_id").isNull().cast("int"))).alias("_n"),
+        (F.min("product_id").eqNullSafe(F.max("product_id")) & F.count("product_id").isin(F.lit(0), F.count("*"))).alias("_single"),
         F.max("product_id").alias("_product"),
     ])
     w = Window.partitionBy(*ITEM_ENTITY).orderBy("snapshot_day")
     seq = summary.select(
-        *ITEM_ENTITY, "snapshot_day", "_n", "_product",
-        F.lag("snapshot_day").over(w).alias("_prev_day"), F.lag("_n").over(w).alias("_prev_n"),
+        *ITEM_ENTITY, "snapshot_day", "_single", "_product",
+        F.lag("snapshot_day").over(w).alias("_prev_day"), F.lag("_single").over(w).alias("_prev_single"),
         F.lag("_product").over(w).alias("_prev_product"),
     )
     swapped = seq.where(
-        (F.col("_prev_day") == F.col("snapshot_day") - 1) & (F.col("_n") == 1) & (F.col("_prev_n") == 1)
+        (F.col("_prev_day") == F.col("snapshot_day") - 1) & F.col("_single") & F.col("_prev_single")
         & ~F.col("_product").eqNullSafe(F.col("_prev_product"))
     )
     return swapped.select("snapshot_day", *ITEM_ENTITY, F.col("_prev_product").alias("old_product_id"),
