@@ -5,11 +5,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martkit.functions import key_text
 from martkit.operators.history import change_feed, per_key_day, present_days, version_runs
+from martkit.operators.partitions import partition_count
 from martkit.operators.versions import previous_marks
 from martkit.sources.schemas import HEADER_COLUMNS, ITEM_COLUMNS
 from martkit.sources.store import save_table
@@ -91,20 +92,24 @@ def late_stamp_audit(headers: DataFrame, items: DataFrame) -> DataFrame:
     ])
 
 
+def _orders_missing_in(others: DataFrame, rows: DataFrame, *aggs: Column) -> DataFrame:
+    """``aggs`` of ``rows`` per extract and order that has no row in ``others``.
+
+    Both tables meet in one grouping, so each row is shuffled once, into partitions of bounded size.
+    """
+    known = others.where("snapshot_day is not null and order_no is not null").select("snapshot_day", "order_no", F.lit(True).alias("_known"))
+    both = rows.unionByName(known, allowMissingColumns=True).repartition(partition_count(rows, others), "order_no")
+    return both.groupBy("snapshot_day", "order_no").agg(*aggs, F.count("_known").alias("_known")).where("_known = 0").drop("_known")
+
+
 def orphan_items(headers: DataFrame, items: DataFrame) -> DataFrame:
     """Orders with item rows but no header row in the same extract."""
-    per_order = items.groupBy("snapshot_day", "order_no").agg(
-        F.count(F.lit(1)).alias("item_rows"), F.count_distinct("item_no").alias("distinct_items"))
-    known = headers.select("snapshot_day", "order_no").distinct()
-    return per_order.join(known, ["snapshot_day", "order_no"], "left_anti").select(
-        "snapshot_day", "order_no", F.col("item_rows").cast("bigint"), F.col("distinct_items").cast("bigint"))
+    return _orders_missing_in(headers, items, F.count(F.lit(1)).alias("item_rows"), F.count_distinct("item_no").alias("distinct_items"))
 
 
 def orders_without_items(headers: DataFrame, items: DataFrame) -> DataFrame:
     """Orders whose header has no item row in the same extract."""
-    per_order = headers.groupBy("snapshot_day", "order_no").agg(F.max("created_on").alias("created_on"))
-    with_items = items.select("snapshot_day", "order_no").distinct()
-    return per_order.join(with_items, ["snapshot_day", "order_no"], "left_anti")
+    return _orders_missing_in(items, headers, F.max("created_on").alias("created_on"))
 
 
 def deleted_orders(headers: DataFrame) -> DataFrame:

@@ -3,8 +3,10 @@
 import re
 
 from martkit.operators import partitions
-from martkit.plans import audits
+from martkit.plans import audits, extract_checks, loads
 from martkit.sources.schemas import HEADER_SNAPSHOTS, ITEM_SNAPSHOTS
+from martkit.sources.store import write_table
+from martkit.streaming import upserts
 from tests.test_plans import plan_text
 
 # Made-up extracts of 1,000 orders with a header and an item each.
