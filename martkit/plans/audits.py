@@ -187,11 +187,12 @@ def item_history(items: DataFrame) -> DataFrame:
 def order_current_value(headers: DataFrame, items: DataFrame) -> DataFrame:
     """Orders of the latest header extract with their customer, line count and value."""
     last = headers.select(F.max("snapshot_day")).scalar()
-    h = headers.where(F.col("snapshot_day") == last)
+    parts = partition_count(headers, items)
+    h = headers.where(F.col("snapshot_day") == last).repartition(parts, "order_no")
     rest = [c for c in HEADER_COLUMNS if c not in ("order_no", "updated_on")]
     orders = h.groupBy("order_no").agg(F.max(F.struct("updated_on", *rest)).alias("_h")).select(
         "order_no", F.col("_h.customer_id").alias("customer_id"))
-    lines = items.where(F.col("snapshot_day") == last).select(*ITEM_COLUMNS).distinct()
+    lines = items.where(F.col("snapshot_day") == last).select(*ITEM_COLUMNS).repartition(parts, "order_no").distinct()
     value = lines.groupBy("order_no").agg(
         F.count(F.lit(1)).alias("item_lines"),
         F.sum(F.col("quantity").cast("bigint") * F.col("price").cast("bigint")).alias("order_value"))

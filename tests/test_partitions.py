@@ -22,3 +22,10 @@ def layouts(df) -> list[tuple[str, int]]:
 def test_items_of_a_key_are_cut_by_rows(spark, monkeypatch):
     monkeypatch.setattr(partitions, "ROWS_PER_PARTITION", 10)
     assert layouts(audits.product_swaps(spark.createDataFrame(ITEMS, ITEM_SNAPSHOTS))) == [("order_no, item_no", 100)]
+
+
+def test_orders_are_laid_out_once_and_cut_by_rows(spark, monkeypatch):
+    monkeypatch.setattr(partitions, "ROWS_PER_PARTITION", 10)
+    headers, items = spark.createDataFrame(HEADERS, HEADER_SNAPSHOTS), spark.createDataFrame(ITEMS, ITEM_SNAPSHOTS)
+    for job, shuffles in ((audits.orphan_items, 1), (audits.orders_without_items, 1), (audits.order_current_value, 2)):
+        assert layouts(job(headers, items)) == [("order_no", 100)] * shuffles
