@@ -15,8 +15,5 @@ def partition_count(*tables: DataFrame) -> int:
 
     Stored columns compress well, so a partition sized by its bytes can hold many millions of
     rows.  The count reads no column of a stored table; write a computed one first.
-
-    ``df.repartition(partition_count(df), key)`` also keeps its layout in joins and groupings
-    whose keys include ``key``, where one without a number is laid out anew.
     """
     return max(LEAST_PARTITIONS, *[df.count() // ROWS_PER_PARTITION for df in tables])

@@ -25,16 +25,24 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     return reduced.select(*keys, *[F.col(f"_winner.{c}").alias(c) for c in order + rest])
 
 
+def greatest_stamps(snapshots: DataFrame, stamp: str = "updated_on", day: str = "snapshot_day") -> DataFrame:
+    """``(day, mark)``: the greatest change stamp of every extract day.
+
+    Repeated stamps go first, by hashing; the greatest text of a group is otherwise found
+    by sorting all of its rows.  The filter on their number keeps Spark from merging the
+    two groupings into one.
+    """
+    stamps = snapshots.groupBy(day, stamp).agg(F.count("*").alias("rows")).where("rows > 0")
+    return stamps.groupBy(day).agg(F.max(stamp).alias("mark"))
+
+
 def previous_marks(snapshots: DataFrame, stamp: str = "updated_on", day: str = "snapshot_day") -> Column:
     """For every extract day ``d``, under the key ``d + 1``, its greatest change stamp.
 
     A map in a scalar subquery: one pass over the two columns, with one entry per
-    extract day, so that filtering rows by it takes no join.  Repeated stamps go
-    first, by hashing; the greatest text of a group is otherwise found by sorting
-    all of its rows.
+    extract day, so that filtering rows by it takes no join.
     """
-    stamps = snapshots.where(F.col(day).isNotNull()).select(day, stamp).distinct()
-    marks = stamps.groupBy(day).agg(F.max(stamp).alias("mark"))
+    marks = greatest_stamps(snapshots.where(F.col(day).isNotNull()), stamp, day)
     return marks.agg(F.map_from_entries(F.collect_list(F.struct(F.col(day) + 1, F.col("mark"))))).scalar()
 
 

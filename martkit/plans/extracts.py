@@ -49,9 +49,11 @@ def run_load_item_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_daily_table(spark: SparkSession, files: str, schema: StructType, path: str) -> DataFrame:
-    """Store the daily extracts below ``files`` as a typed table with a folder per day."""
-    rows = load_quoted_csv(spark, files, schema)
-    return write_table(rows.hint("rebalance", "snapshot_day"), path, ("snapshot_day",))
+    """Store the daily extracts below ``files`` as a typed table with a folder per day.
+
+    A file holds one day, so each is written to its folder as it is read, without a shuffle.
+    """
+    return write_table(load_quoted_csv(spark, files, schema), path, ("snapshot_day",))
 
 
 def run_order_load_from_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martkit.operators.partitions import partition_count
 from martkit.operators.versions import changed_since, daily_delta, latest_per_key, parsed_stamp, previous_marks
 from martkit.sources.schemas import HEADER_COLUMNS, ITEM_COLUMNS
 from martkit.sources.store import save_table
@@ -78,12 +79,24 @@ def item_incremental_load(items: DataFrame, keys: list[str] = ITEM_KEY,
     return collapse_items(delta, keys, stamp_format).select(*ITEM_COLUMNS)
 
 
+def join_by_order(headers: DataFrame, items: DataFrame, parts: int | None = None) -> DataFrame:
+    """Headers with the items of the same day and order, partitioned by ``order_no`` alone.
+
+    A join keeps that layout only if ``order_no`` is its one key, so the day is compared as a
+    range.  Groupings by order and more then need no second shuffle of the joined rows, nor
+    does a union with rows laid out in as many ``parts``.
+    """
+    parts = parts or partition_count(headers, items)
+    heads = headers.withColumnRenamed("snapshot_day", "_head_day").repartition(parts, "order_no")
+    same_day = F.col("_head_day").between(F.col("snapshot_day"), F.col("snapshot_day"))
+    return heads.join(items.repartition(parts, "order_no"), "order_no").where(same_day).drop("_head_day")
+
+
 def joined_rows(headers: DataFrame, items: DataFrame, stamp_format: str | None = None) -> DataFrame:
     """Headers joined to items of the same extract day, with each side's change flags.
 
-    Both sides are hash-partitioned by ``order_no`` alone: that satisfies the
-    join on (day, order) and the later per-item-key reduction, so the joined
-    rows are never shuffled a second time.
+    Both sides are hash-partitioned by ``order_no`` alone, which also serves the
+    later per-item-key reduction.
     """
     if stamp_format is None:
         h_rows, i_rows = headers, items
@@ -98,9 +111,8 @@ def joined_rows(headers: DataFrame, items: DataFrame, stamp_format: str | None =
         "snapshot_day", "order_no", "order_date", "order_type", "customer_id", "shipping_type",
         F.col("created_on").alias("head_created"), F.col("updated_on").alias("head_updated"),
         *([] if stamp_format is None else [h_stamp]),
-    ).repartition("order_no")
-    i = i_rows.repartition("order_no")
-    j = h.join(i, ["snapshot_day", "order_no"], "inner")
+    )
+    j = join_by_order(h, i_rows)
     day = F.col("snapshot_day")
     header_changed = changed_since(F.col(h_stamp), F.try_element_at(h_marks, day))
     item_changed = changed_since(F.col(i_stamp), F.try_element_at(i_marks, day))

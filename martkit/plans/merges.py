@@ -25,6 +25,7 @@ from martkit.plans.loads import (
     collapse_headers,
     collapse_items,
     collapse_joined,
+    join_by_order,
 )
 from martkit.sources.store import ModelStore, new_table_dir
 from martkit.sources.tables import read_table
@@ -60,14 +61,13 @@ def day_changes(snapshots: DataFrame, day: int, first_day: int) -> DataFrame:
     return rows.where(changed_since(F.col("updated_on"), F.lit(previous_mark(snapshots, day))))
 
 
-def joined_day_changes(headers: DataFrame, items: DataFrame, day: int, first_day: int) -> DataFrame:
-    """Joined rows of one extract day that the joined load takes."""
+def joined_day_changes(headers: DataFrame, items: DataFrame, day: int, first_day: int, parts: int | None = None) -> DataFrame:
+    """Joined rows of one extract day that the joined load takes, partitioned by order number alone."""
     h = headers.where(F.col("snapshot_day") == day).select(
         "snapshot_day", "order_no", "order_date", "order_type", "customer_id", "shipping_type",
         F.col("created_on").alias("head_created"), F.col("updated_on").alias("head_updated"),
     )
-    i = items.where(F.col("snapshot_day") == day)
-    j = h.join(i, ["snapshot_day", "order_no"], "inner")
+    j = join_by_order(h, items.where(F.col("snapshot_day") == day), parts)
     if day != first_day:
         keep = changed_since(F.col("head_updated"), F.lit(previous_mark(headers, day))) | changed_since(
             F.col("updated_on"), F.lit(previous_mark(items, day))

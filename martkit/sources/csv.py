@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from martkit.sources.store import open_folders
+
 
 def load_csv(spark: SparkSession, path: str | Sequence[str], schema: StructType,
              mode: str = "FAILFAST") -> DataFrame:
@@ -35,10 +37,11 @@ NO_TEXT = "\x00NULL\x00"
 
 
 def save_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write ``df`` as quoted files, in a folder for each value of the columns ``partition_by``."""
-    (df.write.partitionBy(*partition_by)
-     .options(header=True, escape='"', nullValue="", emptyValue='""', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-     .csv(path))
+    """Write ``df`` as quoted, compressed files, in a folder for each value of the columns ``partition_by``."""
+    writer = df.write.partitionBy(*partition_by).options(
+        header=True, escape='"', nullValue="", emptyValue='""', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, compression="gzip")
+    with open_folders(df.sparkSession):
+        writer.csv(path)
 
 
 def load_quoted_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -9,6 +9,8 @@ must then be on shared storage too.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException, PySparkNotImplementedError
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +44,22 @@ def new_table_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/martkit/{name}/{uuid.uuid4().hex}"
 
 
+# Folders that a task can have open at a time.
+OPEN_FOLDERS = 16
+
+
+@contextmanager
+def open_folders(spark: SparkSession) -> Iterator[None]:
+    """Let tasks write to several folders side by side; otherwise each sorts all of its rows by folder first."""
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, OPEN_FOLDERS)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def write_table(
     df: DataFrame,
     path: str,
@@ -57,7 +75,8 @@ def write_table(
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    with open_folders(spark):
+        writer.parquet(path)
     return read_written(spark, path, df.schema)
 
 

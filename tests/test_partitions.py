@@ -29,3 +29,10 @@ def test_orders_are_laid_out_once_and_cut_by_rows(spark, monkeypatch):
     headers, items = spark.createDataFrame(HEADERS, HEADER_SNAPSHOTS), spark.createDataFrame(ITEMS, ITEM_SNAPSHOTS)
     for job, shuffles in ((audits.orphan_items, 1), (audits.orders_without_items, 1), (audits.order_current_value, 2)):
         assert layouts(job(headers, items)) == [("order_no", 100)] * shuffles
+
+
+def test_joined_rows_are_not_shuffled_again(spark, monkeypatch):
+    monkeypatch.setattr(partitions, "ROWS_PER_PARTITION", 10)
+    headers, items = spark.createDataFrame(HEADERS, HEADER_SNAPSHOTS), spark.createDataFrame(ITEMS, ITEM_SNAPSHOTS)
+    by_order = [x for x in layouts(loads.joined_incremental_load(headers, items)) if "order_no" in x[0]]
+    assert by_order == [("order_no", 100)] * 2
