@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from martkit.operators.compare import differ, paired_rows
 from martkit.operators.joins import bounded_broadcast
+from martkit.operators.partitions import partition_count
 from martkit.plans.loads import JOINED_COLUMNS, JOINED_KEY, joined_incremental_load
 from martkit.sources.store import write_table
 
@@ -33,14 +34,16 @@ def copy_differences(source: DataFrame, copy: DataFrame, work_dir: str) -> DataF
     """Orders whose rows of a day, repeats counted, differ between two tables of item extracts.
 
     Digests of both sides are stored below ``work_dir``, and only ranges whose digests differ are
-    compared row by row.  Equal rows are paired one to one; the rest is left over.
+    compared row by row.  Equal rows are paired one to one; the rest is left over.  All rows
+    of an order meet in one partition, so they are shuffled once.
     """
     digests = [write_table(range_digests(items), f"{work_dir}/digests/{name}") for name, items in (("source", source), ("copy", copy))]
     suspect = write_table(paired_rows(*digests, RANGE).where(differ(["n", "digest"])).select(*RANGE), f"{work_dir}/suspect_ranges")
     known = bounded_broadcast(suspect.select(*[F.col(c).alias(f"_{c}") for c in RANGE]))
     same = F.col("snapshot_day").eqNullSafe(F.col("_snapshot_day")) & F.col("order_range").eqNullSafe(F.col("_order_range"))
     sides = [_ranged(items).join(known, same, "left_semi").select(*source.columns, F.lit(sign).alias("in_source")) for items, sign in ((source, True), (copy, False))]
-    counts = sides[0].unionByName(sides[1]).groupBy(*source.columns).agg(F.count_if("in_source").alias("s"), F.count_if(~F.col("in_source")).alias("c"))
+    rows = sides[0].unionByName(sides[1]).repartition(partition_count(source, copy), "order_no")
+    counts = rows.groupBy(*source.columns).agg(F.count_if("in_source").alias("s"), F.count_if(~F.col("in_source")).alias("c"))
     orders = counts.groupBy("snapshot_day", "order_no").agg(
         F.sum("s").alias("source_rows"), F.sum("c").alias("copy_rows"), F.sum(F.greatest(F.col("s") - F.col("c"), F.lit(0))).alias("source_only"),
         F.sum(F.greatest(F.col("c") - F.col("s"), F.lit(0))).alias("copy_only"))

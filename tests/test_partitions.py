@@ -36,3 +36,17 @@ def test_joined_rows_are_not_shuffled_again(spark, monkeypatch):
     headers, items = spark.createDataFrame(HEADERS, HEADER_SNAPSHOTS), spark.createDataFrame(ITEMS, ITEM_SNAPSHOTS)
     by_order = [x for x in layouts(loads.joined_incremental_load(headers, items)) if "order_no" in x[0]]
     assert by_order == [("order_no", 100)] * 2
+
+
+def recorded_layouts(monkeypatch) -> list:
+    """The layouts of every table that the extract checks write from here on."""
+    shuffles = []
+    monkeypatch.setattr(partitions, "ROWS_PER_PARTITION", 10)
+    monkeypatch.setattr(extract_checks, "write_table", lambda df, path: shuffles.append(layouts(df)) or write_table(df, path))
+    return shuffles
+
+
+def test_compared_copies_are_shuffled_once(spark, monkeypatch, scratch_dir):
+    items, shuffles = spark.createDataFrame(ITEMS, ITEM_SNAPSHOTS), recorded_layouts(monkeypatch)
+    extract_checks.copy_differences(items, items.where("order_no > 3"), scratch_dir)
+    assert shuffles[-1] == [("order_no", 100)]
