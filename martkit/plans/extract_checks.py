@@ -64,5 +64,7 @@ def redelivered_extract_repair(headers: DataFrame, items: DataFrame, delivered:
     others = [c for c in JOINED_COLUMNS if c not in JOINED_KEY]
     change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").when(differ(others), "changed")
     values = [F.col(f"{side}.{c}").alias(f"{side}_{c}") for c in ("quantity", "updated_on") for side in ("old", "new")]
-    changes = paired_rows(before, after, JOINED_KEY).select(*JOINED_KEY, change.alias("change"), *values).where("change is not null")
+    parts = partition_count(before, after)
+    models = [model.repartition(parts, "order_no") for model in (before, after)]
+    changes = paired_rows(*models, JOINED_KEY).select(*JOINED_KEY, change.alias("change"), *values).where("change is not null")
     return write_table(changes, f"{work_dir}/changes")

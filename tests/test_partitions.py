@@ -50,3 +50,10 @@ def test_compared_copies_are_shuffled_once(spark, monkeypatch, scratch_dir):
     items, shuffles = spark.createDataFrame(ITEMS, ITEM_SNAPSHOTS), recorded_layouts(monkeypatch)
     extract_checks.copy_differences(items, items.where("order_no > 3"), scratch_dir)
     assert shuffles[-1] == [("order_no", 100)]
+
+
+def test_compared_models_are_laid_out_by_order(spark, monkeypatch, scratch_dir):
+    headers, items = spark.createDataFrame(HEADERS, HEADER_SNAPSHOTS), spark.createDataFrame(ITEMS, ITEM_SNAPSHOTS)
+    shuffles = recorded_layouts(monkeypatch)
+    extract_checks.redelivered_extract_repair(headers, items.where("order_no > 3"), items, scratch_dir)
+    assert {keys for keys, _ in shuffles[-1]} == {"order_no"}
