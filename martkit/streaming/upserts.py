@@ -26,7 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from martkit.operators.versions import changed_since
+from martkit.operators.partitions import partition_count
+from martkit.operators.versions import changed_since, greatest_stamps
 from martkit.plans.loads import (
     HEADER_COLUMNS,
     ITEM_COLUMNS,
@@ -37,7 +38,7 @@ from martkit.plans.loads import (
 )
 from martkit.plans.merges import joined_day_changes, joined_model_schema, merge_days, model_schema
 from martkit.sources.schemas import HEADER_SNAPSHOTS, ITEM_SNAPSHOTS
-from martkit.sources.store import ModelStore, new_table_dir, read_written
+from martkit.sources.store import ModelStore, new_table_dir, open_folders, read_written
 from martkit.streaming.sources import held, landing_path, read_stream
 
 # Micro-batches between two compactions of the stored model.
@@ -48,7 +49,7 @@ MARKS_SCHEMA = StructType([StructField("snapshot_day", IntegerType(), True),
 
 
 def _merge_marks(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
-    fresh = batch.groupBy("snapshot_day").agg(F.max("updated_on").alias("mark"))
+    fresh = greatest_stamps(batch)
     both = fresh if previous is None else previous.unionByName(fresh)
     return both.groupBy("snapshot_day").agg(F.max("mark").alias("mark"))
 
@@ -130,7 +131,8 @@ def _stage(batch: DataFrame, batch_id: int, staging: str) -> None:
     A replay of the same batch overwrites its own folders.  The day list is a
     tiny table, so finding complete days never rescans the staged rows.
     """
-    batch.write.mode("overwrite").partitionBy("snapshot_day").parquet(f"{staging}/rows/batch={batch_id}")
+    with open_folders(batch.sparkSession):
+        batch.write.mode("overwrite").partitionBy("snapshot_day").parquet(f"{staging}/rows/batch={batch_id}")
     batch.select("snapshot_day").distinct().write.mode("overwrite").parquet(f"{staging}/days/batch={batch_id}")
 
 
@@ -167,11 +169,13 @@ def merge_complete_days(spark: SparkSession, state_dir: str) -> DataFrame:
     items = _staged(spark, f"{state_dir}/items/rows", ITEM_SNAPSHOTS)
     days = sorted(seen_h | seen_i)
     complete = [d for d in days if d < min(max(seen_h), max(seen_i))]
-    changes = lambda d: joined_day_changes(headers, items, d, days[0])
+    parts = partition_count(headers, items)
+    changes = lambda d: joined_day_changes(headers, items, d, days[0], parts)
     merge_days(store, complete, changes, collapse_joined)
-    merged = store.model(collapse_joined)
+    stored = store.model(lambda rows: rows)
+    merged = [] if stored is None else [stored.repartition(parts, "order_no")]
     still_open = [changes(d) for d in days if d not in complete]
-    return collapse_joined(reduce(DataFrame.unionByName, still_open if merged is None else [merged, *still_open]))
+    return collapse_joined(reduce(DataFrame.unionByName, [*merged, *still_open]))
 
 
 def joined_upsert(spark: SparkSession, header_path: str, item_path: str, state_dir: str,

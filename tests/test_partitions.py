@@ -38,6 +38,15 @@ def test_joined_rows_are_not_shuffled_again(spark, monkeypatch):
     assert by_order == [("order_no", 100)] * 2
 
 
+def test_streamed_model_is_laid_out_once(spark, monkeypatch, scratch_dir):
+    monkeypatch.setattr(partitions, "ROWS_PER_PARTITION", 10)
+    days = [(2, *row[1:]) for row in ITEMS[:5]]
+    for name, rows, schema in (("h", HEADERS + [(2, *row[1:]) for row in HEADERS[:5]], HEADER_SNAPSHOTS), ("i", ITEMS + days, ITEM_SNAPSHOTS)):
+        spark.createDataFrame(rows, schema).write.parquet(f"{scratch_dir}/{name}")
+    model = upserts.joined_upsert(spark, f"{scratch_dir}/h", f"{scratch_dir}/i", f"{scratch_dir}/state")
+    assert {keys for keys, _ in layouts(model) if "order_no" in keys} == {"order_no"} and model.count() == 1000
+
+
 def recorded_layouts(monkeypatch) -> list:
     """The layouts of every table that the extract checks write from here on."""
     shuffles = []
