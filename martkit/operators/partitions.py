@@ -17,3 +17,11 @@ def partition_count(*tables: DataFrame) -> int:
     rows.  The count reads no column of a stored table; write a computed one first.
     """
     return max(LEAST_PARTITIONS, *[df.count() // ROWS_PER_PARTITION for df in tables])
+
+
+def joined_partition_count(*tables: DataFrame) -> int:
+    """The same for rows that are joined and then united with others in as many partitions.
+
+    A join lays out anew what has fewer partitions than the session's setting for shuffles.
+    """
+    return max(partition_count(*tables), int(tables[0].sparkSession.conf.get("spark.sql.shuffle.partitions")))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from martkit.operators.partitions import joined_partition_count, partition_count
 from martkit.plans.loads import (
     HEADER_COLUMNS,
     HEADER_KEY,
@@ -36,7 +37,11 @@ RUN_LOG = "model string, snapshot_day int, rows_taken long, inserted long, updat
 
 @dataclass(frozen=True)
 class DailyModel:
-    """A stored model: its key, the order in which later rows win, and the changes of each day."""
+    """A stored model: its key, the order in which later rows win, and the changes of each day.
+
+    The changes lie in ``parts`` partitions by order number.  Stored rows are laid out likewise,
+    so that both meet without another shuffle.
+    """
 
     name: str
     schema: StructType
@@ -44,19 +49,22 @@ class DailyModel:
     order: list[str]
     columns: list[str]
     days: list[int]
+    parts: int
     changes: Callable[[int], DataFrame]
 
 
 def daily_models(headers: DataFrame, items: DataFrame) -> list[DailyModel]:
     header_days, item_days = extract_days(headers), extract_days(items)
     days = sorted({*header_days, *item_days})
+    joined_parts = joined_partition_count(headers, items)
+    header_parts, item_parts = partition_count(headers), partition_count(items)
     return [
-        DailyModel("header", model_schema(headers.schema, HEADER_COLUMNS), HEADER_KEY, HEADER_ORDER, HEADER_COLUMNS, header_days,
-                   lambda day: day_changes(headers, day, header_days[0])),
-        DailyModel("item", model_schema(items.schema, ITEM_COLUMNS), ITEM_KEY, ITEM_ORDER, ITEM_COLUMNS, item_days,
-                   lambda day: day_changes(items, day, item_days[0])),
-        DailyModel("joined", joined_model_schema(headers, items), JOINED_KEY, JOINED_ORDER, JOINED_COLUMNS, days,
-                   lambda day: joined_day_changes(headers, items, day, days[0])),
+        DailyModel("header", model_schema(headers.schema, HEADER_COLUMNS), HEADER_KEY, HEADER_ORDER, HEADER_COLUMNS, header_days, header_parts,
+                   lambda day: day_changes(headers, day, header_days[0]).repartition(header_parts, "order_no")),
+        DailyModel("item", model_schema(items.schema, ITEM_COLUMNS), ITEM_KEY, ITEM_ORDER, ITEM_COLUMNS, item_days, item_parts,
+                   lambda day: day_changes(items, day, item_days[0]).repartition(item_parts, "order_no")),
+        DailyModel("joined", joined_model_schema(headers, items), JOINED_KEY, JOINED_ORDER, JOINED_COLUMNS, days, joined_parts,
+                   lambda day: joined_day_changes(headers, items, day, days[0], joined_parts)),
     ]
 
 
@@ -65,7 +73,7 @@ def merged_version(model: DailyModel, stored: DataFrame | None, changes: DataFra
     names = model.schema.names
     rows = changes.select(*names, F.lit(False).alias("_stored"))
     if stored is not None:
-        rows = rows.unionByName(stored.select(*names, F.lit(True).alias("_stored")))
+        rows = rows.unionByName(stored.select(*names, F.lit(True).alias("_stored")).repartition(model.parts, "order_no"))
     others = [*model.order, *[c for c in model.columns if c not in model.keys + model.order]]
     row = F.struct(*others)
     merged = rows.groupBy(*model.keys).agg(

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from martkit.operators.partitions import partition_count
+from martkit.operators.partitions import joined_partition_count
 from martkit.operators.versions import changed_since, greatest_stamps
 from martkit.plans.loads import (
     HEADER_COLUMNS,
@@ -169,7 +169,7 @@ def merge_complete_days(spark: SparkSession, state_dir: str) -> DataFrame:
     items = _staged(spark, f"{state_dir}/items/rows", ITEM_SNAPSHOTS)
     days = sorted(seen_h | seen_i)
     complete = [d for d in days if d < min(max(seen_h), max(seen_i))]
-    parts = partition_count(headers, items)
+    parts = joined_partition_count(headers, items)
     changes = lambda d: joined_day_changes(headers, items, d, days[0], parts)
     merge_days(store, complete, changes, collapse_joined)
     stored = store.model(lambda rows: rows)

@@ -3,7 +3,7 @@
 import re
 
 from martkit.operators import partitions
-from martkit.plans import audits, extract_checks, loads
+from martkit.plans import audits, extract_checks, loads, nightly
 from martkit.sources.schemas import HEADER_SNAPSHOTS, ITEM_SNAPSHOTS
 from martkit.sources.store import write_table
 from martkit.streaming import upserts
@@ -66,3 +66,11 @@ def test_compared_models_are_laid_out_by_order(spark, monkeypatch, scratch_dir):
     shuffles = recorded_layouts(monkeypatch)
     extract_checks.redelivered_extract_repair(headers, items.where("order_no > 3"), items, scratch_dir)
     assert {keys for keys, _ in shuffles[-1]} == {"order_no"}
+
+
+def test_stored_and_new_rows_meet_without_another_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(partitions, "ROWS_PER_PARTITION", 10)
+    headers, items = spark.createDataFrame(HEADERS, HEADER_SNAPSHOTS), spark.createDataFrame(ITEMS, ITEM_SNAPSHOTS)
+    for model in nightly.daily_models(headers, items):
+        stored = spark.createDataFrame([], model.schema)
+        assert set(layouts(nightly.merged_version(model, stored, model.changes(1)))) == {("order_no", 100)}
