@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.errors import AnalysisException, PySparkNotImplementedError
 from pyspark.sql import DataFrame, SparkSession
@@ -49,17 +49,20 @@ OPEN_FOLDERS = 16
 
 
 @contextmanager
-def open_folders(spark: SparkSession) -> Iterator[None]:
-    """Let tasks write to several folders side by side; otherwise each sorts all of its rows by folder first."""
-    setting = "spark.sql.maxConcurrentOutputFileWriters"
+def session_setting(spark: SparkSession, setting: str, value: str | int) -> Iterator[None]:
     before = spark.conf.get(setting)
-    spark.conf.set(setting, OPEN_FOLDERS)
+    spark.conf.set(setting, value)
     try:
         yield
     finally:
         spark.conf.set(setting, before)
 
 
+def open_folders(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let tasks write to several folders side by side; otherwise each sorts all of its rows by folder first."""
+    return session_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", OPEN_FOLDERS)
+
+
 def write_table(
     df: DataFrame,
     path: str,
@@ -85,6 +88,40 @@ def read_written(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return back.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system; the catalog looks for other paths below the warehouse."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).makeQualified(folder).toString()
+
+
+def buckets_used(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let Spark heed the buckets of tables that are united; otherwise it shuffles their rows."""
+    return session_setting(spark, "spark.sql.sources.bucketing.autoBucketedScan.enabled", "false")
+
+
+def write_buckets(df: DataFrame, path: str, key: str, buckets: int) -> DataFrame:
+    """Write ``df`` as a parquet table in ``buckets`` by ``key`` and return it read back.
+
+    Stored buckets meet other rows in as many partitions by ``key`` without being shuffled.
+    Only the catalog knows of buckets, so the table has a name there while it is written or opened.
+    """
+    spark, name = df.sparkSession, f"martkit_{uuid.uuid4().hex}"
+    with open_folders(spark), buckets_used(spark):
+        df.write.format("parquet").bucketBy(buckets, key).option("path", full_path(spark, path)).saveAsTable(name)
+    spark.sql(f"DROP TABLE {name}")
+    return read_written(spark, path, df.schema)
+
+
+def read_buckets(spark: SparkSession, path: str, schema: StructType, key: str, buckets: int) -> DataFrame:
+    """A table of ``write_buckets``, for use in another one."""
+    name, place = f"martkit_{uuid.uuid4().hex}", full_path(spark, path).replace("\\", "\\\\").replace("'", "\\'")
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet CLUSTERED BY ({key}) INTO {buckets} BUCKETS LOCATION '{place}'")
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return table
+
+
 def save_table(df: DataFrame, spark: SparkSession, name: str, output_dir: str | None,
                partition_by: tuple[str, ...] | list[str] = ()) -> DataFrame:
     """Write a job's result to ``output_dir`` (or a fresh shared folder) and return it."""
@@ -100,6 +137,7 @@ COMMIT_SCHEMA = StructType(
         StructField("model_path", StringType(), True),
         StructField("extras_path", StringType(), True),
         StructField("base_batch", LongType(), True),
+        StructField("buckets", IntegerType(), True),
     ]
 )
 
@@ -190,9 +228,9 @@ class ModelStore:
             base_batch=batch_id if model is not None else prev.get("base_batch"),
         )
 
-    def new_version(self) -> str:
+    def new_version(self, kind: str = "v") -> str:
         """A fresh folder for a version, which becomes current once ``record`` names it."""
-        path = f"{self.root}/v-{uuid.uuid4().hex}"
+        path = f"{self.root}/{kind}-{uuid.uuid4().hex}"
         self.written.add(path)
         return path
 
@@ -205,12 +243,12 @@ class ModelStore:
         return row
 
     def remove_replaced(self, replaced: dict | None, current: dict) -> None:
-        """Remove the folder of a replaced version, if this store object wrote it and nothing current lies in it.
+        """Remove the folders of a replaced version that this store object wrote and that hold nothing current.
 
         Versions of earlier runs stay, as another reader may still depend on them.
         """
-        path = replaced and replaced["model_path"]
-        if path in self.written and path not in (current["model_path"], current["extras_path"]):
+        paths = lambda commit: {commit["model_path"], commit["extras_path"]} if commit else set()
+        for path in (paths(replaced) - paths(current)) & self.written:
             folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
             folder.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
             self.written.remove(path)
