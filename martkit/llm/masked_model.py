@@ -12,6 +12,7 @@ next round.
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -79,13 +80,22 @@ def read_units(units: Units, text: str | None) -> np.ndarray:
 
 
 class WindowNetwork:
-    """Weights of the network, as one flat array with named parts."""
+    """Weights of the network, as one flat array with named parts.
+
+    ``unit_step`` and ``group_step`` hold the weights of the hidden layer and, last, those of a constant 1.
+    Scores have a column for each word, which makes sums over them fast; layers have a row.
+    """
 
     def __init__(self, size: int, flat: np.ndarray | None = None):
         """``size`` is the number of units; the number after the last one stands beyond a text's ends."""
         self.size, self.groups = size, -(-size // MEMBERS)
-        self.flat = np.zeros(sum(map(np.prod, self._shapes())), np.float32) if flat is None else flat
-        self.vectors, self.inner, self.bias, self.outer, self.base, self.to_group, self.group_base = self._parts(self.flat)
+        self.shapes = self._shapes()
+        self.ends = np.cumsum([math.prod(s) for s in self.shapes]).tolist()
+        self.flat = np.zeros(self.ends[-1], np.float32) if flat is None else flat
+        self.vectors, self.inner, self.bias, self.unit_step, self.group_step = self._parts(self.flat)
+        self.outer, self.base = self.unit_step[:, :HIDDEN], self.unit_step[:, HIDDEN]
+        self.to_group, self.group_base = self.group_step[:HIDDEN], self.group_step[HIDDEN]
+        self.cells = np.arange((size + 1) * VECTOR).reshape(-1, VECTOR)  # places of the vectors' components
 
     @classmethod
     def fresh(cls, size: int) -> WindowNetwork:
@@ -93,15 +103,14 @@ class WindowNetwork:
         draw = np.random.default_rng(0)
         for part in (network.vectors, network.inner):
             part[:] = draw.normal(0, 0.3, part.shape)
-        network.base.ravel()[size:] = -30  # the last group's places without a unit
+        network.base[-1, size - MEMBERS * (network.groups - 1):] = -30  # the last group's places without a unit
         return network
 
     def _shapes(self) -> list[tuple[int, ...]]:
-        return [(self.size + 1, VECTOR), (2 * SIDE * VECTOR, HIDDEN), (HIDDEN,), (self.groups, HIDDEN, MEMBERS), (self.groups, MEMBERS), (HIDDEN, self.groups), (self.groups,)]
+        return [(self.size + 1, VECTOR), (2 * SIDE * VECTOR, HIDDEN), (HIDDEN,), (self.groups, HIDDEN + 1, MEMBERS), (HIDDEN + 1, self.groups)]
 
     def _parts(self, flat: np.ndarray) -> list[np.ndarray]:
-        ends = np.cumsum([int(np.prod(s)) for s in self._shapes()])
-        return [part.reshape(s) for part, s in zip(np.split(flat, ends[:-1]), self._shapes())]
+        return [flat[a:b].reshape(s) for a, b, s in zip([0, *self.ends], self.ends, self.shapes)]
 
     def scores(self, around: np.ndarray, truth: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[tuple[np.ndarray, np.ndarray]], list[tuple[int, slice]]]:
         """Input and hidden layer, for both steps the scores, at most 0, and the place of the truth, and each group's rows.
@@ -109,17 +118,18 @@ class WindowNetwork:
         The steps choose among all groups, and among the units of the truth's group.  ``truth``
         is in ascending order, so that the rows of a group lie together.
         """
-        seen = self.vectors[around].reshape(len(truth), -1)
-        hidden = np.tanh(seen @ self.inner + self.bias)
+        seen = self.vectors.take(around, axis=0).reshape(len(truth), -1)
+        hidden = np.ones((len(truth), HIDDEN + 1), self.flat.dtype)
+        np.tanh(seen @ self.inner + self.bias, out=hidden[:, :HIDDEN])
         group, member = np.divmod(truth, MEMBERS)
         ends = np.searchsorted(group, np.arange(self.groups + 1)).tolist()
         own = [(g, slice(a, b)) for g, (a, b) in enumerate(zip(ends, ends[1:])) if b > a]
-        units = self.base[group]
-        for g, rows in own:
-            units[rows] += hidden[rows] @ self.outer[g]
-        steps = [(hidden @ self.to_group + self.group_base, group), (units, member)]
+        units = np.empty((len(truth), MEMBERS), self.flat.dtype)
+        for g, held in own:
+            np.dot(hidden[held], self.unit_step[g], out=units[held])
+        steps = [(self.group_step.T @ hidden.T, group), (units.T.copy(), member)]
         for scores, _ in steps:
-            scores -= scores.max(axis=1, keepdims=True)
+            scores -= scores.max(axis=0)
         return seen, hidden, steps, own
 
     def log_chances(self, around: np.ndarray, truth: np.ndarray) -> np.ndarray:
@@ -127,7 +137,7 @@ class WindowNetwork:
         order, rows = np.argsort(truth), np.arange(len(truth))
         found = np.zeros(len(truth))
         for scores, place in self.scores(around[order], truth[order])[2]:
-            found[order] += scores[rows, place] - np.log(np.exp(scores).sum(axis=1))
+            found[order] += scores[place, rows] - np.log(np.exp(scores).sum(axis=0))
         return found
 
     def slope(self, around: np.ndarray, truth: np.ndarray) -> np.ndarray:
@@ -137,27 +147,31 @@ class WindowNetwork:
         seen, hidden, steps, own = self.scores(around, truth[order])
         for miss, place in steps:
             np.exp(miss, out=miss)
-            miss *= -1 / (len(truth) * miss.sum(axis=1, keepdims=True))
-            miss[rows, place] += 1 / len(truth)
-        (groups, _), (units, _) = steps
-        below = groups @ self.to_group.T
+            miss *= -1 / (len(truth) * miss.sum(axis=0))
+            miss[place, rows] += 1 / len(truth)
+        groups, units = (miss.T.copy() for miss, _ in steps)
+        below = np.empty((len(truth), HIDDEN), self.flat.dtype)
         out = np.zeros_like(self.flat)
-        d_vectors, d_inner, d_bias, d_outer, d_base, d_to_group, d_group_base = self._parts(out)
+        d_vectors, d_inner, d_bias, d_unit_step, d_group_step = self._parts(out)
         for g, held in own:
-            below[held] += units[held] @ self.outer[g].T
-            d_outer[g], d_base[g] = hidden[held].T @ units[held], units[held].sum(axis=0)
-        below *= 1 - hidden**2
-        cells = (around * VECTOR)[:, :, None] + np.arange(VECTOR)
-        d_vectors[:] = np.bincount(cells.ravel(), (below @ self.inner.T).ravel(), d_vectors.size).reshape(d_vectors.shape)
-        d_inner[:], d_bias[:], d_to_group[:], d_group_base[:] = seen.T @ below, below.sum(axis=0), hidden.T @ groups, groups.sum(axis=0)
+            np.dot(units[held], self.outer[g].T, out=below[held])
+            np.dot(hidden[held].T, units[held], out=d_unit_step[g])
+        below += groups @ self.to_group.T
+        below *= 1 - hidden[:, :HIDDEN]**2
+        d_vectors[:] = np.bincount(self.cells.take(around, axis=0).ravel(), (below @ self.inner.T).ravel(), d_vectors.size).reshape(d_vectors.shape)
+        np.dot(seen.T, below, out=d_inner)
+        np.dot(hidden.T, groups, out=d_group_step)
+        d_bias[:] = below.sum(axis=0)
         return out
 
     def learn(self, around: np.ndarray, truth: np.ndarray, power: np.ndarray, rate: float = 0.05, batch: int = 512) -> None:
         """Follow the gradient; ``power`` adds up its squares and goes on from call to call."""
         for start in range(0, len(truth), batch):
             step = self.slope(around[start:start + batch], truth[start:start + batch])
-            power += step**2
-            self.flat += rate * step / np.sqrt(power)
+            power += step * step
+            step /= np.sqrt(power)
+            step *= rate
+            self.flat += step
 
 
 def masked_words(texts: Iterable[np.ndarray], beyond: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
