@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martkit.llm.batches import memory_returned
 from martkit.llm.components import stored
 from martkit.sources.tables import table_path
 
@@ -190,7 +191,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
     for block in item_blocks(benchmark, item_col, item_text_col, window, block_words):
         if previous is not None:  # another block of items: the texts travel on with what was found so far
             rows = stored(previous, "partly_matched")
-        previous = rows.mapInArrow(_search(block), f"id {id_type}, text binary, {found}")
+        previous = rows.mapInArrow(memory_returned(_search(block)), f"id {id_type}, text binary, {found}")
     return previous.select("id", "n_words", F.aggregate("ranges", F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["first"]).alias("n_hit"),
                            "items", "ranges", "longest")
 
@@ -233,7 +234,7 @@ def without_benchmark(docs: DataFrame, benchmark: DataFrame, text_col: str = "te
         return run
 
     for number, block in enumerate(item_blocks(benchmark, item_col, item_text_col, window, block_words)):
-        docs = (stored(docs, "without_benchmark") if number else docs).mapInArrow(keep(block), docs.schema)
+        docs = (stored(docs, "without_benchmark") if number else docs).mapInArrow(memory_returned(keep(block)), docs.schema)
     return docs
 
 

@@ -19,6 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martkit.llm.batches import memory_returned
 from martkit.llm.components import connected_components, spanning_links, stored
 from martkit.sources.tables import table_path
 
@@ -56,7 +57,7 @@ def document_fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle_w
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(marks.view(np.int64))], ["id", "fingerprint"])
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
-    return rows.mapInArrow(run, "id long, fingerprint long")
+    return rows.mapInArrow(memory_returned(run), "id long, fingerprint long")
 
 
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martkit.llm.batches import memory_returned
 from martkit.sources.tables import table_path
 
 UNDETERMINED = "und"
@@ -214,7 +215,7 @@ def learn_languages(docs: DataFrame, learnable: Column, id_col: str = "doc_id",
     return fit_field([(r.text, r.lang) for r in sample.collect()])
 
 
-def _judge(field: LanguageField, texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
+def _judge(field: LanguageField, texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
     """Language, share of the words in it and number of language switches of each text."""
     held, switches = np.zeros((len(texts), max(len(field.labels), 1))), np.zeros(len(texts), np.int64)
     pieces: list[tuple[int, bytes]] = []
@@ -233,7 +234,7 @@ def _judge(field: LanguageField, texts: list[str | None]) -> tuple[list[str], np
         pieces.clear()
 
     size = 0
-    for i, text in enumerate(texts):
+    for i, text in enumerate(t.as_py() for t in texts):
         if not field.labels or not text or not any(map(str.isalpha, text)):
             continue
         data = text.lower().encode()
@@ -264,11 +265,11 @@ def predict_languages(docs: DataFrame, field: LanguageField, id_col: str = "doc_
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found, score, switches = _judge(field, batch.column(1).to_pylist())
+            found, score, switches = _judge(field, batch.column(1))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.string()), pa.array(score), pa.array(switches)],
                                              ["id", "language", "score", "switches"])
 
-    return rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, language string, score double, switches long")
+    return rows.mapInArrow(memory_returned(run), f"id {rows.schema['id'].dataType.simpleString()}, language string, score double, switches long")
 
 
 def with_language(docs: DataFrame, field: LanguageField, accept: Callable[[str, float], bool] = lambda language, _: language != UNDETERMINED,
@@ -278,10 +279,10 @@ def with_language(docs: DataFrame, field: LanguageField, accept: Callable[[str,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found, score, _ = _judge(field, batch.column(place).to_pylist())
+            found, score, _ = _judge(field, batch.column(place))
             yield batch.filter(pa.array([bool(accept(*x)) for x in zip(found, score.tolist())], pa.bool_()))
 
-    return docs.mapInArrow(run, docs.schema)
+    return docs.mapInArrow(memory_returned(run), docs.schema)
 
 
 def held_out(id_col: str) -> Column:

@@ -22,12 +22,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
+from martkit.llm.batches import memory_returned, parts_by_size
 from martkit.sources.store import new_table_dir
 from martkit.sources.tables import table_path
 
 STRIPE_BYTES = 32 << 20
-# Bytes of text that are encoded at a time, unless a single text is longer.
-PART_BYTES = 4 << 20
 # Characters of distinct words after which a task forgets those it hasn't met since the last time.
 REMEMBERED_CHARS = 4_000_000
 MARK = "\x00"
@@ -44,15 +43,16 @@ class WordIds:
 
     Such a tokenizer lower-cases text, drops white space, never joins what that parts, and
     parts letters from marks.  So distinct words can be encoded once, and plain ones go
-    straight to the tokenizer's model.
+    straight to the tokenizer's model.  Words and ids are remembered in arrays, which take a
+    fraction of a dictionary's memory.
     """
 
     def __init__(self, model: Tokenizer):
         self.model, self.letters = model, model.model
         self.mark = _bytes(model.encode(MARK, add_special_tokens=False).ids)
-        self.known: dict[str, bytes] = {}
-        self.earlier: dict[str, bytes] = {}
-        self.size = 0
+        self.words = pa.array([], pa.large_string())
+        self.ids, self.sizes = np.zeros(0, "<i4"), np.zeros(0, np.int64)  # all words' ids in a row, and how many each has
+        self.met, self.new_chars = np.zeros(0, bool), 0  # since words were last forgotten
 
     def _whole(self, words: list[str]) -> list[bytes]:
         """Few calls for many words: they stand in one text, parted by a mark that none of them holds."""
@@ -66,7 +66,7 @@ class WordIds:
             found += [ids[a:b] for a, b in zip([0, *(e + 4 for e in ends)], [*ends, len(ids)])]
         return found
 
-    def _encode(self, words: list[str]) -> None:
+    def _encode(self, words: list[str]) -> list[bytes]:
         plain, others = [], []
         for word in words:
             match = PLAIN_WORD.fullmatch(word)
@@ -74,32 +74,44 @@ class WordIds:
                 plain.append((word, match[1].lower(), match[2]))
             else:
                 others.append(word)
-        others += {tail for *_, tail in plain}.difference(self.known)
-        self.known.update(zip(others, self._whole(others)))
+        others += {tail for *_, tail in plain}
+        known = dict(zip(others, self._whole(others)))
         for word, letters, tail in plain:
-            if letters not in self.known:
-                self.known[letters] = _bytes(token.id for token in self.letters.tokenize(letters))
-            self.known[word] = self.known[letters] + self.known[tail]
-
-    def look_up(self, words: list[str]) -> list[bytes]:
-        if self.size > REMEMBERED_CHARS:
-            self.known, self.earlier, self.size = {}, self.known, 0
-        if unmet := [w for w in words if w not in self.known]:
-            self.known.update((w, self.earlier[w]) for w in unmet if w in self.earlier)
-            self._encode([w for w in unmet if w not in self.known])
-            self.size += sum(map(len, unmet))
-        return [self.known[w] for w in words]
+            if letters not in known:
+                known[letters] = _bytes(token.id for token in self.letters.tokenize(letters))
+            known[word] = known[letters] + known[tail]
+        return [known[w] for w in words]
+
+    def look_up(self, words: pa.Array) -> np.ndarray:
+        """Places of distinct words among the remembered ones, to which those that are new are added."""
+        if self.new_chars > REMEMBERED_CHARS:
+            self.words, self.ids = self.words.filter(pa.array(self.met)), self.ids[np.repeat(self.met, self.sizes)]
+            self.sizes = self.sizes[self.met]
+            self.met, self.new_chars = np.zeros(len(self.sizes), bool), 0
+        words = words.cast(pa.large_string())
+        places = pc.index_in(words, value_set=self.words).fill_null(-1).to_numpy().copy()
+        unmet = np.flatnonzero(places < 0)
+        if len(unmet):
+            new = words.take(pa.array(unmet))
+            coded = self._encode(new.to_pylist())
+            places[unmet] = len(self.words) + np.arange(len(unmet))
+            self.words = pa.concat_arrays([self.words, new])
+            self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(coded), "<i4")])
+            self.sizes = np.concatenate([self.sizes, np.fromiter(map(len, coded), np.int64, len(coded)) // 4])
+            self.met = np.append(self.met, np.ones(len(unmet), bool))
+            self.new_chars += pc.sum(pc.utf8_length(new)).as_py()
+        self.met[places] = True
+        return places
 
     def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and how many each has."""
         parts = pc.ascii_split_whitespace(texts)
         coded = parts.flatten().dictionary_encode()
-        distinct, codes = self.look_up(coded.dictionary.to_pylist()), coded.indices.to_numpy()
-        sizes = np.fromiter(map(len, distinct), np.int64, len(distinct)) // 4
-        own = sizes[codes]
+        places = self.look_up(coded.dictionary)[coded.indices.to_numpy()]
+        own = self.sizes[places]
         ends = np.concatenate([[0], np.cumsum(own)])
-        at = np.repeat((np.cumsum(sizes) - sizes)[codes] - ends[:-1], own) + np.arange(ends[-1])
-        return np.frombuffer(b"".join(distinct), "<i4")[at], np.diff(ends[parts.offsets.to_numpy()])
+        at = np.repeat((np.cumsum(self.sizes) - self.sizes)[places] - ends[:-1], own) + np.arange(ends[-1])
+        return self.ids[at], np.diff(ends[parts.offsets.to_numpy()])
 
 
 @lru_cache(maxsize=2)
@@ -124,13 +136,6 @@ def text_encoder(tokenizer: str, by_word: bool = False, names_are_text: bool = F
     return whole
 
 
-def parts_by_size(batch: pa.RecordBatch, column: int, most: int = PART_BYTES) -> Iterator[pa.RecordBatch]:
-    """``batch`` in parts whose texts have about ``most`` bytes, or one text that has more."""
-    part = np.cumsum(pc.binary_length(batch.column(column)).to_numpy(zero_copy_only=False)) // most
-    ends = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
-    return (batch.slice(a, b - a) for a, b in zip(ends, ends[1:]) if b > a)
-
-
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, id_col: str = "doc_id",
                       text_col: str = "text", by_word: bool = False, names_are_text: bool = False) -> None:
     """Encode every text, append ``end_id`` and write the ids to ORC files in ascending id order.
@@ -159,7 +164,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
                 start += int(ends[-1])
 
     (rows.repartitionByRange("doc_id", F.xxhash64("text")).sortWithinPartitions("doc_id", "text")
-     .mapInArrow(run, f"doc_id {id_type}, n_tokens long, shard int, shard_start long, ids array<int>")
+     .mapInArrow(memory_returned(run), f"doc_id {id_type}, n_tokens long, shard int, shard_start long, ids array<int>")
      .write.option("orc.stripe.size", STRIPE_BYTES).option("orc.create.index", "true")
      .option("orc.bloom.filter.columns", "doc_id").option("orc.bloom.filter.fpp", "0.01").orc(path))
 

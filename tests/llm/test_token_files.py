@@ -1,8 +1,10 @@
 """Token files: exact round trips against whole texts encoded one by one."""
 
+import gc
 import glob
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -10,6 +12,7 @@ import pyarrow as pa
 import pyarrow.orc as orc
 from tokenizers import Tokenizer
 
+from martkit.llm import token_files
 from martkit.llm.token_files import parts_by_size, read_token_files, run_document_token_files, text_encoder, tokenized, write_token_files
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -47,6 +50,36 @@ def test_parts_cover_the_batch_in_order():
     assert not list(parts_by_size(batch.slice(0, 0), 1))
 
 
+def test_forgotten_words_get_the_same_ids_again(monkeypatch):
+    monkeypatch.setattr(token_files, "REMEMBERED_CHARS", 40)
+    words = token_files.WordIds(model := Tokenizer.from_file(FILE))
+    draw = random.Random(6)
+    for _ in range(60):
+        texts = [" ".join(draw.choices(["river", "stone,", "Night", "x1y2", "...", "unlikeliest", "don't", "é"], k=draw.randrange(6))) for _ in range(3)]
+        ids, counts = words.encode(pa.array(texts))
+        want = [model.encode(text, add_special_tokens=False).ids for text in texts]
+        assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == want
+        monkeypatch.setattr(token_files, "REMEMBERED_CHARS", draw.choice([0, 5, 40]))
+
+
+def test_remembered_words_take_little_memory():
+    # Made-up words, all distinct.
+    texts = pa.array([" ".join(f"w{i:x}q{n}" for i in range(10_000)) for n in range(5)])
+    with open(FILE, encoding="utf-8") as file:
+        encode = text_encoder(file.read() + " ", by_word=True)  # the blank makes it an encoder of its own
+    encode(pa.array(["first"]))
+    gc.collect()
+    arrow = pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        encode(texts)
+        gc.collect()
+        held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - arrow
+    finally:
+        tracemalloc.stop()
+    assert held < 100 * 50_000
+
+
 def test_round_trip_of_odd_rows(spark, scratch_dir):
     rows = [(5, "Some text"), (None, "no id"), (2, None), (7, ""), (3, "long words " * 30000), (5, "Some text"), (5, "A first text"), (-4, "x\ny"), (8, "<|endoftext|> hi")]
     docs = spark.createDataFrame([(*r, "z") for r in rows], "doc_id long, text string, ids string")
